@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.values import line_total, nan_to_null, transaction_type
 from tillroll.operators import cleaning, clustering, fences, reports, rfm, tiers
-from tillroll.plans import preparation
+from tillroll.plans import preparation, report_sets, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, PREPARED_COLUMNS
 from tillroll.session import input_fingerprint
+from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import invoice_lines, read_table, select_typed, table_location
 from tillroll.store import materialize, table_path, write_table
 
@@ -435,3 +436,59 @@ def segment_customers_as_coded(spark: SparkSession, tables_dir: str) -> DataFram
     k = kmeans_models(spark, tables_dir).agg(F.max("k")).first()[0]
     assigned = tiers.assign_nearest(rfm_inliers(spark, tables_dir), _centres(spark, tables_dir, k))
     return tiers.filter_named_tiers(tiers.name_tiers(assigned))
+
+
+# ------------------------------------------------------------------ report sets
+
+def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven sales reports stacked as (report, key, metric, value)."""
+    return report_sets.sales_report(prepared_lines(spark, tables_dir))
+
+
+def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six tier profiles stacked as (report, key, metric, value)."""
+    return report_sets.tier_report(tier_lines_stored_model(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------- uploads
+
+def _uploads(spark: SparkSession, tables_dir: str):
+    fp = _fingerprint(spark, tables_dir, "feed_text", "feed_files")
+    return upload_ingest.ingest_uploads(spark, read_table(spark, tables_dir, "feed_text"),
+                                        read_table(spark, tables_dir, "feed_files"),
+                                        table_path(spark, "uploads", fp))
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header name of every uploaded file, raw and snake-cased."""
+    return uploads.header_names(read_table(spark, tables_dir, "feed_text"),
+                                read_table(spark, tables_dir, "feed_files"))
+
+
+def ingest_feed_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed invoice lines from the uploaded files, ingested incrementally."""
+    lines, _ = _uploads(spark, tables_dir)
+    return lines
+
+
+def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upload lines and files that ingestion rejects, with the reason."""
+    _, quarantine = _uploads(spark, tables_dir)
+    return quarantine
+
+
+def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared against arrived rows for every delivered file."""
+    return uploads.reconcile_files(read_table(spark, tables_dir, "feed_files"),
+                                   invoice_lines(spark, tables_dir),
+                                   read_table(spark, tables_dir, "feed_text"))
+
+
+# -------------------------------------------------------------------------- CSV
+
+def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the prepared lines as a CSV folder and read them back."""
+    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    path = table_path(spark, "csv", fp, "prepared")
+    csv_files.write_csv(prepared_lines(spark, tables_dir), path)
+    return csv_files.read_prepared_csv(spark, path)
