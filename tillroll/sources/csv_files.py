@@ -30,6 +30,11 @@ CSV_OPTIONS = {
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
 }
 
+# On read, an unquoted empty field comes back as the null marker and a quoted
+# empty field as empty text; a marker that cannot occur in a file keeps the
+# two apart.
+_READ_NULL_MARKER = "\u0000"
+
 # Spark does not know the Python name for Latin-1.
 _CHARSETS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1"}
 
@@ -47,7 +52,8 @@ def read_csv_text(spark: SparkSession, path: str, sep: str = ",", encoding: str
     ``mode`` says otherwise.
     """
     return (spark.read.options(**{**CSV_OPTIONS, "sep": sep, "encoding": _CHARSETS.get(encoding.lower(), encoding),
-                                  "emptyValue": "", "multiLine": "true", "mode": mode,
+                                  "nullValue": _READ_NULL_MARKER, "emptyValue": "", "multiLine": "true",
+                                  "mode": mode,
                                   "inferSchema": "false"})
             .csv(path))
 
