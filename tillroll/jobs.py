@@ -35,14 +35,19 @@ def raw_invoice_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- preparation
 
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed lines with amount, parsed time, month and year; nothing removed."""
-    return preparation.ingest(invoice_lines(spark, tables_dir))
+    """Typed lines with amount, parsed time, month and year; nothing removed.
+
+    Kept as a table, so every later stage starts from parsed lines.
+    """
+    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    return materialize(spark, table_path(spark, "ingested", fp),
+                       lambda: preparation.ingest(invoice_lines(spark, tables_dir)))
 
 
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = _fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "pre_fence", fp),
-                       lambda: preparation.pre_fence(invoice_lines(spark, tables_dir)))
+                       lambda: preparation.fence_input(ingest_transactions(spark, tables_dir)))
 
 
 def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,7 +92,8 @@ def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every removed line with the stage that removed it."""
-    return preparation.rejects(invoice_lines(spark, tables_dir))
+    return preparation.rejects_of_lines(ingest_transactions(spark, tables_dir),
+                                        _pre_fence_table(spark, tables_dir))
 
 
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,12 +86,17 @@ def prepare(raw: DataFrame) -> DataFrame:
     return classify(clean_values(resolved)).select(*PREPARED_COLUMNS)
 
 
-def pre_fence(raw: DataFrame) -> DataFrame:
+def fence_input(lines: DataFrame) -> DataFrame:
     """The lines the fences run on: resolved, zero prices dropped, deduplicated."""
-    resolved, _ = resolve_nulls(ingest(raw))
+    resolved, _ = resolve_nulls(lines)
     return drop_critical_nulls(dedup_rows(drop_zero_price(resolved)))
 
 
+def pre_fence(raw: DataFrame) -> DataFrame:
+    """``fence_input`` of the raw lines."""
+    return fence_input(ingest(raw))
+
+
 def rejects(raw: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     """Every ingested line preparation removes, with the first stage that removed it.
 
@@ -99,7 +104,16 @@ def rejects(raw: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     'price_outlier'.  Rejects plus prepared lines give back the ingested lines
     as a multiset, with filled descriptions as 'unknown'.
     """
-    lines = ingest(raw)
+    return rejects_of_lines(ingest(raw), None, factor)
+
+
+def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
+                     factor: float = FENCE_FACTOR) -> DataFrame:
+    """``rejects`` from already ingested lines.
+
+    ``fenced_input``, when given, is ``fence_input(lines)`` kept as a table, so
+    the fence stage starts from it instead of recomputing it.
+    """
     distinct = dedup_rows(lines)
     out = [surplus_copies(lines).withColumn("reason", F.lit("duplicate")),
            distinct.where(critical_null(distinct)).withColumn("reason", F.lit("critical_null"))]
@@ -108,7 +122,7 @@ def rejects(raw: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     out.append(filled.where(zero).withColumn("reason", F.lit("zero_price")))
     nonzero = filled.where(~zero)
     out.append(surplus_copies(nonzero).withColumn("reason", F.lit("duplicate")))
-    current = dedup_rows(nonzero)
+    current = fenced_input if fenced_input is not None else dedup_rows(nonzero)
     for column, reason in (("quantity", "quantity_outlier"), ("unit_price", "price_outlier")):
         keep = F.coalesce(fence_predicate(current, column, factor), F.lit(False))
         out.append(current.where(~keep).withColumn("reason", F.lit(reason)))

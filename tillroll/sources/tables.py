@@ -16,7 +16,20 @@ def table_location(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables, named ``<name>.parquet``."""
-    return spark.read.parquet(table_location(tables_dir, name))
+    return spread(spark.read.parquet(table_location(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than slots.
+
+    A table stored as a few large row groups reads as a few tasks, and every
+    step before the first shuffle would run on them alone.  Large inputs of
+    many files already have more splits than slots and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def normalize_name(name: str) -> str:
