@@ -23,8 +23,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.values import nan_to_null
+from tillroll.session import shared_dir
 
 QUARTILES = (0.25, 0.75)
 FENCE_FACTOR = 1.5
@@ -209,6 +211,76 @@ def fence_values(df: DataFrame, value: str, factor: float = FENCE_FACTOR) -> dic
     return {"q1": q1, "q3": q3, "lower_bound": q1 - factor * spread, "upper_bound": q3 + factor * spread}
 
 
+def grouped_quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence[str], by: Sequence[str],
+                      split_points: int = 32, accuracy: int = 10_000, max_groups: int = 100_000) -> DataFrame:
+    """Exact quantiles per group from a ``value_counts`` table, as a small table.
+
+    The same three bounded jobs as ``exact_quantile_values``, for all groups
+    at once: split points per group, row counts per (group, bucket), and the
+    values at the wanted ranks from the target buckets only.  The per-group
+    tables sent to the tasks hold at most ``max_groups`` groups, counted
+    first; with more groups the work stays in one plan
+    (``quantiles_from_counts``).  ``counts`` should be a written or
+    checkpointed table, since each job reads it.
+    """
+    by = list(by)
+    spark = counts.sparkSession
+    fracs = [(i + 1) / (split_points + 1) for i in range(split_points)]
+    head = (counts.groupBy(*by).agg(F.sum(_C).alias(_N), F.percentile_approx(_V, fracs, accuracy).alias("_splits"))
+            .limit(max_groups + 1).collect())
+    if len(head) > max_groups:
+        return quantiles_from_counts(counts, probs, names, by, split_points, accuracy)
+    key_fields = [counts.schema[c] for c in by]
+    key_schema = T.StructType(key_fields)
+    groups = {tuple(r[c] for c in by): (int(r[_N]), sorted(set(r["_splits"]))) for r in head}
+    split_table = spark.createDataFrame(
+        [(*k, v[1]) for k, v in groups.items()],
+        T.StructType([*key_fields, T.StructField("_splits", T.ArrayType(T.DoubleType()))]))
+    bucketed = (counts.join(F.broadcast(split_table), by)
+                .withColumn(_B, F.size(F.filter("_splits", lambda s: s <= F.col(_V)))).drop("_splits"))
+    sizes: dict[tuple, dict[int, int]] = {}
+    for r in bucketed.groupBy(*by, _B).agg(F.sum(_C).alias("_rows")).collect():
+        sizes.setdefault(tuple(r[c] for c in by), {})[r[_B]] = int(r["_rows"])
+
+    plan, targets = {}, []
+    for key, (n, _) in groups.items():
+        starts, total = {}, 0
+        for b in sorted(sizes[key]):
+            starts[b] = total
+            total += sizes[key][b]
+        positions = [(n - 1) * float(p) for p in probs]
+        ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
+        by_bucket: dict[int, list[int]] = {}
+        for r in ranks:
+            by_bucket.setdefault(max(b for b in starts if starts[b] <= r), []).append(r)
+        for b, rs in by_bucket.items():
+            targets.append((*key, b, starts[b], rs))
+        plan[key] = (positions, ranks)
+    target_table = spark.createDataFrame(targets, T.StructType([
+        *key_fields, T.StructField(_B, T.IntegerType()), T.StructField("_start", T.LongType()),
+        T.StructField("_ranks", T.ArrayType(T.LongType()))]))
+    inside = bucketed.join(F.broadcast(target_table), [*by, _B])
+    cum = F.sum(_C).over(Window.partitionBy(*by, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding,
+                                                                              Window.currentRow))
+    inside = inside.withColumn("_last", F.col("_start") + cum).withColumn("_first", F.col("_last") - F.col(_C))
+    hits = inside.where(F.exists("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_last"))))
+    at: dict[tuple, dict[int, float]] = {}
+    for r in hits.select(*by, _V, "_first", "_last", "_ranks").collect():
+        slot = at.setdefault(tuple(r[c] for c in by), {})
+        for rank in r["_ranks"]:
+            if r["_first"] <= rank < r["_last"]:
+                slot[rank] = r[_V]
+    rows = []
+    for key, (positions, _) in plan.items():
+        values = []
+        for x in positions:
+            lo, hi = at[key][int(math.floor(x))], at[key][int(math.ceil(x))]
+            values.append(lo + (x - math.floor(x)) * (hi - lo))
+        rows.append((*key, groups[key][0], *values))
+    return spark.createDataFrame(rows, T.StructType([
+        *key_fields, T.StructField("n", T.LongType()), *[T.StructField(nm, T.DoubleType()) for nm in names]]))
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                     by: Sequence[str] = (), **kwargs) -> DataFrame:
     """Exact quantiles of ``value`` per group; see ``quantiles_from_counts``."""
@@ -251,8 +323,8 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), factor: float =
     at or below the upper fence.
     """
     by = list(by)
-    counts = value_counts(df, value, by)
-    q = quantiles_from_counts(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
+    counts = _counts_table(df, value, by)
+    q = _quantiles(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
     q = q.select("*", *fence_columns(F.col("q1"), F.col("q3"), factor))
     v, c = F.col(_V), F.col(_C)
     inside = v.between(F.col("lower_bound"), F.col("upper_bound"))
@@ -282,7 +354,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), factor: floa
     Columns: keys, the value (named ``value_name`` or ``value``), n_lines.
     """
     by = list(by)
-    counts = value_counts(df, value, by)
+    counts = _counts_table(df, value, by)
     fences = iqr_fences_from_counts(counts, by, factor)
     v = F.col(_V)
     return (
@@ -294,5 +366,21 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), factor: floa
 
 def iqr_fences_from_counts(counts: DataFrame, by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
     by = list(by)
-    q = quantiles_from_counts(counts, QUARTILES, ["q1", "q3"], by)
+    q = _quantiles(counts, QUARTILES, ["q1", "q3"], by)
     return q.select(*by, *fence_columns(F.col("q1"), F.col("q3"), factor))
+
+
+def _counts_table(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """``value_counts`` checkpointed to the shared folder when grouped, since
+    the grouped quantile jobs each read it."""
+    counts = value_counts(df, value, by)
+    if by:
+        shared_dir(df.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
+
+
+def _quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence[str], by: list[str]) -> DataFrame:
+    if by:
+        return grouped_quantiles(counts, probs, names, by)
+    return quantiles_from_counts(counts, probs, names, by)
