@@ -87,9 +87,14 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 
 def fence_input(lines: DataFrame) -> DataFrame:
-    """The lines the fences run on: resolved, zero prices dropped, deduplicated."""
-    resolved, _ = resolve_nulls(lines)
-    return drop_critical_nulls(dedup_rows(drop_zero_price(resolved)))
+    """The lines the fences run on: resolved, zero prices dropped, deduplicated.
+
+    Deduplication commutes with row filters and with the row-wise fill, so
+    deduplicating once after the critical drop and the fill gives the same
+    rows as deduplicating before and after: one full-row shuffle instead of two.
+    """
+    filled = fill_unknown(drop_critical_nulls(lines))
+    return dedup_rows(drop_zero_price(filled))
 
 
 def pre_fence(raw: DataFrame) -> DataFrame:
