@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.quantiles import FENCE_FACTOR, approx_fences, fence_values
 
@@ -49,7 +51,16 @@ def fence_predicate(df: DataFrame, column: str, factor: float = FENCE_FACTOR):
     f = fence_values(df, column, factor)
     if f["lower_bound"] is None:
         return F.lit(False)
-    return F.col(column).between(F.lit(f["lower_bound"]), F.lit(f["upper_bound"]))
+    lower, upper = f["lower_bound"], f["upper_bound"]
+    if isinstance(df.schema[column].dataType, T.IntegralType):
+        # Whole-number bounds in the column's own type keep the filter
+        # pushable into the Parquet scan.
+        low, high = -(2 ** 63), 2 ** 63 - 1
+        lo = min(max(math.ceil(lower), low), high)
+        hi = min(max(math.floor(upper), low), high)
+        kind = df.schema[column].dataType
+        return F.col(column).between(F.lit(lo).cast(kind), F.lit(hi).cast(kind))
+    return F.col(column).between(F.lit(lower), F.lit(upper))
 
 
 def iqr_filter_chain(df: DataFrame, columns: Sequence[str] = ("quantity", "unit_price"),
