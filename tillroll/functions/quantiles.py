@@ -212,7 +212,7 @@ def fence_values(df: DataFrame, value: str, factor: float = FENCE_FACTOR) -> dic
 
 
 def grouped_quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence[str], by: Sequence[str],
-                      split_points: int = 32, accuracy: int = 10_000, max_groups: int = 100_000) -> DataFrame:
+                      split_points: int = 32, accuracy: int = 10_000, max_groups: int = 10_000) -> DataFrame:
     """Exact quantiles per group from a ``value_counts`` table, as a small table.
 
     The same three bounded jobs as ``exact_quantile_values``, for all groups

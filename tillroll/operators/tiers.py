@@ -20,7 +20,7 @@ from tillroll.schema import (
 )
 
 # Largest customer table broadcast to every task in a join with lines.
-BROADCAST_CUSTOMERS = 2_000_000
+BROADCAST_CUSTOMERS = 500_000
 
 
 def nearest_centroid(features: Sequence[Column], centroids: Sequence[tuple[int, Sequence[float]]]) -> Column:

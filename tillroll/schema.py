@@ -84,6 +84,13 @@ HOME_REGION = "United Kingdom"
 # Text tokens that CSV uploads use for a missing value.
 NULL_TOKENS = ["", "NA", "nan", "NULL", "N/A", "None"]
 
+# Text tokens a raw invoice CSV scan reads as missing: the empty field and
+# the default missing-value markers of common dataframe CSV readers.
+RAW_CSV_NULL_TOKENS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
 # The day-first invoice time format, as text: d/M/yyyy H:mm.
 INVOICE_DATE_FORMAT = "d/M/yyyy H:mm"
 # Timestamp text format used when writing prepared lines to CSV.

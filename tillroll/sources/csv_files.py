@@ -9,11 +9,13 @@ same rules and a declared schema gives the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.schema import CSV_TIMESTAMP_FORMAT, PREPARED_SCHEMA
+from tillroll.schema import CSV_TIMESTAMP_FORMAT, PREPARED_SCHEMA, RAW_CSV_NULL_TOKENS
 from tillroll.sources.tables import normalize_headers, require_columns
 
 # Writer and reader options shared by sink and scan.
@@ -81,6 +83,15 @@ def read_prepared_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -
 
 
 def scan_raw_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "latin1",
-                 mode: str = "FAILFAST") -> DataFrame:
-    """Scan a raw invoice CSV: text columns with snake-case names, as landed."""
-    return normalize_headers(read_csv_text(spark, path, sep, encoding, mode))
+                 mode: str = "FAILFAST", null_tokens: Sequence[str] = RAW_CSV_NULL_TOKENS) -> DataFrame:
+    """Scan a raw invoice CSV: text columns with snake-case names.
+
+    Empty fields and the ``null_tokens`` become null; other text is kept as
+    written.  A file without a header row fails, since it has no columns to
+    find by name.
+    """
+    text = normalize_headers(read_csv_text(spark, path, sep, encoding, mode))
+    if not text.columns:
+        raise ValueError(f"no header row in {path}")
+    tokens = list(null_tokens)
+    return text.select(*[F.when(~F.col(c).isin(tokens), F.col(c)).alias(c) for c in text.columns])

@@ -21,7 +21,7 @@ from tillroll.functions.dates import day_first_time
 from tillroll.schema import INVOICE_COLUMNS, NULL_TOKENS
 
 # Largest per-file table broadcast to the tasks that parse lines.
-BROADCAST_FILES = 1_000_000
+BROADCAST_FILES = 200_000
 
 _QUANTITY = r"^[+-]?\d{1,18}$"
 _PRICE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
