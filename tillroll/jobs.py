@@ -37,7 +37,9 @@ def raw_invoice_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines with amount, parsed time, month and year; nothing removed.
 
-    Kept as a table, so every later stage starts from parsed lines.
+    Kept as a table for the jobs that study single cleaning steps and the
+    rejects; preparation itself reads the raw lines once and never writes
+    this full-size table.
     """
     fp = _fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "ingested", fp),
@@ -47,7 +49,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = _fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "pre_fence", fp),
-                       lambda: preparation.fence_input(ingest_transactions(spark, tables_dir)))
+                       lambda: preparation.pre_fence(invoice_lines(spark, tables_dir)))
 
 
 def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

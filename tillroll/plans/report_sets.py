@@ -1,4 +1,8 @@
-"""Report sets: several reports over one read of their input, stacked in one table.
+"""Report sets: several reports over one input, stacked in one table.
+
+The input is a written table (prepared or segmented lines), so each member
+report scans only the columns it needs; nothing is cached, which would pin the
+whole table in executor memory.
 
 Each member report is melted to (report, key, metric, value): key joins the
 report's key columns as text with '|', and every other column becomes a
@@ -9,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,8 @@ def stack(members: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
 
 
 def sales_report(prepared: DataFrame) -> DataFrame:
-    """The seven sales reports over the prepared lines, read once."""
-    lines = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    """The seven sales reports over the prepared lines."""
+    lines = prepared
     return stack([
         ("monthly_revenue", reports.monthly_revenue(lines), ["month"]),
         ("price_volume", reports.price_volume(lines), ["unit_price"]),
@@ -44,8 +47,8 @@ def sales_report(prepared: DataFrame) -> DataFrame:
 
 
 def tier_report(segmented: DataFrame) -> DataFrame:
-    """The six tier profiles over segmented lines, read once."""
-    lines = segmented.persist(StorageLevel.MEMORY_AND_DISK)
+    """The six tier profiles over segmented lines."""
+    lines = segmented
     crosstab = tiers.region_tier_crosstab(lines)
     return stack([
         ("tier_distribution", tiers.tier_distribution(lines), ["cluster", "metric"]),
