@@ -49,27 +49,26 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def _attach(df: DataFrame, small: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
-    """Join a per-group table onto ``df``.
+    """Join a per-group table onto ``df`` by the group keys.
 
-    Without group keys ``small`` has exactly one row, so it is broadcast to
-    every task; with keys the join is left to AQE, which broadcasts it when
-    its measured size is small and shuffles otherwise.
+    The join strategy is left to AQE, which broadcasts the per-group table
+    when its measured size is small and shuffles both sides otherwise.
     """
-    if by:
-        return df.join(small, by, how)
-    return df.crossJoin(F.broadcast(small))
+    return df.join(small, by, how)
 
 
 def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], names: Sequence[str],
                           by: Sequence[str] = (), split_points: int = 64,
                           accuracy: int = 10_000) -> DataFrame:
-    """Exact linear-interpolation quantiles from a ``value_counts`` table.
+    """Exact linear-interpolation quantiles per group from a ``value_counts`` table, as one plan.
 
     Returns one row per group: the group keys, ``n`` (the number of values)
-    and one column per name in ``names``.  Without group keys the result has
-    one row, with null quantiles when there are no values.
+    and one column per name in ``names``.  Needs group keys; a whole table
+    goes through ``exact_quantile_values``.
     """
     by = list(by)
+    if not by:
+        raise ValueError("quantiles_from_counts needs group keys")
     fracs = [(i + 1) / (split_points + 1) for i in range(split_points)]
     groups = counts.groupBy(*by).agg(
         F.sum(_C).alias(_N),
@@ -83,7 +82,7 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], names: Sequ
 
     # Rank range [start, end) of every bucket within its group.
     by_bucket = bucketed.groupBy(*by, _B).agg(F.sum(_C).alias("_bucket_rows"))
-    order = Window.partitionBy(*by).orderBy(_B) if by else Window.orderBy(_B)
+    order = Window.partitionBy(*by).orderBy(_B)
     by_bucket = (
         by_bucket.withColumn("_end", F.sum("_bucket_rows").over(
             order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -108,22 +107,18 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], names: Sequ
     # ``wanted`` holds at most two rows per quantile and group.
     keys = [*by, _B]
     wanted_buckets = wanted.select(*keys).distinct()
-    if not by:
-        wanted_buckets = F.broadcast(wanted_buckets)
     inside = bucketed.join(wanted_buckets, keys, "left_semi")
     inside = inside.withColumn("_cum", F.sum(_C).over(
         Window.partitionBy(*keys).orderBy(_V).rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    targets = wanted if by else F.broadcast(wanted)
     picked = (
-        inside.join(targets, keys)
+        inside.join(wanted, keys)
         .where((F.col("_start") + F.col("_cum") - F.col(_C) <= F.col("_rank"))
                & (F.col("_rank") < F.col("_start") + F.col("_cum")))
         .groupBy(*by)
         .agg(F.map_from_entries(F.collect_list(F.struct("_rank", _V))).alias("_at"))
     )
 
-    out = groups.select(*by, _N)
-    out = _attach_one_row(out, picked, by)
+    out = groups.select(*by, _N).join(picked, by, "left")
     cols = [*[F.col(c) for c in by], F.col(_N).cast("bigint").alias("n")]
     for p, name in zip(probs, names):
         pos = position(p)
@@ -133,13 +128,6 @@ def quantiles_from_counts(counts: DataFrame, probs: Sequence[float], names: Sequ
     return out.select(*cols)
 
 
-def _attach_one_row(out: DataFrame, picked: DataFrame, by: list[str]) -> DataFrame:
-    if by:
-        return out.join(picked, by, "left")
-    # Both sides have at most one row.
-    return out.join(F.broadcast(picked), F.lit(True), "left")
-
-
 def exact_quantile_values(df: DataFrame, value: str, probs: Sequence[float], split_points: int = 64,
                           accuracy: int = 10_000) -> tuple[int, list[float | None]]:
     """Exact quantiles of one column over a whole table, as driver-side numbers.
@@ -283,7 +271,16 @@ def grouped_quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                     by: Sequence[str] = (), **kwargs) -> DataFrame:
-    """Exact quantiles of ``value`` per group; see ``quantiles_from_counts``."""
+    """Exact quantiles of ``value`` per group (one row without groups).
+
+    Columns: the group keys, n, and one column per name.
+    """
+    by = list(by)
+    if not by:
+        n, values = exact_quantile_values(df, value, probs, **kwargs)
+        schema = T.StructType([T.StructField("n", T.LongType()),
+                               *[T.StructField(nm, T.DoubleType()) for nm in names]])
+        return df.sparkSession.createDataFrame([(n, *values)], schema)
     return quantiles_from_counts(value_counts(df, value, by), probs, names, by, **kwargs)
 
 
@@ -314,17 +311,17 @@ def approx_fences(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: i
     return q.select(*by, "q1", "q3", *fence_columns(F.col("q1"), F.col("q3"), factor))
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
-    """Box-plot statistics of ``value`` per group.
+def box_stats(df: DataFrame, value: str, by: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
+    """Box-plot statistics of ``value`` per group (group keys required).
 
     Columns: keys, n, mean, q1, median, q3, whisker_low, whisker_high,
     n_outliers.  whisker_low is the smaller of q1 and the least value at or
     above the lower fence; whisker_high the larger of q3 and the greatest value
     at or below the upper fence.
     """
-    by = list(by)
+    by = _keys(by)
     counts = _counts_table(df, value, by)
-    q = _quantiles(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
+    q = grouped_quantiles(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
     q = q.select("*", *fence_columns(F.col("q1"), F.col("q3"), factor))
     v, c = F.col(_V), F.col(_C)
     inside = v.between(F.col("lower_bound"), F.col("upper_bound"))
@@ -338,8 +335,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), factor: float =
             F.sum(F.when(~inside, c).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"),
         )
     )
-    out = q.join(spread, by) if by else q.crossJoin(F.broadcast(spread))
-    return out.select(
+    return q.join(spread, by).select(
         *by, "n", "mean", "q1", "median", "q3",
         F.least(F.col("q1"), F.col("_low")).alias("whisker_low"),
         F.greatest(F.col("q3"), F.col("_high")).alias("whisker_high"),
@@ -347,13 +343,13 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), factor: float =
     )
 
 
-def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR,
+def box_outliers(df: DataFrame, value: str, by: Sequence[str], factor: float = FENCE_FACTOR,
                  value_name: str | None = None) -> DataFrame:
     """Distinct values beyond each group's fences with the number of rows at each.
 
     Columns: keys, the value (named ``value_name`` or ``value``), n_lines.
     """
-    by = list(by)
+    by = _keys(by)
     counts = _counts_table(df, value, by)
     fences = iqr_fences_from_counts(counts, by, factor)
     v = F.col(_V)
@@ -364,23 +360,22 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str] = (), factor: floa
     )
 
 
-def iqr_fences_from_counts(counts: DataFrame, by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
-    by = list(by)
-    q = _quantiles(counts, QUARTILES, ["q1", "q3"], by)
+def iqr_fences_from_counts(counts: DataFrame, by: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
+    """Fences per group from a ``value_counts`` table: keys, lower_bound, upper_bound."""
+    by = _keys(by)
+    q = grouped_quantiles(counts, QUARTILES, ["q1", "q3"], by)
     return q.select(*by, *fence_columns(F.col("q1"), F.col("q3"), factor))
 
 
+def _keys(by: Sequence[str]) -> list[str]:
+    by = list(by)
+    if not by:
+        raise ValueError("group keys are required; whole-table statistics use exact_quantile_values")
+    return by
+
+
 def _counts_table(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    """``value_counts`` checkpointed to the shared folder when grouped, since
-    the grouped quantile jobs each read it."""
-    counts = value_counts(df, value, by)
-    if by:
-        shared_dir(df.sparkSession)
-        counts = counts.checkpoint(eager=True)
-    return counts
-
-
-def _quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence[str], by: list[str]) -> DataFrame:
-    if by:
-        return grouped_quantiles(counts, probs, names, by)
-    return quantiles_from_counts(counts, probs, names, by)
+    """``value_counts`` checkpointed to the shared folder, since the grouped
+    quantile jobs each read it."""
+    shared_dir(df.sparkSession)
+    return value_counts(df, value, by).checkpoint(eager=True)

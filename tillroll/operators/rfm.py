@@ -28,20 +28,21 @@ def rfm_table(lines: DataFrame, label: str = SALE) -> DataFrame:
 
     One aggregate over the sales computes all three (a map-side combined
     aggregate, so a customer with a large share of the lines is
-    pre-aggregated in every task); the anchor time is the largest of the
-    customers' latest sales, one more small aggregate over that result,
-    broadcast as a one-row table.
+    pre-aggregated in every task).  The anchor time is a scalar, found first
+    by one small aggregate over the sale times, and enters the plan as a
+    literal.
     """
     s = sales(lines, label)
+    # Carried as text so no time zone touches the zone-less time.
+    anchor = s.agg(F.max("invoice_date").cast("string")).first()[0]
     per = s.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"),
         F.count("invoice_no").alias("frequency"),
         F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("monetary"),
     )
-    anchor = per.agg(F.max("_last").alias("_anchor"))
-    return per.crossJoin(F.broadcast(anchor)).select(
+    return per.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("_last"), F.col("_anchor")).cast("bigint").alias("recency"),
+        F.timestamp_diff("DAY", F.col("_last"), F.lit(anchor).cast("timestamp_ntz")).cast("bigint").alias("recency"),
         F.col("frequency").cast("bigint"),
         "monetary",
     )

@@ -12,9 +12,8 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.session import _hadoop_fs
+from tillroll.session import hadoop_fs
 from tillroll.sources.uploads import parse_lines, quarantined_lines, typed_lines
 
 LINES_SCHEMA = ("file_name string, line_no bigint, invoice_no string, stock_code string, description string, "
@@ -24,7 +23,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, text string, reason strin
 
 def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
     """Batch numbers whose ledger folder was completely written."""
-    fs, path = _hadoop_fs(spark, f"{out_dir}/ledger")
+    fs, path = hadoop_fs(spark, f"{out_dir}/ledger")
     if not fs.exists(path):
         return []
     batches = []

@@ -58,14 +58,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -77,7 +77,7 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """
     digest = hashlib.sha256()
     for path in paths:
-        fs, jpath = _hadoop_fs(spark, path)
+        fs, jpath = hadoop_fs(spark, path)
         statuses = fs.listStatus(jpath) if fs.getFileStatus(jpath).isDirectory() else [fs.getFileStatus(jpath)]
         for st in sorted(statuses, key=lambda s: s.getPath().toString()):
             digest.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};".encode())
