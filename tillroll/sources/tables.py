@@ -23,12 +23,15 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over all task slots when it yields fewer splits than slots.
 
     A table stored as a few large row groups reads as a few tasks, and every
-    step before the first shuffle would run on them alone.  Large inputs of
-    many files already have more splits than slots and pass unchanged.
+    step before the first shuffle would run on them alone.  Rows are placed
+    by a hash of their values and their position in the split, which needs
+    no sort, spreads even many copies of one row, and puts a row in the same
+    partition when a lost task is run again.  Large inputs of many files
+    already have more splits than slots and pass unchanged.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return df.repartition(slots, F.xxhash64(*df.columns, F.monotonically_increasing_id()))
     return df
 
 
