@@ -15,9 +15,17 @@ def day_first_time(text: Column) -> Column:
     Out-of-range parts (31 February, hour 24) give null rather than rolling
     over, so the result is only ever a real calendar time.
     """
-    parts = F.split(text, "[/ :]")
-    part = lambda i: parts.getItem(i).cast("int")
-    built = F.try_make_timestamp_ntz(part(2), part(1), part(0), part(3), part(4), F.lit(0))
+    day_part = F.substring_index(text, " ", 1)
+    time_part = F.substring_index(text, " ", -1)
+    day = F.substring_index(day_part, "/", 1)
+    month = F.substring_index(F.substring_index(day_part, "/", 2), "/", -1)
+    year = F.substring_index(day_part, "/", -1)
+    hour = F.substring_index(time_part, ":", 1)
+    minute = F.substring_index(time_part, ":", -1)
+    built = F.try_make_timestamp_ntz(year.cast("int"), month.cast("int"), day.cast("int"),
+                                     hour.cast("int"), minute.cast("int"), F.lit(0))
+    # The pattern check comes first, so the parts are only read from
+    # well-formed text.
     return F.when(text.rlike(DAY_FIRST_PATTERN), built)
 
 
