@@ -98,6 +98,11 @@ def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _pre_fence_table(spark, tables_dir))
 
 
+def cleaning_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Removed lines per preparation stage and reason, with their share of the raw lines."""
+    return preparation.reject_counts(cleaning_rejects(spark, tables_dir), ingest_transactions(spark, tables_dir))
+
+
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows after each preparation stage, counted from a written snapshot per stage."""
     fp = _fingerprint(spark, tables_dir, "invoice_lines")
@@ -198,6 +203,11 @@ def monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_revenue(prepared_lines(spark, tables_dir))
 
 
+def region_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and lines per region, year and month after cleaning."""
+    return reports.region_monthly_revenue(prepared_lines(spark, tables_dir))
+
+
 def monthly_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_revenue_by_year(prepared_lines(spark, tables_dir))
 

@@ -39,6 +39,15 @@ def monthly_revenue_by_year(df: DataFrame) -> DataFrame:
     return revenue_by(df, ["year", "month"]).orderBy("year", "month")
 
 
+def region_monthly_revenue(df: DataFrame) -> DataFrame:
+    """Revenue and line count per region, year and month: region, year, month, total_cost, lines."""
+    keys = ["region", "year", "month"]
+    return (_non_null(df, keys).groupBy(*keys)
+            .agg(F.coalesce(F.sum("total_cost"), F.lit(0.0)).alias("total_cost"),
+                 F.count(F.lit(1)).alias("lines"))
+            .orderBy(*keys))
+
+
 def price_volume(df: DataFrame) -> DataFrame:
     """Net quantity per exact unit price, ascending by price: unit_price, quantity."""
     return (_non_null(df, ["unit_price"]).groupBy("unit_price")

@@ -136,3 +136,14 @@ def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
     for part in out[1:]:
         result = result.unionByName(part)
     return result
+
+
+def reject_counts(rejected: DataFrame, ingested_rows: DataFrame) -> DataFrame:
+    """Removed lines per reason and their share of the ingested lines.
+
+    Columns: reason, lines, share (lines divided by all ingested lines).
+    """
+    total = ingested_rows.count()
+    return (rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+            .withColumn("share", F.col("lines") / F.lit(float(total)) if total else F.lit(None).cast("double"))
+            .orderBy(F.desc("lines"), "reason"))
