@@ -128,3 +128,16 @@ def test_upload_parsing_and_quarantine(spark):
     assert bad == {("up/f1.csv", 3): "bad_quantity", ("up/f1.csv", 4): "bad_price",
                    ("up/f1.csv", 5): "bad_date", ("up/f1.csv", 6): "field_count",
                    ("up/f2.csv", 1): "missing_column"}
+
+
+def test_upload_summary_covers_every_data_line(spark, data_root):
+    from tillroll import jobs
+
+    for folder in ["sf0.001", "odd"]:
+        rows = jobs.upload_ingest_summary(spark, f"{data_root}/{folder}").collect()
+        assert rows
+        for r in rows:
+            if r.header_ok:
+                assert r.ingested_lines + r.quarantined_lines + r.empty_lines == r.data_lines
+            else:
+                assert r.ingested_lines == 0 and r.quarantined_lines == 0

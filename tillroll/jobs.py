@@ -495,6 +495,13 @@ def quarantine_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine
 
 
+def upload_ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per uploaded file: lines ingested, quarantined and skipped as empty."""
+    lines, quarantine = _uploads(spark, tables_dir)
+    return uploads.upload_summary(read_table(spark, tables_dir, "feed_text"),
+                                  read_table(spark, tables_dir, "feed_files"), lines, quarantine)
+
+
 def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared against arrived rows for every delivered file."""
     return uploads.reconcile_files(read_table(spark, tables_dir, "feed_files"),

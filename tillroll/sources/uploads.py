@@ -153,3 +153,32 @@ def reconcile_files(feed_files: DataFrame, invoice_lines: DataFrame, feed_text:
               .otherwise(F.lit("mismatch")))
     return (out.select("file_name", "channel", F.col("declared_rows").cast("bigint"), actual.alias("actual_rows"))
             .withColumn("status", status))
+
+
+def upload_summary(feed_text: DataFrame, feed_files: DataFrame, lines: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per uploaded file: data lines, lines ingested, lines quarantined, empty lines.
+
+    header_ok is false for a file whose header lacks an invoice column (its
+    data lines are then neither ingested nor quarantined).  For a file with a
+    complete header, ingested + quarantined + empty equals data_lines.
+    """
+    uploads = feed_files.where(F.col("channel") == "upload").select("file_name")
+    text = feed_text.join(uploads, "file_name", "left_semi")
+    per_file = text.groupBy("file_name").agg(
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
+        F.count_if((F.col("line_no") > 1) & (F.col("text") == "")).alias("empty_lines"))
+    ingested = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("ingested_lines"))
+    bad = quarantine.groupBy("file_name").agg(
+        F.count_if(F.col("reason") != "missing_column").alias("quarantined_lines"),
+        F.count_if(F.col("reason") == "missing_column").alias("_missing"))
+    out = (uploads.join(per_file, "file_name", "left").join(ingested, "file_name", "left")
+           .join(bad, "file_name", "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "file_name",
+        F.coalesce("data_lines", zero).alias("data_lines"),
+        F.coalesce("ingested_lines", zero).alias("ingested_lines"),
+        F.coalesce("quarantined_lines", zero).alias("quarantined_lines"),
+        F.coalesce("empty_lines", zero).alias("empty_lines"),
+        (F.coalesce("_missing", zero) == 0).alias("header_ok"),
+    )
