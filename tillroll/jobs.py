@@ -23,7 +23,8 @@ from tillroll.sources.tables import invoice_lines, read_table, select_typed, tab
 from tillroll.store import materialize, table_path, write_table
 
 
-def _fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
+def fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Digest of the named tables' files, the key of every table a job keeps."""
     return input_fingerprint(spark, *[table_location(tables_dir, n) for n in names])
 
 
@@ -41,13 +42,13 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects; preparation itself reads the raw lines once and never writes
     this full-size table.
     """
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "ingested", fp),
                        lambda: preparation.ingest(invoice_lines(spark, tables_dir)))
 
 
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "pre_fence", fp),
                        lambda: preparation.pre_fence(invoice_lines(spark, tables_dir)))
 
@@ -59,7 +60,7 @@ def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     fences (each reads its input twice) restart from that table, not from the
     raw lines.
     """
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
 
     def build() -> DataFrame:
         base = _pre_fence_table(spark, tables_dir)
@@ -105,7 +106,7 @@ def cleaning_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows after each preparation stage, counted from a written snapshot per stage."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     stages = [
         ("ingested", lambda: ingest_transactions(spark, tables_dir)),
         ("nulls_resolved", lambda: resolve_nulls(spark, tables_dir)),
@@ -248,7 +249,7 @@ def approx_region_price_distribution(spark: SparkSession, tables_dir: str) -> Da
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, kept as a table."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "rfm", fp),
                        lambda: rfm.rfm_table(prepared_lines(spark, tables_dir)))
 
@@ -281,7 +282,7 @@ def iqr_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_inliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with every feature within its fences, kept as a table."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "inliers", fp),
                        lambda: rfm.rfm_inliers(rfm_table(spark, tables_dir)))
 
@@ -305,7 +306,7 @@ def name_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_customers_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inlier customers with a tier from the stored three-cluster model, kept as a table."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
+    fp = fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
     return materialize(spark, table_path(spark, "labelled_customers", fp),
                        lambda: tiers.name_tiers(assign_nearest_centroid(spark, tables_dir)))
 
@@ -322,7 +323,7 @@ def filter_named_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_lines_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmented lines from the stored three-cluster model, kept as a table."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
+    fp = fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
     return materialize(spark, table_path(spark, "segmented_lines", fp), lambda: tiers.attach_segments(
         prepared_lines(spark, tables_dir), label_customers_stored_model(spark, tables_dir)))
 
@@ -368,7 +369,7 @@ def kmeans_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per k and cluster: the centre, the cluster's size and the fit's
     cost (wcss).  Every later clustering job reads this table.
     """
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
 
     def build() -> DataFrame:
         sweep = clustering.kmeans_sweep(rfm_inliers(spark, tables_dir), SWEEP_KS, SWEEP_STARTS, SWEEP_SEED)
@@ -438,7 +439,7 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Also writes the segmented lines and the cost curve with the chosen k.
     """
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     customers = cluster_customers(spark, tables_dir)
     means = customers.groupBy("cluster_id").agg(F.avg("monetary").alias("m"), F.avg("recency").alias("r"))
     names = tiers.rank_tier_names([(r["cluster_id"], r["m"], r["r"]) for r in means.collect()])
@@ -471,7 +472,7 @@ def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- uploads
 
 def _uploads(spark: SparkSession, tables_dir: str):
-    fp = _fingerprint(spark, tables_dir, "feed_text", "feed_files")
+    fp = fingerprint(spark, tables_dir, "feed_text", "feed_files")
     return upload_ingest.ingest_uploads(spark, read_table(spark, tables_dir, "feed_text"),
                                         read_table(spark, tables_dir, "feed_files"),
                                         table_path(spark, "uploads", fp))
@@ -513,7 +514,7 @@ def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the prepared lines as a CSV folder and read them back."""
-    fp = _fingerprint(spark, tables_dir, "invoice_lines")
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
     path = table_path(spark, "csv", fp, "prepared")
     csv_files.write_csv(prepared_lines(spark, tables_dir), path)
     return csv_files.read_prepared_csv(spark, path)
