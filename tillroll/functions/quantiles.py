@@ -320,7 +320,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], factor: float = FENC
     at or below the upper fence.
     """
     by = _keys(by)
-    counts = _counts_table(df, value, by)
+    counts = value_counts_table(df, value, by)
     q = grouped_quantiles(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
     q = q.select("*", *fence_columns(F.col("q1"), F.col("q3"), factor))
     v, c = F.col(_V), F.col(_C)
@@ -350,7 +350,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str], factor: float = F
     Columns: keys, the value (named ``value_name`` or ``value``), n_lines.
     """
     by = _keys(by)
-    counts = _counts_table(df, value, by)
+    counts = value_counts_table(df, value, by)
     fences = iqr_fences_from_counts(counts, by, factor)
     v = F.col(_V)
     return (
@@ -374,8 +374,9 @@ def _keys(by: Sequence[str]) -> list[str]:
     return by
 
 
-def _counts_table(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+def value_counts_table(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """``value_counts`` checkpointed to the shared folder, since the grouped
     quantile jobs each read it."""
     shared_dir(df.sparkSession)
     return value_counts(df, value, by).checkpoint(eager=True)
+

@@ -321,6 +321,18 @@ def filter_named_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tiers.filter_named_tiers(attach_segments(spark, tables_dir))
 
 
+def customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's tier from the stored three-cluster model, quarter by quarter.
+
+    RFM is computed per calendar quarter from that quarter's sales, fenced per
+    quarter and feature, and labelled with the nearest stored centre.
+    """
+    features = rfm.rfm_by_period(prepared_lines(spark, tables_dir))
+    inliers = rfm.inliers_by_period(features)
+    labelled = tiers.name_tiers(tiers.assign_nearest(inliers, _stored(spark, tables_dir, "rfm_k3")))
+    return labelled.select("year", "quarter", "customer_id", *FEATURE_COLUMNS, "cluster_id", "cluster")
+
+
 def tier_lines_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmented lines from the stored three-cluster model, kept as a table."""
     fp = fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
