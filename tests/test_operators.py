@@ -169,3 +169,33 @@ def test_kmeans_caps_k_at_distinct_points(spark):
     sweep = clustering.kmeans_sweep(points, range(1, 11), n_init=2)
     assert sorted(sweep.best) == [1, 2]
     assert sweep.best[2].wcss == pytest.approx(0.0)
+
+
+def test_fixed_id_map_then_named_tier_filter(spark):
+    df = spark.createDataFrame([(i,) for i in range(10)], "cluster_id int")
+    kept = tiers.filter_named_tiers(tiers.name_tiers(df)).orderBy("cluster_id").collect()
+    assert [(r.cluster_id, r.cluster) for r in kept] == [(0, "oro"), (1, "bronce"), (2, "plata")]
+
+
+def test_tier_means_weigh_customers_by_lines(spark):
+    df = spark.createDataFrame([("oro", 1, 1, 10.0)] * 3 + [("oro", 1, 1, 50.0)],
+                               "cluster string, recency long, frequency long, monetary double")
+    assert tiers.tier_means(df).first()["monetary"] == 20.0
+
+
+def test_value_ranked_tiers_on_separated_groups(spark):
+    points = _three_groups(spark)
+    fit = clustering.kmeans_sweep(points, [3], n_init=2).best[3]
+    labelled = tiers.assign_nearest(points, clustering.centres_as_list(fit))
+    means = labelled.groupBy("cluster_id").agg(F.avg("monetary").alias("m"), F.avg("recency").alias("r")).collect()
+    names = tiers.rank_tier_names([(r.cluster_id, r.m, r.r) for r in means])
+    named = tiers.name_tiers(labelled, names)
+    by_group = {r.customer_id[:2]: r.cluster for r in named.collect()}
+    assert by_group == {"c0": "oro", "c1": "plata", "c2": "bronce"}
+    assert _tier_counts(named) == {"oro": 27, "plata": 27, "bronce": 27}
+
+
+def _tier_counts(df):
+    from collections import Counter
+
+    return Counter(r.cluster for r in df.collect())
