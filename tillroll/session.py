@@ -45,7 +45,14 @@ def shared_dir(spark: SparkSession) -> str:
     missing setting is an error, since a machine-local folder would lose data
     when an executor goes away.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote session has no context here; the setting must be given.
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
+        return path.rstrip("/")
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)

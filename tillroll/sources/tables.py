@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     partition when a lost task is run again.  Large inputs of many files
     already have more splits than slots and pass unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Without access to the plan's splits (a remote session), read as is.
+        return df
+    if splits < slots:
         return df.repartition(slots, F.xxhash64(*df.columns, F.monotonically_increasing_id()))
     return df
 
