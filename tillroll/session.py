@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
 
 from pyspark.sql import SparkSession
 
@@ -76,16 +77,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+# Recent fingerprints, so one job's several steps list each input once.
+_FINGERPRINTS: dict[tuple[str, ...], tuple[float, str]] = {}
+FINGERPRINT_SECONDS = 60.0
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A short digest of the given inputs' file names, sizes and change times.
+    """A short digest of the given inputs' data files: names, sizes and change times.
 
-    Jobs key their written tables by it, so a changed input never reuses a
-    table built from the old one.
+    Folders are listed recursively, so a file added inside a partition
+    folder changes the digest.  Jobs key their written tables by it, so a
+    changed input never reuses a table built from the old one.  A digest is
+    reused for up to ``FINGERPRINT_SECONDS``.
     """
+    now = time.monotonic()
+    cached = _FINGERPRINTS.get(paths)
+    if cached and now - cached[0] < FINGERPRINT_SECONDS:
+        return cached[1]
     digest = hashlib.sha256()
     for path in paths:
         fs, jpath = hadoop_fs(spark, path)
-        statuses = fs.listStatus(jpath) if fs.getFileStatus(jpath).isDirectory() else [fs.getFileStatus(jpath)]
-        for st in sorted(statuses, key=lambda s: s.getPath().toString()):
-            digest.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};".encode())
-    return digest.hexdigest()[:16]
+        entries = []
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    value = digest.hexdigest()[:16]
+    _FINGERPRINTS[paths] = (now, value)
+    return value
