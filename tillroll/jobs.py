@@ -48,6 +48,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated lines the fences run on, kept as a table."""
     fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "pre_fence", fp),
                        lambda: preparation.pre_fence(invoice_lines(spark, tables_dir)))
@@ -155,14 +156,17 @@ def classify_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_critical_nulls_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingested lines that have quantity, unit price, customer and amount; repeats stay."""
     return cleaning.drop_critical_nulls(ingest_transactions(spark, tables_dir))
 
 
 def drop_zero_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingested lines without a zero unit price; null, NaN and negative prices stay."""
     return cleaning.drop_zero_price(ingest_transactions(spark, tables_dir))
 
 
 def dedup_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each distinct ingested line."""
     return cleaning.dedup_rows(ingest_transactions(spark, tables_dir))
 
 
@@ -172,10 +176,12 @@ def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw column's type and non-null count, with the row count."""
     return cleaning.table_profile(invoice_lines(spark, tables_dir))
 
 
 def preview_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A repeatable ten-row preview of the raw lines, every column sorted ascending."""
     return cleaning.preview_rows(invoice_lines(spark, tables_dir), 10)
 
 
@@ -190,10 +196,12 @@ def approx_iqr_bounds_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_filter_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingested lines whose quantity lies within its interquartile fences."""
     return fences.iqr_filter(ingest_transactions(spark, tables_dir), "quantity")
 
 
 def iqr_filter_chain_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingested lines within the quantity fence, then within the price fence of the survivors."""
     return fences.iqr_filter_chain(ingest_transactions(spark, tables_dir), ("quantity", "unit_price"))
 
 
@@ -210,38 +218,47 @@ def region_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net revenue per year and month after cleaning."""
     return reports.monthly_revenue_by_year(prepared_lines(spark, tables_dir))
 
 
 def price_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net quantity sold at each exact unit price."""
     return reports.price_volume(prepared_lines(spark, tables_dir))
 
 
 def region_return_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return lines per region."""
     return reports.region_return_counts(prepared_lines(spark, tables_dir))
 
 
 def region_sale_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines per region (lines, not money)."""
     return reports.region_sale_counts(prepared_lines(spark, tables_dir))
 
 
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten descriptions with the largest net quantity."""
     return reports.top_products(prepared_lines(spark, tables_dir))
 
 
 def top_returned_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten descriptions with the largest returned quantity."""
     return reports.top_returned_products(prepared_lines(spark, tables_dir))
 
 
 def region_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics and mean of unit price per region."""
     return reports.region_price_distribution(prepared_lines(spark, tables_dir))
 
 
 def region_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit prices beyond each region's fences, with their line counts."""
     return reports.region_price_outliers(prepared_lines(spark, tables_dir))
 
 
 def approx_region_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count and mean, approximate quartiles of unit price per region."""
     return reports.approx_region_price_distribution(prepared_lines(spark, tables_dir))
 
 
@@ -255,14 +272,17 @@ def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from each buying customer's last sale to the latest sale overall."""
     return rfm_table(spark, tables_dir).select("customer_id", "recency")
 
 
 def rfm_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines per buying customer."""
     return rfm_table(spark, tables_dir).select("customer_id", "frequency")
 
 
 def rfm_monetary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross sales per buying customer."""
     return rfm_table(spark, tables_dir).select("customer_id", "monetary")
 
 
@@ -277,6 +297,7 @@ def approx_rfm_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def iqr_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer features with values outside their fences blanked."""
     return rfm.rfm_mask(rfm_table(spark, tables_dir))
 
 
@@ -290,6 +311,7 @@ def rfm_inliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- stored model
 
 def _stored(spark: SparkSession, tables_dir: str, model: str):
+    """Centres of one stored model from the segment_centroids table."""
     return tiers.stored_centroids(read_table(spark, tables_dir, "segment_centroids"), model)
 
 
@@ -318,6 +340,7 @@ def attach_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_named_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segmented lines (ten-cluster labels) of the named tiers only."""
     return tiers.filter_named_tiers(attach_segments(spark, tables_dir))
 
 
@@ -341,30 +364,37 @@ def tier_lines_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box statistics of each feature per tier, over segmented lines."""
     return tiers.tier_distribution(tier_lines_stored_model(spark, tables_dir))
 
 
 def tier_feature_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature values beyond each tier's fences, with their line counts."""
     return tiers.tier_feature_outliers(tier_lines_stored_model(spark, tables_dir))
 
 
 def tier_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segmented lines per tier and their percentage."""
     return tiers.tier_share(tier_lines_stored_model(spark, tables_dir))
 
 
 def region_tier_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segmented lines per region and tier, without the home region."""
     return tiers.region_tier_crosstab(tier_lines_stored_model(spark, tables_dir))
 
 
 def top_regions_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten regions with the most segmented lines, split by tier."""
     return tiers.top_regions(region_tier_crosstab(spark, tables_dir))
 
 
 def bottom_regions_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten regions with the fewest segmented lines, split by tier."""
     return tiers.bottom_regions(region_tier_crosstab(spark, tables_dir))
 
 
 def tier_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean features per tier over segmented lines, to two decimals."""
     return tiers.tier_means(tier_lines_stored_model(spark, tables_dir))
 
 
@@ -405,6 +435,7 @@ def wcss_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _elbow_rows(spark: SparkSession, tables_dir: str):
+    """The cost curve with distances from its chord and the elbow flag."""
     curve = [(r["k"], r["wcss"]) for r in wcss_curve(spark, tables_dir).collect()]
     return clustering.elbow(curve)
 
@@ -416,10 +447,12 @@ def elbow_k(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _chosen_k(spark: SparkSession, tables_dir: str) -> int:
+    """The elbow's k."""
     return next(k for k, _, _, e in _elbow_rows(spark, tables_dir) if e)
 
 
 def _centres(spark: SparkSession, tables_dir: str, k: int) -> list[tuple[int, list[float]]]:
+    """Centres of the best fit at k."""
     rows = kmeans_models(spark, tables_dir).where(F.col("k") == k).orderBy("cluster_id").collect()
     return [(r["cluster_id"], [r[f] for f in FEATURE_COLUMNS]) for r in rows]
 
@@ -484,6 +517,7 @@ def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- uploads
 
 def _uploads(spark: SparkSession, tables_dir: str):
+    """Run the incremental upload ingest; return typed and quarantined lines."""
     fp = fingerprint(spark, tables_dir, "feed_text", "feed_files")
     return upload_ingest.ingest_uploads(spark, read_table(spark, tables_dir, "feed_text"),
                                         read_table(spark, tables_dir, "feed_files"),
