@@ -86,3 +86,21 @@ def test_upload_ingest_skips_ingested_files_and_redoes_an_uncommitted_batch(spar
     lines, bad = upload_ingest.ingest_uploads(spark, both, files, out)
     assert lines.count() == 2 and bad.count() == 1
     assert upload_ingest.committed_batches(spark, out) == [0, 1]
+
+
+def test_running_result_is_compacted_and_ignores_unfinished_batches(spark):
+    out = tempfile.mkdtemp(prefix="changes-", dir="/tmp")
+    schema = "k string, v bigint"
+    for b in range(5):
+        spark.createDataFrame([("a", b), (f"only{b}", b)], schema).write.parquet(f"{out}/changes/batch_id={b}")
+    # A batch folder a stopped run left without its completion marker.
+    spark.createDataFrame([("a", 99)], schema).write.parquet(f"{out}/changes/batch_id=5")
+    import os
+    os.remove(f"{out}/changes/batch_id=5/_SUCCESS")
+    struct = spark.createDataFrame([], schema).schema
+    first = landing.latest_per_key(spark, out, ["k"], struct, compact_every=3)
+    assert {r.k: r.v for r in first.collect()} == {"a": 4, **{f"only{b}": b for b in range(5)}}
+    assert os.path.exists(f"{out}/snapshots/upto=4/_SUCCESS")
+    spark.createDataFrame([("a", 7)], schema).write.parquet(f"{out}/changes/batch_id=6")
+    again = landing.latest_per_key(spark, out, ["k"], struct, compact_every=3)
+    assert {r.k: r.v for r in again.collect()} == {"a": 7, **{f"only{b}": b for b in range(5)}}

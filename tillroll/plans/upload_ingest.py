@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import hadoop_fs
+from tillroll.session import complete_subfolders
 from tillroll.sources.uploads import parse_lines, quarantined_lines, typed_lines
 
 LINES_SCHEMA = ("file_name string, line_no bigint, invoice_no string, stock_code string, description string, "
@@ -23,16 +23,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, text string, reason strin
 
 def committed_batches(spark: SparkSession, out_dir: str) -> list[int]:
     """Batch numbers whose ledger folder was completely written."""
-    fs, path = hadoop_fs(spark, f"{out_dir}/ledger")
-    if not fs.exists(path):
-        return []
-    batches = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch_id="):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                batches.append(int(name.split("=", 1)[1]))
-    return sorted(batches)
+    return complete_subfolders(spark, f"{out_dir}/ledger", "batch_id")
 
 
 def _read_batches(spark: SparkSession, folder: str, batches: list[int], schema: str) -> DataFrame:
