@@ -106,17 +106,22 @@ def cleaning_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows after each preparation stage, counted from a written snapshot per stage."""
+    """Rows after each preparation stage, counted from a written snapshot per stage.
+
+    The ingested and prepared lines are already kept as tables and serve as
+    their stages' snapshots; the two stages between them are written here.
+    """
     fp = fingerprint(spark, tables_dir, "invoice_lines")
-    stages = [
-        ("ingested", lambda: ingest_transactions(spark, tables_dir)),
-        ("nulls_resolved", lambda: resolve_nulls(spark, tables_dir)),
-        ("cleaned", lambda: clean_transactions(spark, tables_dir)),
-        ("prepared", lambda: prepared_lines(spark, tables_dir)),
+    snapshots = [
+        ("ingested", ingest_transactions(spark, tables_dir)),
+        ("nulls_resolved", materialize(spark, table_path(spark, "snapshots", fp, "nulls_resolved"),
+                                       lambda: resolve_nulls(spark, tables_dir))),
+        ("cleaned", materialize(spark, table_path(spark, "snapshots", fp, "cleaned"),
+                                lambda: clean_transactions(spark, tables_dir))),
+        ("prepared", prepared_lines(spark, tables_dir)),
     ]
     counts = None
-    for stage, build in stages:
-        snap = write_table(build(), table_path(spark, "snapshots", fp, stage))
+    for stage, snap in snapshots:
         one = snap.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
