@@ -141,3 +141,21 @@ def test_upload_summary_covers_every_data_line(spark, data_root):
                 assert r.ingested_lines + r.quarantined_lines + r.empty_lines == r.data_lines
             else:
                 assert r.ingested_lines == 0 and r.quarantined_lines == 0
+
+
+def test_empty_input_gives_empty_results(spark):
+    import pytest
+
+    from tillroll.operators import clustering
+
+    schema = ("invoice_no string, stock_code string, description string, quantity bigint, invoice_date string, "
+              "unit_price double, customer_id string, region string")
+    prepared = preparation.prepare(spark.createDataFrame([], schema))
+    assert prepared.count() == 0
+    assert reports.monthly_revenue(prepared).count() == 0
+    assert reports.region_price_distribution(prepared).count() == 0
+    features = rfm.rfm_table(prepared)
+    assert features.count() == 0
+    assert rfm.rfm_inliers(features).count() == 0
+    with pytest.raises(ValueError):
+        clustering.kmeans_sweep(features, [1, 2])
