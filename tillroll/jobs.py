@@ -64,13 +64,28 @@ def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     fp = fingerprint(spark, tables_dir, "invoice_lines")
 
     def build() -> DataFrame:
-        base = _pre_fence_table(spark, tables_dir)
-        fenced = fences.iqr_filter_chain(base, preparation.FENCED_COLUMNS)
+        fenced = preparation.apply_fences(_pre_fence_table(spark, tables_dir), preparation_fences(spark, tables_dir))
         return preparation.classify(fenced).select(*PREPARED_COLUMNS)
 
     return materialize(spark, table_path(spark, "prepared", fp), build)
 
 
+FENCE_SCHEMA = "column_name string, lower_bound double, upper_bound double"
+
+
+def preparation_fences(spark: SparkSession, tables_dir: str) -> list[tuple[str, float | None, float | None]]:
+    """The quantity and unit price fences preparation applies, kept as a small table.
+
+    Recorded once per input, so the prepared lines and the rejects use the
+    very same bounds, and the bounds can be inspected later.
+    """
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
+    table = materialize(spark, table_path(spark, "fences", fp), lambda: spark.createDataFrame(
+        preparation.chained_fences(_pre_fence_table(spark, tables_dir)), FENCE_SCHEMA))
+    found = {r["column_name"]: (r["lower_bound"], r["upper_bound"]) for r in table.collect()}
+    return [(c, *found[c]) for c in preparation.FENCED_COLUMNS]
+
+
 def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and classify the raw lines and write them as the prepared table."""
     return prepared_lines(spark, tables_dir)
@@ -90,14 +105,14 @@ def resolve_nulls_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resolved lines after zero prices, repeats and both fences are removed."""
-    fenced = fences.iqr_filter_chain(_pre_fence_table(spark, tables_dir), preparation.FENCED_COLUMNS)
+    fenced = preparation.apply_fences(_pre_fence_table(spark, tables_dir), preparation_fences(spark, tables_dir))
     return fenced.select(*[c for c in PREPARED_COLUMNS if c != "transaction_type"])
 
 
 def cleaning_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every removed line with the stage that removed it."""
-    return preparation.rejects_of_lines(ingest_transactions(spark, tables_dir),
-                                        _pre_fence_table(spark, tables_dir))
+    return preparation.rejects_of_lines(ingest_transactions(spark, tables_dir), _pre_fence_table(spark, tables_dir),
+                                        bounds=preparation_fences(spark, tables_dir))
 
 
 def cleaning_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

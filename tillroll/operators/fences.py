@@ -49,9 +49,13 @@ def iqr_filter(df: DataFrame, column: str, factor: float = FENCE_FACTOR) -> Data
 def fence_predicate(df: DataFrame, column: str, factor: float = FENCE_FACTOR):
     """True for rows whose ``column`` lies within its fences over ``df``."""
     f = fence_values(df, column, factor)
-    if f["lower_bound"] is None:
+    return bounds_predicate(df, column, f["lower_bound"], f["upper_bound"])
+
+
+def bounds_predicate(df: DataFrame, column: str, lower: float | None, upper: float | None):
+    """True for rows with lower <= ``column`` <= upper; no bounds keep nothing."""
+    if lower is None or upper is None:
         return F.lit(False)
-    lower, upper = f["lower_bound"], f["upper_bound"]
     if isinstance(df.schema[column].dataType, T.IntegralType):
         # Whole-number bounds in the column's own type keep the filter
         # pushable into the Parquet scan.

@@ -30,7 +30,8 @@ from tillroll.operators.cleaning import (
     null_counts,
     surplus_copies,
 )
-from tillroll.operators.fences import fence_predicate, iqr_filter
+from tillroll.functions.quantiles import fence_values
+from tillroll.operators.fences import bounds_predicate, iqr_filter
 from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS
 from tillroll.sources.tables import invoice_columns
 
@@ -112,12 +113,36 @@ def rejects(raw: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
     return rejects_of_lines(ingest(raw), None, factor)
 
 
+def chained_fences(lines: DataFrame, columns: Sequence[str] = FENCED_COLUMNS,
+                   factor: float = FENCE_FACTOR) -> list[tuple[str, float | None, float | None]]:
+    """The bounds of each column's fence in turn, each over the previous survivors.
+
+    Returns (column, lower_bound, upper_bound) per column; applying them in
+    order with ``apply_fences`` equals ``iqr_filter`` column by column.
+    """
+    bounds = []
+    for c in columns:
+        f = fence_values(lines, c, factor)
+        bounds.append((c, f["lower_bound"], f["upper_bound"]))
+        lines = lines.where(bounds_predicate(lines, c, f["lower_bound"], f["upper_bound"]))
+    return bounds
+
+
+def apply_fences(lines: DataFrame, bounds: Sequence[tuple[str, float | None, float | None]]) -> DataFrame:
+    """Keep the lines within every given (column, lower, upper) bound."""
+    for c, lower, upper in bounds:
+        lines = lines.where(bounds_predicate(lines, c, lower, upper))
+    return lines
+
+
 def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
-                     factor: float = FENCE_FACTOR) -> DataFrame:
+                     factor: float = FENCE_FACTOR,
+                     bounds: Sequence[tuple[str, float | None, float | None]] | None = None) -> DataFrame:
     """``rejects`` from already ingested lines.
 
     ``fenced_input``, when given, is ``fence_input(lines)`` kept as a table, so
-    the fence stage starts from it instead of recomputing it.
+    the fence stage starts from it instead of recomputing it; ``bounds``, when
+    given, are the fences ``chained_fences`` found on it.
     """
     distinct = dedup_rows(lines)
     out = [surplus_copies(lines).withColumn("reason", F.lit("duplicate")),
@@ -128,9 +153,12 @@ def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
     nonzero = filled.where(~zero)
     out.append(surplus_copies(nonzero).withColumn("reason", F.lit("duplicate")))
     current = fenced_input if fenced_input is not None else dedup_rows(nonzero)
-    for column, reason in (("quantity", "quantity_outlier"), ("unit_price", "price_outlier")):
-        keep = F.coalesce(fence_predicate(current, column, factor), F.lit(False))
-        out.append(current.where(~keep).withColumn("reason", F.lit(reason)))
+    if bounds is None:
+        bounds = chained_fences(current, FENCED_COLUMNS, factor)
+    reasons = {"quantity": "quantity_outlier", "unit_price": "price_outlier"}
+    for column, lower, upper in bounds:
+        keep = F.coalesce(bounds_predicate(current, column, lower, upper), F.lit(False))
+        out.append(current.where(~keep).withColumn("reason", F.lit(reasons[column])))
         current = current.where(keep)
     result = out[0]
     for part in out[1:]:
