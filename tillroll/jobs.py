@@ -86,6 +86,12 @@ def preparation_fences(spark: SparkSession, tables_dir: str) -> list[tuple[str,
     return [(c, *found[c]) for c in preparation.FENCED_COLUMNS]
 
 
+def preparation_fences_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quantity and unit price bounds the prepared lines were cut with."""
+    bounds = preparation_fences(spark, tables_dir)
+    return spark.createDataFrame(bounds, FENCE_SCHEMA)
+
+
 def prepare_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and classify the raw lines and write them as the prepared table."""
     return prepared_lines(spark, tables_dir)
