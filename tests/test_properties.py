@@ -58,3 +58,25 @@ def test_attaching_tiers_never_adds_lines(spark, rows):
     features = rfm.rfm_table(df).fillna(0)
     labelled = tiers.name_tiers(tiers.assign_nearest(features, [(0, [0, 0, 0]), (1, [100, 10, 100])]))
     assert tiers.attach_segments(df, labelled).count() <= df.count()
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, data_root):
+    from tests.conftest import same_rows
+    from tillroll.sources.tables import invoice_lines
+
+    raw = invoice_lines(spark, f"{data_root}/sf0.001")
+
+    def run(parts: int):
+        prepared = preparation.prepare(raw.repartition(parts)).cache()
+        out = {
+            "prepared": prepared,
+            "monthly": reports.monthly_revenue(prepared),
+            "prices": reports.region_price_distribution(prepared),
+            "rfm": rfm.rfm_table(prepared),
+            "rejects": preparation.rejects(raw.repartition(parts)),
+        }
+        return {k: [tuple(r) for r in v.collect()] for k, v in out.items()}
+
+    one, many = run(1), run(7)
+    for key in one:
+        assert same_rows(one[key], many[key]) is None, key
