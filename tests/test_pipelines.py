@@ -159,3 +159,26 @@ def test_empty_input_gives_empty_results(spark):
     assert rfm.rfm_inliers(features).count() == 0
     with pytest.raises(ValueError):
         clustering.kmeans_sweep(features, [1, 2])
+
+
+def test_segmentation_pipeline_on_prepared_lines(spark, data_root):
+    import numpy as np
+
+    from tillroll.plans import segmentation
+    from tillroll.sources.tables import invoice_lines
+
+    prepared = preparation.prepare(invoice_lines(spark, f"{data_root}/sf0.001")).cache()
+    result = segmentation.segment(prepared, range(1, 6), n_init=2, seed=3)
+    curve = result.curve.orderBy("k").collect()
+    assert [r.is_elbow for r in curve].count(True) == 1 and curve[[r.is_elbow for r in curve].index(True)].k == result.k
+    customers = result.customers.collect()
+    assert len(customers) == rfm.rfm_inliers(rfm.rfm_table(prepared)).count()
+    x = np.array([[c.recency, c.frequency, c.monetary] for c in customers], float)
+    labels = np.array([c.cluster_id for c in customers])
+    means = np.array([x[labels == c].mean(0) for c in range(result.k)])
+    own = ((x - means[labels]) ** 2).sum(1)
+    assert (own <= ((x[:, None] - means[None]) ** 2).sum(2).min(1) * (1 + 1e-9) + 1e-6).all()
+    tiers_by_value = sorted({(c.cluster, c.cluster_id) for c in customers}, key=lambda t: -means[t[1], 2])
+    if result.k > 1:
+        assert tiers_by_value[0][0] == "oro" and tiers_by_value[-1][0] == "bronce"
+    assert result.lines.count() <= prepared.count()

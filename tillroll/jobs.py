@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.values import line_total, nan_to_null, transaction_type
 from tillroll.operators import cleaning, clustering, fences, reports, rfm, tiers
-from tillroll.plans import preparation, report_sets, upload_ingest
+from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, PREPARED_COLUMNS
 from tillroll.session import input_fingerprint
 from tillroll.sources import csv_files, uploads
@@ -511,10 +511,8 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     Also writes the segmented lines and the cost curve with the chosen k.
     """
     fp = fingerprint(spark, tables_dir, "invoice_lines")
-    customers = cluster_customers(spark, tables_dir)
-    means = customers.groupBy("cluster_id").agg(F.avg("monetary").alias("m"), F.avg("recency").alias("r"))
-    names = tiers.rank_tier_names([(r["cluster_id"], r["m"], r["r"]) for r in means.collect()])
-    labelled = write_table(tiers.name_tiers(customers, names), table_path(spark, "segments", fp, "customers"))
+    labelled = write_table(segmentation.label_by_value(cluster_customers(spark, tables_dir)),
+                           table_path(spark, "segments", fp, "customers"))
     write_table(elbow_k(spark, tables_dir), table_path(spark, "segments", fp, "cost_curve"))
     write_table(tiers.attach_segments(prepared_lines(spark, tables_dir), labelled),
                 table_path(spark, "segments", fp, "lines"))
