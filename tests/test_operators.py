@@ -199,3 +199,11 @@ def _tier_counts(df):
     from collections import Counter
 
     return Counter(r.cluster for r in df.collect())
+
+
+def test_classification_options(spark):
+    df = spark.createDataFrame([("POST", 1), ("Gift", 2), ("gift", -1)], "stock_code string, quantity long")
+    folded = [r.transaction_type for r in preparation.classify(df, ignore_case=True).collect()]
+    assert folded == ["otros", "ventas", "devoluciones"]
+    custom = [r.transaction_type for r in preparation.classify(df, codes=["gift"], ignore_case=True).collect()]
+    assert custom == ["ventas", "otros", "otros"]

@@ -32,7 +32,7 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.functions.quantiles import fence_values
 from tillroll.operators.fences import bounds_predicate, iqr_filter
-from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS
+from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, SPECIAL_STOCK_CODES
 from tillroll.sources.tables import invoice_columns
 
 FENCED_COLUMNS = ("quantity", "unit_price")
@@ -76,9 +76,14 @@ def clean_values(lines: DataFrame, fenced: Sequence[str] = FENCED_COLUMNS,
     return df
 
 
-def classify(lines: DataFrame) -> DataFrame:
-    """Add transaction_type: 'otros', 'ventas' or 'devoluciones'."""
-    return lines.withColumn("transaction_type", transaction_type(F.col("stock_code"), F.col("quantity")))
+def classify(lines: DataFrame, codes: Sequence[str] = SPECIAL_STOCK_CODES, ignore_case: bool = False) -> DataFrame:
+    """Add transaction_type: 'otros', 'ventas' or 'devoluciones'.
+
+    ``codes`` are the stock codes of non-product lines, matched exactly
+    unless ``ignore_case``.
+    """
+    return lines.withColumn("transaction_type",
+                            transaction_type(F.col("stock_code"), F.col("quantity"), codes, ignore_case))
 
 
 def prepare(raw: DataFrame) -> DataFrame:
