@@ -182,3 +182,22 @@ def test_segmentation_pipeline_on_prepared_lines(spark, data_root):
     if result.k > 1:
         assert tiers_by_value[0][0] == "oro" and tiers_by_value[-1][0] == "bronce"
     assert result.lines.count() <= prepared.count()
+
+
+def test_raw_csv_scan_rejects_bad_input(spark):
+    import pytest
+
+    folder = tempfile.mkdtemp(prefix="bad-csv-", dir="/tmp")
+    open(f"{folder}/empty.csv", "w").close()
+    with pytest.raises(ValueError):
+        csv_files.scan_raw_csv(spark, f"{folder}/empty.csv")
+    with open(f"{folder}/no_region.csv", "w", encoding="latin-1") as fh:
+        fh.write(GOLDEN_CSV.replace(",Region", "").replace(",France", "").replace(",Germany", ""))
+    with pytest.raises(ValueError, match="region"):
+        preparation.ingest(csv_files.scan_raw_csv(spark, f"{folder}/no_region.csv"))
+    with open(f"{folder}/short.csv", "w", encoding="latin-1") as fh:
+        fh.write(GOLDEN_CSV.splitlines()[0] + "\n1001,A1,MUG\n")
+    with pytest.raises(Exception):
+        csv_files.scan_raw_csv(spark, f"{folder}/short.csv").collect()
+    missing = csv_files.scan_raw_csv(spark, f"{folder}/short.csv", mode="PERMISSIVE").collect()
+    assert missing[0]["region"] is None
