@@ -87,7 +87,11 @@ def classify(lines: DataFrame, codes: Sequence[str] = SPECIAL_STOCK_CODES, ignor
 
 
 def prepare(raw: DataFrame) -> DataFrame:
-    """Raw invoice lines to prepared lines, as one lazy plan."""
+    """Raw invoice lines to prepared lines.
+
+    The two fences are computed (small jobs) while the plan is built and
+    enter it as literal bounds; the rest stays one plan for the caller to run.
+    """
     resolved, _ = resolve_nulls(ingest(raw))
     return classify(clean_values(resolved)).select(*PREPARED_COLUMNS)
 
