@@ -201,3 +201,22 @@ def test_raw_csv_scan_rejects_bad_input(spark):
         csv_files.scan_raw_csv(spark, f"{folder}/short.csv").collect()
     missing = csv_files.scan_raw_csv(spark, f"{folder}/short.csv", mode="PERMISSIVE").collect()
     assert missing[0]["region"] is None
+
+
+def test_upload_parsing_agrees_with_a_line_by_line_csv_reader(spark, data_root):
+    import csv
+
+    from tillroll.schema import INVOICE_COLUMNS, NULL_TOKENS
+    from tillroll.sources.tables import read_table
+
+    for folder in ["sf0.001", "odd"]:
+        text = read_table(spark, f"{data_root}/{folder}", "feed_text")
+        files = read_table(spark, f"{data_root}/{folder}", "feed_files")
+        heads = {r.file_name: (r.sep, r.names) for r in uploads.header_table(text, files).collect()}
+        for r in uploads.parse_lines(text, files).collect():
+            sep, names = heads[r.file_name]
+            fields = next(csv.reader([r.text], delimiter=sep, quotechar='"', doublequote=True))
+            assert len(fields) == r.n_fields
+            if r.reason is None:
+                want = {n: (None if f in NULL_TOKENS else f) for n, f in zip(names, fields)}
+                assert {c: r[c] for c in INVOICE_COLUMNS} == {c: want[c] for c in INVOICE_COLUMNS}
