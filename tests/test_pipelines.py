@@ -220,3 +220,54 @@ def test_upload_parsing_agrees_with_a_line_by_line_csv_reader(spark, data_root):
             if r.reason is None:
                 want = {n: (None if f in NULL_TOKENS else f) for n, f in zip(names, fields)}
                 assert {c: r[c] for c in INVOICE_COLUMNS} == {c: want[c] for c in INVOICE_COLUMNS}
+
+
+def _expected_reason(fields, names):
+    import re
+    from datetime import datetime
+
+    from tillroll.schema import NULL_TOKENS
+
+    if len(fields) != 8:
+        return "field_count"
+    row = {n: (None if f in NULL_TOKENS else f) for n, f in zip(names, fields)}
+    if row["quantity"] is not None and not re.fullmatch(r"[+-]?\d{1,18}", row["quantity"]):
+        return "bad_quantity"
+    if row["unit_price"] is not None and not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", row["unit_price"]):
+        return "bad_price"
+    if row["invoice_date"] is not None:
+        text = row["invoice_date"]
+        if not re.fullmatch(r"\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}", text):
+            return "bad_date"
+        try:
+            datetime.strptime(text, "%d/%m/%Y %H:%M")
+        except ValueError:
+            return "bad_date"
+    return None
+
+
+def test_upload_reasons_agree_with_plain_python_rules(spark, data_root):
+    import csv
+
+    from tillroll.sources.tables import read_table
+
+    for folder in ["sf0.001", "odd"]:
+        text = read_table(spark, f"{data_root}/{folder}", "feed_text")
+        files = read_table(spark, f"{data_root}/{folder}", "feed_files")
+        heads = {r.file_name: (r.sep, r.names, r.complete) for r in uploads.header_table(text, files).collect()}
+        parsed = uploads.parse_lines(text, files)
+        got = {(r.file_name, r.line_no): r.reason for r in uploads.quarantined_lines(parsed, text, files).collect()}
+        good = {(r.file_name, r.line_no) for r in uploads.typed_lines(parsed).collect()}
+        for r in text.collect():
+            if r.file_name not in heads:
+                continue
+            sep, names, complete = heads[r.file_name]
+            key = (r.file_name, r.line_no)
+            if r.line_no == 1:
+                assert got.get(key) == (None if complete else "missing_column")
+                continue
+            if not complete or r.text == "":
+                assert key not in got and key not in good
+                continue
+            want = _expected_reason(next(csv.reader([r.text], delimiter=sep, quotechar='"')), names)
+            assert got.get(key) == want and (key in good) == (want is None), (key, r.text)
