@@ -14,6 +14,12 @@ holding a whole group's values in one buffer:
 
 The split points only decide how the work is divided, never the answer, so
 the result is exact whatever the approximation error.
+
+Three ways in: ``exact_quantile_values`` for one column of a whole table
+(three small jobs, numbers back), ``grouped_quantiles`` for many groups at
+once (the same three jobs, a small table back, as long as the split points
+of all groups fit comfortably on the driver) and ``quantiles_from_counts``,
+the same selection as a single plan for any number of groups.
 """
 
 from __future__ import annotations
