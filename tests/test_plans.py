@@ -34,3 +34,25 @@ def test_fence_filter_reaches_the_scan(spark, data_root):
     df = jobs.iqr_filter_job(spark, f"{data_root}/sf0.001")
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(quantity), GreaterThanOrEqual(quantity" in plan
+
+
+def test_upload_parsing_and_stream_steps_stay_native(spark, data_root):
+    from tillroll.sources import uploads
+    from tillroll.sources.tables import read_table
+    from tillroll.streaming import landing
+
+    tables = f"{data_root}/sf0.001"
+    text, files = read_table(spark, tables, "feed_text"), read_table(spark, tables, "feed_files")
+    lines = spark.read.schema(landing.LANDED_SCHEMA).parquet(f"{tables}/invoice_lines.parquet")
+    frames = [
+        uploads.parse_lines(text, files),
+        landing.monthly_revenue(lines),
+        landing.customer_rfm_state(lines),
+        landing.daily_revenue_late(lines),
+        landing.quarantine(lines),
+        jobs.customer_tier_history(spark, tables),
+    ]
+    for df in frames:
+        plan = _plan(df)
+        assert not any(node in plan for node in PYTHON_NODES)
+        assert "CartesianProduct" not in plan
