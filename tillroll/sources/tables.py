@@ -24,10 +24,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table stored as a few large row groups reads as a few tasks, and every
     step before the first shuffle would run on them alone.  Rows are placed
-    by a hash of their values and their position in the split, which needs
-    no sort, spreads even many copies of one row, and puts a row in the same
-    partition when a lost task is run again.  Large inputs of many files
-    already have more splits than slots and pass unchanged.
+    by a hash of their position in the split, which needs no sort, spreads
+    even many copies of one row, and puts a row in the same partition when a
+    lost task is run again.  Large inputs of many files already have more
+    splits than slots and pass unchanged.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
@@ -36,7 +36,7 @@ def spread(df: DataFrame) -> DataFrame:
         # Without access to the plan's splits (a remote session), read as is.
         return df
     if splits < slots:
-        return df.repartition(slots, F.xxhash64(*df.columns, F.monotonically_increasing_id()))
+        return df.repartition(slots, F.monotonically_increasing_id())
     return df
 
 
