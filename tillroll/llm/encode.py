@@ -8,6 +8,8 @@ that looking up their ids is far cheaper than encoding each text anew.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +20,15 @@ _WHITE_RUN = re.compile(r"\s ")
 _MAX_WORDS, _MAX_IDS = 400_000, 4_000_000
 
 
-class Encoder:
-    """Encodes texts with a tokenizer, given as its JSON, and ends each with ``end_id``."""
+class _Words:
+    """A tokenizer with the ids of the words it has encoded so far."""
 
     def __init__(self, tokenizer_json: str, end_id: int):
-        self._json, self._end_id, self._tokenizer = tokenizer_json, end_id, None
+        from tokenizers import Tokenizer
+
+        self._tokenizer, self._end_id = Tokenizer.from_str(tokenizer_json), end_id
+        self._tokenizer.encode_special_tokens = True
+        self._restart()
 
     def _restart(self) -> None:
         self._place: dict[str | None, int] = {None: 0}
@@ -39,13 +45,6 @@ class Encoder:
         self._ids = np.append(self._ids, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and where each text's ids end.  A null text counts as empty."""
-        if self._tokenizer is None:
-            from tokenizers import Tokenizer
-
-            self._tokenizer = Tokenizer.from_str(self._json)
-            self._tokenizer.encode_special_tokens = True
-            self._restart()
         words: list[str | None] = []
         last = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts.to_pylist()):
@@ -70,6 +69,22 @@ class Encoder:
         return ids, ends[last]
 
 
+# A Python worker keeps its words from one task to the next.
+_words_of = lru_cache(maxsize=1)(_Words)
+
+
+@dataclass(frozen=True)
+class Encoder:
+    """Encodes texts with a tokenizer, given as its JSON, and ends each with ``end_id``."""
+
+    tokenizer_json: str
+    end_id: int
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and where each text's ids end.  A null text counts as empty."""
+        return _words_of(self.tokenizer_json, self.end_id).encode(texts)
+
+
 def read_tokenizer(path: str) -> str:
     """A tokenizer file's JSON; it is sent to the executors, which need not see the file."""
     with open(path, encoding="utf-8") as file:

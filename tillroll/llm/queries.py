@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontaminate, language_id, near_duplicates, packing, quality_rules, token_files
+from tillroll.llm import (
+    chat_views, decontaminate, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
+    token_counts, token_files)
 from tillroll.llm.encode import read_tokenizer
 from tillroll.session import shared_dir
 from tillroll.sources.tables import table_location
@@ -39,6 +41,11 @@ def in_fold(parts: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % parts == fold
 
 
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return read(spark, tables_dir, "pages").select("page_id", "url", html_text.visible_text(F.col("html")).alias("text"))
+
+
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of them; ``held_out`` marks the rest."""
     docs = read(spark, tables_dir, "documents")
@@ -49,6 +56,11 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "found.accepted")
 
 
+def render_speaker_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dialogue as training text from the view of each of its speakers."""
+    return chat_views.speaker_views(read(spark, tables_dir, "conversations"))
+
+
 def pack_training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's place in training sequences of 1024 tokens."""
     return packing.pack_documents(read(spark, tables_dir, "documents"),
@@ -60,6 +72,20 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontaminate.find_leaks(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
 
 
+def count_word_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of word pieces of every document."""
+    vocabulary = token_counts.read_vocabulary(tokenizer("word_bpe_49k.json", tokenizer_dir))
+    return read(spark, tables_dir, "documents").select(
+        "doc_id", token_counts.count_pieces(F.col("text"), vocabulary).alias("n_pieces"))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log probability of every document, learned from six sevenths of them; ``held_out`` marks the rest."""
+    docs = read(spark, tables_dir, "documents")
+    scores = ngram_score.score_texts(docs, docs.where(~in_fold(7, 2)), new_folder(spark, "ngrams"))
+    return scores.withColumn("held_out", in_fold(7, 2))
+
+
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts and verdict of every document, by fixed rules and rules learned from the labels."""
     docs = read(spark, tables_dir, "documents")
