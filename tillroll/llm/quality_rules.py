@@ -184,9 +184,10 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_D
               .groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
     known = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-             .select("quality", text_statistics(F.col("text")).alias("counts"))
-             .where(f"counts.n_words >= {MIN_WORDS}"))
+             .select("quality", text_statistics(F.col("text")).alias("counts")))
     rows = known.select("quality", *[c.alias(n) for n, c in features(F.col("counts")).items()]).toPandas()
+    # Not a filter in Spark, which would count the words of all documents before the join.
+    rows = rows[rows["words"] >= MIN_WORDS]
     rows = rows.sort_values(list(rows.columns), ignore_index=True)
     values = {name: rows[name].to_numpy(float) for name in rows.columns if name != "quality"}
     return learn_rules(values, rows["quality"].to_numpy() == 0)
