@@ -2,22 +2,54 @@
 
 Tokenizers never join a character to white space that follows it, so a text may
 be cut before every space and its parts encoded alone.  Words repeat so often
-that looking up their ids is far cheaper than encoding each text anew.
+that looking up their ids is far cheaper than encoding each text anew.  A new word of
+plain letters goes straight to the tokenizer's model, past the steps that would
+leave it as it is; words with anything else take the whole way.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 
+from tillroll.llm.token_counts import visible_bytes
+
 # White space before a space belongs to one run with it, which must stay whole.
 _WHITE_RUN = re.compile(r"\s ")
 # The store of encoded words starts afresh beyond these sizes.
-_MAX_WORDS, _MAX_IDS = 400_000, 4_000_000
+_MAX_WORDS, _MAX_IDS = 600_000, 6_000_000
+# Letters up to here have one form only, so normalising them changes at most their case.
+_LAST_PLAIN = "\u012f"
+_VISIBLE = {b: chr(c) for c, b in visible_bytes().items()}
+
+
+def _spell(word: str) -> str:
+    """A word's bytes, each written as one visible character."""
+    if word.isascii():
+        return word.replace(" ", _VISIBLE[0x20])
+    return word.encode().decode("latin-1").translate(_VISIBLE)
+
+
+# How models see a plain word: with its case and leading space, or without.
+_FORMS = (_spell, lambda word: _spell(word.lstrip(" ").lower()))
+
+
+def _plain_form(tokenizer) -> Callable[[str], str] | None:
+    """The form in which this tokenizer's model sees plain words, if it is a known one."""
+    def seen(word: str) -> list[str]:
+        if tokenizer.normalizer:
+            word = tokenizer.normalizer.normalize_str(word)
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word)] if tokenizer.pre_tokenizer else []
+
+    words = ("thing", " thing", " Th\u00e9", "\u00dcBER")
+    return next((form for form in _FORMS if all(seen(w) == [form(w)] for w in words)
+                 and all(seen(w + ".,") == [form(w), ".,"] for w in words)), None)
 
 
 class _Words:
@@ -28,17 +60,38 @@ class _Words:
 
         self._tokenizer, self._end_id = Tokenizer.from_str(tokenizer_json), end_id
         self._tokenizer.encode_special_tokens = True
+        self._form, self._model = _plain_form(self._tokenizer), self._tokenizer.model
         self._restart()
 
     def _restart(self) -> None:
         self._place: dict[str | None, int] = {None: 0}
         self._ids = np.array([self._end_id], dtype="<u4")
         self._starts, self._sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
+        self._mark_ids: dict[str, list[int]] = {}
+
+    def _marks(self, marks: str) -> list[int]:
+        if marks not in self._mark_ids:
+            self._mark_ids[marks] = self._tokenizer.encode(marks, add_special_tokens=False).ids
+        return self._mark_ids[marks]
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found: list[list[int] | None] = [None] * len(words)
+        others = list(range(len(words)))
+        if form := self._form:
+            tokenize, others = self._model.tokenize, []
+            for i, word in enumerate(words):
+                stem = word.rstrip(".,")
+                if stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN):
+                    found[i] = [t.id for t in tokenize(form(stem))]
+                    if len(stem) < len(word):
+                        found[i] += self._marks(word[len(stem):])
+                else:
+                    others.append(i)
+        encoded = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, encoded):
+            found[i] = encoding.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for e in found for i in e), "<u4", int(sizes.sum()))
+        ids = np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))
         self._place.update(zip(words, range(len(self._sizes), len(self._sizes) + len(words))))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
         self._sizes = np.append(self._sizes, sizes)
@@ -59,9 +112,11 @@ class _Words:
             words.append(None)
         if len(self._place) > _MAX_WORDS or len(self._ids) > _MAX_IDS:
             self._restart()
-        if new := set(words) - self._place.keys():
-            self._learn(list(new))
-        place = np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+        place = np.fromiter(map(self._place.get, words, repeat(-1)), np.int64, len(words))
+        if len(missing := np.flatnonzero(place < 0)):
+            new = [words[i] for i in missing]
+            self._learn(list(dict.fromkeys(new)))
+            place[missing] = [self._place[word] for word in new]
         sizes = self._sizes[place]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0

@@ -27,20 +27,25 @@ _LAST = 256
 _SYMBOLS = 512
 _MAX_WORDS = 500_000
 
-# Vocabulary files write each byte as one visible character: these stand for
-# themselves, the others follow from character 256 on.
-_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_BYTE_OF = {chr(b): b for b in _VISIBLE} | {
-    chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
+
+def visible_bytes() -> dict[int, int]:
+    """The byte that each character of a vocabulary file stands for, by its code point.
+
+    Printable characters stand for themselves, the other bytes follow in order
+    from code point 256 on.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {256 + i: b for i, b in enumerate(hidden)}
 
 
 def read_vocabulary(tokenizer_json: str, word_end: str = "</w>") -> list[tuple[int, ...]]:
     """A tokenizer's pieces as symbols; pieces that end a word carry the mark ``word_end``."""
-    pieces = []
+    pieces, byte_of = [], visible_bytes()
     for piece in json.loads(tokenizer_json)["model"]["vocab"]:
         text = piece.removesuffix(word_end)
-        if text and all(c in _BYTE_OF for c in text):
-            symbols = [_BYTE_OF[c] for c in text]
+        if text and all(ord(c) in byte_of for c in text):
+            symbols = [byte_of[ord(c)] for c in text]
             pieces.append((*symbols[:-1], symbols[-1] + _LAST * (text != piece)))
     return pieces
 
