@@ -23,7 +23,7 @@ from tillroll.llm.token_counts import visible_bytes
 # White space before a space belongs to one run with it, which must stay whole.
 _WHITE_RUN = re.compile(r"\s ")
 # The store of encoded words starts afresh beyond these sizes.
-_MAX_WORDS, _MAX_IDS = 600_000, 6_000_000
+_MAX_WORDS, _MAX_IDS = 500_000, 5_000_000
 # Letters up to here have one form only, so normalising them changes at most their case.
 _LAST_PLAIN = "\u012f"
 _VISIBLE = {b: chr(c) for c, b in visible_bytes().items()}
@@ -82,9 +82,8 @@ class _Words:
             for i, word in enumerate(words):
                 stem = word.rstrip(".,")
                 if stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN):
-                    found[i] = [t.id for t in tokenize(form(stem))]
-                    if len(stem) < len(word):
-                        found[i] += self._marks(word[len(stem):])
+                    ids = [t.id for t in tokenize(form(stem))]
+                    found[i] = ids if len(stem) == len(word) else ids + self._marks(word[len(stem):])
                 else:
                     others.append(i)
         encoded = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
@@ -102,7 +101,10 @@ class _Words:
         last = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts.to_pylist()):
             if text:
-                if _WHITE_RUN.search(text):
+                if self._form is _FORMS[1]:
+                    # This tokenizer drops white space, so any cut at a space will do.
+                    words += text.split(" ")
+                elif _WHITE_RUN.search(text):
                     words.append(text)
                 else:
                     first, *rest = text.split(" ")
