@@ -17,7 +17,7 @@ from tillroll.functions.values import line_total, nan_to_null, transaction_type
 from tillroll.operators import cleaning, clustering, fences, reports, rfm, tiers
 from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, PREPARED_COLUMNS
-from tillroll.session import input_fingerprint
+from tillroll.session import input_fingerprint, location_key
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import invoice_lines, read_table, select_typed, table_location
 from tillroll.store import materialize, table_path, write_table
@@ -38,13 +38,9 @@ def raw_invoice_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed lines with amount, parsed time, month and year; nothing removed.
 
-    Kept as a table for the jobs that study single cleaning steps and the
-    rejects; preparation itself reads the raw lines once and never writes
-    this full-size table.
+    A plain projection of the raw lines, so that filters on it reach the scan.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    return materialize(spark, table_path(spark, "ingested", fp),
-                       lambda: preparation.ingest(invoice_lines(spark, tables_dir)))
+    return preparation.ingest(invoice_lines(spark, tables_dir))
 
 
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,12 +125,13 @@ def cleaning_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows after each preparation stage, counted from a written snapshot per stage.
 
-    The ingested and prepared lines are already kept as tables and serve as
-    their stages' snapshots; the two stages between them are written here.
+    The prepared lines are already kept as a table and serve as their stage's
+    snapshot; the stages before them are written here.
     """
     fp = fingerprint(spark, tables_dir, "invoice_lines")
     snapshots = [
-        ("ingested", ingest_transactions(spark, tables_dir)),
+        ("ingested", materialize(spark, table_path(spark, "snapshots", fp, "ingested"),
+                                 lambda: ingest_transactions(spark, tables_dir))),
         ("nulls_resolved", materialize(spark, table_path(spark, "snapshots", fp, "nulls_resolved"),
                                        lambda: resolve_nulls(spark, tables_dir))),
         ("cleaned", materialize(spark, table_path(spark, "snapshots", fp, "cleaned"),
@@ -542,10 +539,10 @@ def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _uploads(spark: SparkSession, tables_dir: str):
     """Run the incremental upload ingest; return typed and quarantined lines."""
-    fp = fingerprint(spark, tables_dir, "feed_text", "feed_files")
+    key = location_key(table_location(tables_dir, "feed_text"))
     return upload_ingest.ingest_uploads(spark, read_table(spark, tables_dir, "feed_text"),
                                         read_table(spark, tables_dir, "feed_files"),
-                                        table_path(spark, "uploads", fp))
+                                        table_path(spark, "uploads", key))
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,6 +12,10 @@ from tillroll.functions.values import nan_to_null
 from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, FILL_TEXT
 
 
+# Copies of a repeated row that are written out together.
+COPIES_PER_CHUNK = 1000
+
+
 def dedup_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct row over all columns; nulls equal nulls.
 
@@ -24,18 +28,16 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 def surplus_copies(df: DataFrame) -> DataFrame:
     """The copies ``dedup_rows`` removes: for a row present c times, c - 1 copies.
 
-    Copies are counted per input partition first, and each partition's count
-    is expanded in place, so no task ever expands more rows than one input
-    partition held, however many copies one row has.
+    Copies are counted first.  Each count is cut into chunks that are dealt out
+    before they are expanded, so the copies of one row spread over all tasks.
     """
     cols = df.columns
-    per_part = df.withColumn("_part", F.spark_partition_id()).groupBy(*cols, "_part").count()
-    first = F.min("_part").over(Window.partitionBy(*cols))
-    extra = F.col("count") - F.when(F.col("_part") == first, F.lit(1)).otherwise(F.lit(0))
-    return (per_part.withColumn("_extra", extra)
-            .where(F.col("_extra") > 0)
-            .select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_extra").cast("int"))).alias("_copy"))
-            .drop("_copy"))
+    surplus = df.groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_extra")).where("_extra > 0")
+    chunks = surplus.withColumn("_first", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.col("_extra") - 1, F.lit(COPIES_PER_CHUNK).cast("bigint"))))
+    size = F.least(F.col("_extra") - F.col("_first"), F.lit(COPIES_PER_CHUNK)).cast("int")
+    return (chunks.repartition(F.xxhash64(*cols, "_first"))
+            .select(*cols, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop("_copy"))
 
 
 def drop_critical_nulls(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:

@@ -127,24 +127,33 @@ def lloyd_pass(points: DataFrame, features: Sequence[str], models: dict[int, np.
     local = {m: np.asarray(c, dtype=float) for m, c in models.items()}
 
     def step(batches):
+        # Added up over all batches of the task, and sent once.
+        counts = {m: np.zeros(len(c), dtype=np.int64) for m, c in local.items()}
+        costs = {m: np.zeros(len(c)) for m, c in local.items()}
+        totals = {m: np.zeros((len(c), dim)) for m, c in local.items()}
+        farthest: dict[int, tuple[float, list[float]]] = {}
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=float)
             if len(x) == 0:
                 continue
-            out = []
             for m, centres in local.items():
                 k = len(centres)
                 d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
                 a = d2.argmin(axis=1)
                 best = d2[np.arange(len(x)), a]
-                n = np.bincount(a, minlength=k)
-                sse = np.bincount(a, weights=best, minlength=k)
-                sums = [np.bincount(a, weights=x[:, i], minlength=k) for i in range(dim)]
+                counts[m] += np.bincount(a, minlength=k)
+                costs[m] += np.bincount(a, weights=best, minlength=k)
+                totals[m] += np.column_stack([np.bincount(a, weights=x[:, i], minlength=k) for i in range(dim)])
                 far = int(best.argmax())
-                for c in np.nonzero(n)[0]:
-                    out.append([m, int(c), int(n[c]), float(sse[c]), None,
-                                *[float(s[c]) for s in sums], *[None] * dim])
-                out.append([m, -1, 0, 0.0, float(best[far]), *[None] * dim, *[float(v) for v in x[far]]])
+                if m not in farthest or best[far] > farthest[m][0]:
+                    farthest[m] = (float(best[far]), x[far].tolist())
+        out = []
+        for m, (distance, point) in farthest.items():
+            for c in np.nonzero(counts[m])[0]:
+                out.append([m, int(c), int(counts[m][c]), float(costs[m][c]), None, *totals[m][c].tolist(),
+                            *[None] * dim])
+            out.append([m, -1, 0, 0.0, distance, *[None] * dim, *point])
+        if out:
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     partials = points.select(*names).mapInPandas(step, schema)
@@ -180,10 +189,12 @@ def _moved(old: np.ndarray, new: np.ndarray) -> bool:
 
 
 def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.ndarray],
-             max_iter: int = 300) -> dict[int, tuple[np.ndarray, float, list[int], int, bool]]:
+             max_iter: int = 10_000) -> dict[int, tuple[np.ndarray, float, list[int], int, bool]]:
     """Run Lloyd's algorithm for every seeded model until none moves.
 
-    Returns per model: centres, cost, cluster sizes, passes, converged.
+    Returns per model: centres, cost, cluster sizes, passes, converged.  A
+    model that still moves after ``max_iter`` passes fails the fit, since its
+    cost would not belong to its centres.
     """
     centres = {m: np.asarray(c, dtype=float).copy() for m, c in seeds.items()}
     active = set(centres)
@@ -203,10 +214,12 @@ def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.nda
             if empty and stats[m]["far"] is not None:
                 new[empty[0]] = np.asarray(stats[m]["far"])
             stable = not empty and not _moved(old, new)
-            if stable or passes[m] >= max_iter:
+            if not stable and passes[m] >= max_iter:
+                raise RuntimeError(f"k-means with {k} clusters still moves after {max_iter} passes")
+            if stable:
                 cost = sum(v[1] for v in clusters.values())
                 sizes = [clusters.get(c, (0, 0.0, None))[0] for c in range(k)]
-                done[m] = (old if stable else new, cost, sizes, passes[m], stable)
+                done[m] = (old, cost, sizes, passes[m], stable)
                 active.discard(m)
             else:
                 centres[m] = new
@@ -214,7 +227,7 @@ def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.nda
 
 
 def kmeans_sweep(points: DataFrame, ks: Sequence[int] = range(1, 11), n_init: int = 10, seed: int = 0,
-                 max_iter: int = 300, features: Sequence[str] = FEATURE_COLUMNS,
+                 max_iter: int = 10_000, features: Sequence[str] = FEATURE_COLUMNS,
                  id_col: str = "customer_id") -> Sweep:
     """Fit k-means for every k in ``ks`` from ``n_init`` k-means++ starts; keep the
     lowest-cost start per k.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.quantiles import FENCE_FACTOR, iqr_fences_from_counts, value_counts_table
@@ -17,6 +17,11 @@ def sales(lines: DataFrame, label: str = SALE) -> DataFrame:
     return lines.where((F.col("transaction_type") == label) & F.col("customer_id").isNotNull())
 
 
+def complete_days(start: Column, end: Column) -> Column:
+    """Whole 24-hour periods between two zone-less times, whatever the session's time zone."""
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
+
+
 def rfm_table(lines: DataFrame, label: str = SALE) -> DataFrame:
     """One row per buying customer: recency, frequency and monetary value.
 
@@ -42,7 +47,7 @@ def rfm_table(lines: DataFrame, label: str = SALE) -> DataFrame:
     )
     return per.select(
         "customer_id",
-        F.timestamp_diff("DAY", F.col("_last"), F.lit(anchor).cast("timestamp_ntz")).cast("bigint").alias("recency"),
+        complete_days(F.col("_last"), F.lit(anchor).cast("timestamp_ntz")).alias("recency"),
         F.col("frequency").cast("bigint"),
         "monetary",
     )
@@ -83,7 +88,7 @@ def rfm_by_period(lines: DataFrame, period: Sequence[str] = ("year", "quarter"),
     anchors = per.groupBy(*period).agg(F.max("_last").alias("_anchor"))
     return per.join(anchors, period).select(
         *period, "customer_id",
-        F.timestamp_diff("DAY", F.col("_last"), F.col("_anchor")).cast("bigint").alias("recency"),
+        complete_days(F.col("_last"), F.col("_anchor")).alias("recency"),
         F.col("frequency").cast("bigint"), "monetary")
 
 

@@ -41,6 +41,8 @@ def ingest_uploads(spark: SparkSession, feed_text: DataFrame, feed_files: DataFr
     if done:
         seen = _read_batches(spark, f"{out_dir}/ledger", done, "file_name string")
         pending = feed_text.join(seen, "file_name", "left_anti")
+    # A file whose manifest row is still missing waits for a later run.
+    pending = pending.join(feed_files.select("file_name").distinct(), "file_name", "left_semi")
     files = pending.select("file_name").distinct()
     if not files.isEmpty():
         batch = (max(done) + 1) if done else 0

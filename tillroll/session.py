@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
-import time
 
 from pyspark.sql import SparkSession
 
@@ -41,10 +40,11 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors can reach, where jobs write their tables.
 
-    It is the session's ``spark.checkpoint.dir``.  Only on a local master is
-    a missing setting filled in with a fresh temporary folder; on a cluster a
-    missing setting is an error, since a machine-local folder would lose data
-    when an executor goes away.
+    It is the folder that ``spark.checkpoint.dir`` names, so a later session
+    with the same setting finds the tables, ledgers and stream checkpoints of
+    this one.  Only on a local master is a missing setting filled in with a
+    fresh temporary folder; on a cluster a missing setting is an error, since a
+    machine-local folder would lose data when an executor goes away.
     """
     try:
         sc = spark.sparkContext
@@ -54,16 +54,14 @@ def shared_dir(spark: SparkSession) -> str:
         if not path:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         return path.rstrip("/")
-    path = sc.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
         if not path:
-            if not sc.master.startswith("local"):
+            if not sc.master.startswith("local["):
                 raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
             path = tempfile.mkdtemp(prefix="tillroll-")
         sc.setCheckpointDir(path)
-        path = sc.getCheckpointDir()
-    return path.rstrip("/")
+    return (path or sc.getCheckpointDir()).rstrip("/")
 
 
 def hadoop_fs(spark: SparkSession, path: str):
@@ -87,14 +85,24 @@ def complete_subfolders(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(out)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def location_key(path: str) -> str:
+    """A short folder name for what belongs to one input location, whatever it holds."""
+    return hashlib.sha256(path.encode()).hexdigest()[:16]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
-# Recent fingerprints, so one job's several steps list each input once.
-_FINGERPRINTS: dict[tuple[str, ...], tuple[float, str]] = {}
-FINGERPRINT_SECONDS = 60.0
+# Raised whenever a job changes what a kept table holds, so that no later
+# session reads tables of an older version.
+TABLES_VERSION = 2
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
@@ -102,14 +110,9 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
 
     Folders are listed recursively, so a file added inside a partition
     folder changes the digest.  Jobs key their written tables by it, so a
-    changed input never reuses a table built from the old one.  A digest is
-    reused for up to ``FINGERPRINT_SECONDS``.
+    changed input never reuses a table built from the old one.
     """
-    now = time.monotonic()
-    cached = _FINGERPRINTS.get(paths)
-    if cached and now - cached[0] < FINGERPRINT_SECONDS:
-        return cached[1]
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(f"{TABLES_VERSION};".encode())
     for path in paths:
         fs, jpath = hadoop_fs(spark, path)
         entries = []
@@ -119,6 +122,4 @@ def input_fingerprint(spark: SparkSession, *paths: str) -> str:
             entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()};")
         for entry in sorted(entries):
             digest.update(entry.encode())
-    value = digest.hexdigest()[:16]
-    _FINGERPRINTS[paths] = (now, value)
-    return value
+    return digest.hexdigest()[:16]

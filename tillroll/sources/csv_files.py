@@ -47,14 +47,15 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
-                  mode: str = "FAILFAST") -> DataFrame:
+                  mode: str = "FAILFAST", multi_line: bool = True) -> DataFrame:
     """Scan a CSV file or folder with a header, every column as text.
 
-    Quoted fields may span lines.  Malformed rows fail the read unless
+    Quoted fields may span lines, which keeps each file in one task; with
+    ``multi_line`` off, large files are split among tasks.  Malformed rows fail the read unless
     ``mode`` says otherwise.
     """
     return (spark.read.options(**{**CSV_OPTIONS, "sep": sep, "encoding": _CHARSETS.get(encoding.lower(), encoding),
-                                  "nullValue": _READ_NULL_MARKER, "emptyValue": "", "multiLine": "true",
+                                  "nullValue": _READ_NULL_MARKER, "emptyValue": "", "multiLine": str(multi_line).lower(),
                                   "mode": mode,
                                   "inferSchema": "false"})
             .csv(path))
@@ -77,20 +78,22 @@ def cast_by_name(text: DataFrame, schema: T.StructType) -> DataFrame:
     return text.select(*cols)
 
 
-def read_prepared_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_prepared_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", sep: str = ",",
+                      multi_line: bool = True) -> DataFrame:
     """Read a folder of prepared lines written by ``write_csv``; nothing is derived."""
-    return cast_by_name(read_csv_text(spark, path, encoding=encoding), PREPARED_SCHEMA)
+    return cast_by_name(read_csv_text(spark, path, sep, encoding, multi_line=multi_line), PREPARED_SCHEMA)
 
 
 def scan_raw_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "latin1",
-                 mode: str = "FAILFAST", null_tokens: Sequence[str] = RAW_CSV_NULL_TOKENS) -> DataFrame:
+                 mode: str = "FAILFAST", null_tokens: Sequence[str] = RAW_CSV_NULL_TOKENS,
+                 multi_line: bool = True) -> DataFrame:
     """Scan a raw invoice CSV: text columns with snake-case names.
 
     Empty fields and the ``null_tokens`` become null; other text is kept as
     written.  A file without a header row fails, since it has no columns to
     find by name.
     """
-    text = normalize_headers(read_csv_text(spark, path, sep, encoding, mode))
+    text = normalize_headers(read_csv_text(spark, path, sep, encoding, mode, multi_line))
     if not text.columns:
         raise ValueError(f"no header row in {path}")
     tokens = list(null_tokens)

@@ -23,7 +23,7 @@ from tillroll.schema import INVOICE_COLUMNS, NULL_TOKENS
 # Largest per-file table broadcast to the tasks that parse lines.
 BROADCAST_FILES = 200_000
 
-_QUANTITY = r"^[+-]?\d{1,18}$"
+_QUANTITY = r"^[+-]?\d+$"
 _PRICE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
 
@@ -34,10 +34,13 @@ def normalized_name(raw: Column) -> Column:
 
 
 def _split_outside_quotes(text: Column, sep: Column) -> Column:
-    """Split on ``sep`` (',' or ';') where it is followed by an even number of quotes."""
-    after = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
-    return (F.when(sep == ";", F.split(text, ";" + after, -1))
-            .otherwise(F.split(text, "," + after, -1)))
+    """Split on the character ``sep`` outside quotes, in one pass from left to right.
+
+    A quote that is never closed runs to the end of the line.
+    """
+    mark = F.concat(F.lit("\\x{"), F.hex(F.ascii(sep)), F.lit("}"))
+    field = F.concat(mark, F.lit('((?:"[^"]*+(?:"|$)|[^"'), mark, F.lit("]++)*+)"))
+    return F.regexp_extract_all(F.concat(sep, text), field, F.lit(1))
 
 
 def _unquote(field: Column) -> Column:
@@ -100,13 +103,13 @@ def parse_lines(feed_text: DataFrame, feed_files: DataFrame,
 
     def field(name: str) -> Column:
         pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-        return F.when(F.size("fields") == F.size("names"), F.col("fields")[pos - 1])
+        return F.get("fields", pos - 1)
 
     raw = parsed.select("file_name", "line_no", "text", F.size("fields").alias("n_fields"),
                         *[field(c).alias(c) for c in INVOICE_COLUMNS])
     q, p, d = F.col("quantity"), F.col("unit_price"), F.col("invoice_date")
     when_bad = (F.when(F.col("n_fields") != len(INVOICE_COLUMNS), F.lit("field_count"))
-                .when(q.isNotNull() & ~q.rlike(_QUANTITY), F.lit("bad_quantity"))
+                .when(q.isNotNull() & (~q.rlike(_QUANTITY) | q.try_cast("bigint").isNull()), F.lit("bad_quantity"))
                 .when(p.isNotNull() & ~p.rlike(_PRICE), F.lit("bad_price"))
                 .when(d.isNotNull() & day_first_time(d).isNull(), F.lit("bad_date")))
     return raw.withColumn("reason", when_bad)
