@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.session import shared_dir
+from tillroll.store import table_path, write_table
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder, so that lost executors cost no recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to a new table in the shared folder, so that lost executors cost no recomputation.
+
+    A table starts a fresh plan.  ``DataFrame.checkpoint`` would carry over what
+    the optimizer knows of the old one, which piles up from round to round.
+    """
+    return write_table(df, table_path(df.sparkSession, "steps", uuid.uuid4().hex))
 
 
 def _point_to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
