@@ -19,7 +19,7 @@ from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, PREPARED_COLUMNS
 from tillroll.session import input_fingerprint, location_key
 from tillroll.sources import csv_files, uploads
-from tillroll.sources.tables import invoice_lines, read_table, select_typed, table_location
+from tillroll.sources.tables import invoice_lines, read_table, select_typed, spread, table_location
 from tillroll.store import materialize, table_path, write_table
 
 
@@ -47,7 +47,7 @@ def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated lines the fences run on, kept as a table."""
     fp = fingerprint(spark, tables_dir, "invoice_lines")
     return materialize(spark, table_path(spark, "pre_fence", fp),
-                       lambda: preparation.pre_fence(invoice_lines(spark, tables_dir)))
+                       lambda: preparation.pre_fence(spread(invoice_lines(spark, tables_dir))))
 
 
 def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,7 +540,7 @@ def tier_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _uploads(spark: SparkSession, tables_dir: str):
     """Run the incremental upload ingest; return typed and quarantined lines."""
     key = location_key(table_location(tables_dir, "feed_text"))
-    return upload_ingest.ingest_uploads(spark, read_table(spark, tables_dir, "feed_text"),
+    return upload_ingest.ingest_uploads(spark, spread(read_table(spark, tables_dir, "feed_text")),
                                         read_table(spark, tables_dir, "feed_files"),
                                         table_path(spark, "uploads", key))
 

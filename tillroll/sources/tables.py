@@ -16,7 +16,7 @@ def table_location(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a folder of tables, named ``<name>.parquet``."""
-    return spread(spark.read.parquet(table_location(tables_dir, name)))
+    return spark.read.parquet(table_location(tables_dir, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def spread(df: DataFrame) -> DataFrame:
     by a hash of their position in the split, which needs no sort, spreads
     even many copies of one row, and puts a row in the same partition when a
     lost task is run again.  Large inputs of many files already have more
-    splits than slots and pass unchanged.
+    splits than slots and pass unchanged.  Filters do not pass through, so only
+    jobs that parse every row spread their input.
     """
     try:
         slots = df.sparkSession.sparkContext.defaultParallelism
