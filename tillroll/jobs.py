@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.values import line_total, nan_to_null, transaction_type
-from tillroll.operators import cleaning, clustering, fences, reports, rfm, tiers
+from tillroll.operators import cleaning, clustering, fences, products, purchases, reports, rfm, tiers
 from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
-from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, PREPARED_COLUMNS
+from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, NULL_TOKENS, PREPARED_COLUMNS, SILVER
 from tillroll.session import input_fingerprint, location_key
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import invoice_lines, read_table, select_typed, spread, table_location
@@ -59,11 +59,8 @@ def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     fp = fingerprint(spark, tables_dir, "invoice_lines")
 
-    def build() -> DataFrame:
-        fenced = preparation.apply_fences(_pre_fence_table(spark, tables_dir), preparation_fences(spark, tables_dir))
-        return preparation.classify(fenced).select(*PREPARED_COLUMNS)
-
-    return materialize(spark, table_path(spark, "prepared", fp), build)
+    return materialize(spark, table_path(spark, "prepared", fp), lambda: preparation.within_fences(
+        _pre_fence_table(spark, tables_dir), preparation_fences(spark, tables_dir)))
 
 
 FENCE_SCHEMA = "column_name string, lower_bound double, upper_bound double"
@@ -285,6 +282,42 @@ def approx_region_price_distribution(spark: SparkSession, tables_dir: str) -> Da
     return reports.approx_region_price_distribution(prepared_lines(spark, tables_dir))
 
 
+# ---------------------------------------------------------- customers and products
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in each later month, and for how much."""
+    return purchases.cohort_retention(prepared_lines(spark, tables_dir))
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each returned line with the customer's latest earlier purchase of the product."""
+    return purchases.match_returns(prepared_lines(spark, tables_dir))
+
+
+def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean name per product code, from all raw lines."""
+    return products.product_catalogue(invoice_lines(spark, tables_dir))
+
+
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often sold with each product, kept as a table."""
+    fp = fingerprint(spark, tables_dir, "invoice_lines")
+    return materialize(spark, table_path(spark, "similar_products", fp),
+                       lambda: products.similar_products(prepared_lines(spark, tables_dir)))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to ten products per customer of the middle tier, like those they buy but new to them."""
+    customers = label_customers_stored_model(spark, tables_dir).where(F.col("cluster") == SILVER)
+    return products.recommend_products(prepared_lines(spark, tables_dir), customers,
+                                       similar_products(spark, tables_dir))
+
+
+def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's expected units next month, and a test of the forecast on the last complete month."""
+    return products.forecast_demand(prepared_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------ customer features
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,6 +449,11 @@ def bottom_regions_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tiers.bottom_regions(region_tier_crosstab(spark, tables_dir))
 
 
+def segment_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, customers and revenue by region, tier and month, with every subtotal."""
+    return tiers.segment_dashboard(tier_lines_stored_model(spark, tables_dir))
+
+
 def tier_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean features per tier over segmented lines, to two decimals."""
     return tiers.tier_means(tier_lines_stored_model(spark, tables_dir))
@@ -585,3 +623,14 @@ def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(spark, "csv", fp, "prepared")
     csv_files.write_csv(prepared_lines(spark, tables_dir), path)
     return csv_files.read_prepared_csv(spark, path)
+
+
+def prepare_csv_export(spark: SparkSession, export: str, results: str, sep: str = ",",
+                       results_sep: str = ",") -> None:
+    """Prepare a raw invoice CSV export and write the lines as CSV to the folder ``results``.
+
+    Header names may vary in case and order; a missing column fails the job.
+    Earlier output in ``results`` is replaced and stays there after the session.
+    """
+    raw = csv_files.scan_raw_csv(spark, export, sep, encoding="UTF-8", null_tokens=NULL_TOKENS)
+    csv_files.write_csv(preparation.prepare(raw), results, sep=results_sep)

@@ -19,9 +19,6 @@ from tillroll.schema import (
     TIERS,
 )
 
-# Largest customer table broadcast to every task in a join with lines.
-BROADCAST_CUSTOMERS = 500_000
-
 
 def nearest_centroid(features: Sequence[Column], centroids: Sequence[tuple[int, Sequence[float]]]) -> Column:
     """Id of the nearest centroid by Euclidean distance; the lowest id wins a tie.
@@ -79,19 +76,15 @@ def rank_tier_names(centres: Sequence[tuple[int, float, float]]) -> dict[int, st
     return names
 
 
-def attach_segments(lines: DataFrame, customers: DataFrame,
-                    broadcast_rows: int = BROADCAST_CUSTOMERS) -> DataFrame:
+def attach_segments(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """All of each labelled customer's lines, with the customer's features and tier.
 
-    An inner many-to-one join on customer_id, so it never adds lines.  The
-    customer side is counted first: when it holds at most ``broadcast_rows``
-    customers it is broadcast and the lines are never shuffled; beyond that
+    An inner many-to-one join on customer_id, so it never adds lines.
+    Spark broadcasts the customers when their measured size allows; beyond that
     both sides shuffle on customer_id and AQE splits the partition of a
     customer with very many lines.
     """
     side = customers.select("customer_id", *FEATURE_COLUMNS, "cluster")
-    if side.count() <= broadcast_rows:
-        side = F.broadcast(side)
     return lines.join(side, "customer_id", "inner").select(*lines.columns, *FEATURE_COLUMNS, "cluster")
 
 
@@ -152,3 +145,26 @@ def tier_means(df: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> Data
     return (df.where(F.col("cluster").isNotNull()).groupBy("cluster")
             .agg(*[round_half_even(F.avg(f), 2).alias(f) for f in features])
             .orderBy("cluster"))
+
+
+def segment_dashboard(df: DataFrame) -> DataFrame:
+    """Lines, distinct customers and revenue by region, tier and month, with every subtotal.
+
+    Columns: region, cluster, year, month, a flag for each of the three
+    dimensions that is true where the row sums over it (all_regions,
+    all_clusters, all_months), lines, customers, revenue.  A missing region or
+    date is a value of its own, with the flag false.
+
+    Lines are added up per customer first, so the eight groupings repeat a
+    customer's totals, not their lines.
+    """
+    period = F.trunc("invoice_date", "month").alias("period")
+    totals = (df.groupBy("region", "cluster", period, "customer_id")
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("total_cost").alias("revenue")))
+    cube = totals.cube("region", "cluster", "period").agg(
+        *[(F.grouping(c) == 1).alias(flag)
+          for c, flag in (("region", "all_regions"), ("cluster", "all_clusters"), ("period", "all_months"))],
+        F.sum("lines").alias("lines"), F.count_distinct("customer_id").alias("customers"),
+        F.round(F.coalesce(F.sum("revenue"), F.lit(0.0)), 2).alias("revenue"))
+    return cube.select("region", "cluster", F.year("period").alias("year"), F.month("period").alias("month"),
+                       "all_regions", "all_clusters", "all_months", "lines", "customers", "revenue")

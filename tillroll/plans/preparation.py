@@ -31,9 +31,10 @@ from tillroll.operators.cleaning import (
     surplus_copies,
 )
 from tillroll.functions.quantiles import fence_values
-from tillroll.operators.fences import bounds_predicate, iqr_filter
+from tillroll.operators.fences import bounds_predicate
 from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, SPECIAL_STOCK_CODES
 from tillroll.sources.tables import invoice_columns
+from tillroll.store import keep
 
 FENCED_COLUMNS = ("quantity", "unit_price")
 
@@ -67,15 +68,6 @@ def resolve_nulls(lines: DataFrame, fill: Sequence[str] = FILL_COLUMNS,
     return fill_unknown(kept, fill), null_counts(kept, fill)
 
 
-def clean_values(lines: DataFrame, fenced: Sequence[str] = FENCED_COLUMNS,
-                 critical: Sequence[str] = CRITICAL_COLUMNS, factor: float = FENCE_FACTOR) -> DataFrame:
-    """Drop zero prices and repeats and critical nulls, then fence each column in turn."""
-    df = drop_critical_nulls(dedup_rows(drop_zero_price(lines)), critical)
-    for c in fenced:
-        df = iqr_filter(df, c, factor)
-    return df
-
-
 def classify(lines: DataFrame, codes: Sequence[str] = SPECIAL_STOCK_CODES, ignore_case: bool = False) -> DataFrame:
     """Add transaction_type: 'otros', 'ventas' or 'devoluciones'.
 
@@ -89,11 +81,16 @@ def classify(lines: DataFrame, codes: Sequence[str] = SPECIAL_STOCK_CODES, ignor
 def prepare(raw: DataFrame) -> DataFrame:
     """Raw invoice lines to prepared lines.
 
-    The two fences are computed (small jobs) while the plan is built and
-    enter it as literal bounds; the rest stays one plan for the caller to run.
+    The deduplicated lines are written to the shared folder once; the two
+    fences and the result all read them from there.
     """
-    resolved, _ = resolve_nulls(ingest(raw))
-    return classify(clean_values(resolved)).select(*PREPARED_COLUMNS)
+    lines = keep(pre_fence(raw))
+    return within_fences(lines, chained_fences(lines))
+
+
+def within_fences(lines: DataFrame, bounds: Sequence[tuple[str, float | None, float | None]]) -> DataFrame:
+    """The prepared lines: those of ``fence_input`` within the given bounds, classified."""
+    return classify(apply_fences(lines, bounds)).select(*PREPARED_COLUMNS)
 
 
 def fence_input(lines: DataFrame) -> DataFrame:

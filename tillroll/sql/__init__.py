@@ -11,7 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_FRAGMENTS = {"ingested", "prepared", "rejects", "rfm", "stored_model"}
+_FRAGMENTS = {"ingested", "prepared", "rejects", "rfm", "shared_invoices", "stored_model"}
 
 
 def statement(name: str) -> str:

@@ -7,6 +7,7 @@ stops half way rebuilds the table on the next run instead of reading a part.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,11 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a folder of its own, for a result that several later jobs read."""
+    return write_table(df, table_path(df.sparkSession, "work", uuid.uuid4().hex))
+
+
 def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table at ``path`` if complete, else build, write and read it.
 
