@@ -15,11 +15,9 @@ holding a whole group's values in one buffer:
 The split points only decide how the work is divided, never the answer, so
 the result is exact whatever the approximation error.
 
-Three ways in: ``exact_quantile_values`` for one column of a whole table
-(three small jobs, numbers back), ``grouped_quantiles`` for many groups at
-once (the same three jobs, a small table back, as long as the split points
-of all groups fit comfortably on the driver) and ``quantiles_from_counts``,
-the same selection as a single plan for any number of groups.
+Two ways in: ``exact_quantile_values`` for one column of a whole table (three
+small jobs, numbers back) and ``quantiles_from_counts``, the same selection as a
+single plan for any number of groups.
 """
 
 from __future__ import annotations
@@ -40,18 +38,21 @@ FENCE_FACTOR = 1.5
 _V, _C, _N, _B = "_value", "_count", "_n", "_bucket"
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = (), lines: str | None = None) -> DataFrame:
     """Distinct non-null values of ``value`` per group, with their row counts.
 
+    A row counts once, or as often as its column ``lines`` says.
+
     NaN counts as missing, and rows with a null group key are left out.
     Columns: the group keys, ``_value`` (double) and ``_count``.
     """
     by = list(by)
-    vals = df.select(*[F.col(c) for c in by], nan_to_null(F.col(value).cast("double")).alias(_V))
+    vals = df.select(*[F.col(c) for c in by], nan_to_null(F.col(value).cast("double")).alias(_V),
+                     (F.col(lines) if lines else F.lit(1)).alias(_C))
     keep = F.col(_V).isNotNull()
     for c in by:
         keep = keep & F.col(c).isNotNull()
-    return vals.where(keep).groupBy(*by, _V).agg(F.count(F.lit(1)).alias(_C))
+    return vals.where(keep).groupBy(*by, _V).agg(F.sum(_C).alias(_C))
 
 
 def _attach(df: DataFrame, small: DataFrame, by: list[str], how: str = "inner") -> DataFrame:
@@ -205,76 +206,6 @@ def fence_values(df: DataFrame, value: str, factor: float = FENCE_FACTOR) -> dic
     return {"q1": q1, "q3": q3, "lower_bound": q1 - factor * spread, "upper_bound": q3 + factor * spread}
 
 
-def grouped_quantiles(counts: DataFrame, probs: Sequence[float], names: Sequence[str], by: Sequence[str],
-                      split_points: int = 32, accuracy: int = 10_000, max_groups: int = 10_000) -> DataFrame:
-    """Exact quantiles per group from a ``value_counts`` table, as a small table.
-
-    The same three bounded jobs as ``exact_quantile_values``, for all groups
-    at once: split points per group, row counts per (group, bucket), and the
-    values at the wanted ranks from the target buckets only.  The per-group
-    tables sent to the tasks hold at most ``max_groups`` groups, counted
-    first; with more groups the work stays in one plan
-    (``quantiles_from_counts``).  ``counts`` should be a written or
-    checkpointed table, since each job reads it.
-    """
-    by = list(by)
-    spark = counts.sparkSession
-    fracs = [(i + 1) / (split_points + 1) for i in range(split_points)]
-    head = (counts.groupBy(*by).agg(F.sum(_C).alias(_N), F.percentile_approx(_V, fracs, accuracy).alias("_splits"))
-            .limit(max_groups + 1).collect())
-    if len(head) > max_groups:
-        return quantiles_from_counts(counts, probs, names, by, split_points, accuracy)
-    key_fields = [counts.schema[c] for c in by]
-    key_schema = T.StructType(key_fields)
-    groups = {tuple(r[c] for c in by): (int(r[_N]), sorted(set(r["_splits"]))) for r in head}
-    split_table = spark.createDataFrame(
-        [(*k, v[1]) for k, v in groups.items()],
-        T.StructType([*key_fields, T.StructField("_splits", T.ArrayType(T.DoubleType()))]))
-    bucketed = (counts.join(F.broadcast(split_table), by)
-                .withColumn(_B, F.size(F.filter("_splits", lambda s: s <= F.col(_V)))).drop("_splits"))
-    sizes: dict[tuple, dict[int, int]] = {}
-    for r in bucketed.groupBy(*by, _B).agg(F.sum(_C).alias("_rows")).collect():
-        sizes.setdefault(tuple(r[c] for c in by), {})[r[_B]] = int(r["_rows"])
-
-    plan, targets = {}, []
-    for key, (n, _) in groups.items():
-        starts, total = {}, 0
-        for b in sorted(sizes[key]):
-            starts[b] = total
-            total += sizes[key][b]
-        positions = [(n - 1) * float(p) for p in probs]
-        ranks = sorted({int(math.floor(x)) for x in positions} | {int(math.ceil(x)) for x in positions})
-        by_bucket: dict[int, list[int]] = {}
-        for r in ranks:
-            by_bucket.setdefault(max(b for b in starts if starts[b] <= r), []).append(r)
-        for b, rs in by_bucket.items():
-            targets.append((*key, b, starts[b], rs))
-        plan[key] = (positions, ranks)
-    target_table = spark.createDataFrame(targets, T.StructType([
-        *key_fields, T.StructField(_B, T.IntegerType()), T.StructField("_start", T.LongType()),
-        T.StructField("_ranks", T.ArrayType(T.LongType()))]))
-    inside = bucketed.join(F.broadcast(target_table), [*by, _B])
-    cum = F.sum(_C).over(Window.partitionBy(*by, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding,
-                                                                              Window.currentRow))
-    inside = inside.withColumn("_last", F.col("_start") + cum).withColumn("_first", F.col("_last") - F.col(_C))
-    hits = inside.where(F.exists("_ranks", lambda r: (r >= F.col("_first")) & (r < F.col("_last"))))
-    at: dict[tuple, dict[int, float]] = {}
-    for r in hits.select(*by, _V, "_first", "_last", "_ranks").collect():
-        slot = at.setdefault(tuple(r[c] for c in by), {})
-        for rank in r["_ranks"]:
-            if r["_first"] <= rank < r["_last"]:
-                slot[rank] = r[_V]
-    rows = []
-    for key, (positions, _) in plan.items():
-        values = []
-        for x in positions:
-            lo, hi = at[key][int(math.floor(x))], at[key][int(math.ceil(x))]
-            values.append(lo + (x - math.floor(x)) * (hi - lo))
-        rows.append((*key, groups[key][0], *values))
-    return spark.createDataFrame(rows, T.StructType([
-        *key_fields, T.StructField("n", T.LongType()), *[T.StructField(nm, T.DoubleType()) for nm in names]]))
-
-
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], names: Sequence[str],
                     by: Sequence[str] = (), **kwargs) -> DataFrame:
     """Exact quantiles of ``value`` per group (one row without groups).
@@ -296,12 +227,6 @@ def fence_columns(q1: Column, q3: Column, factor: float = FENCE_FACTOR) -> list[
     return [(q1 - F.lit(factor) * spread).alias("lower_bound"), (q3 + F.lit(factor) * spread).alias("upper_bound")]
 
 
-def iqr_fences(df: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
-    """Quartiles and fences of ``value`` per group: keys, q1, q3, lower_bound, upper_bound."""
-    q = exact_quantiles(df, value, QUARTILES, ["q1", "q3"], by)
-    return q.select(*by, "q1", "q3", *fence_columns(F.col("q1"), F.col("q3"), factor))
-
-
 def approx_fences(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: int = 10_000,
                   factor: float = FENCE_FACTOR) -> DataFrame:
     """Fences from approximate quartiles (rank error at most 1/accuracy).
@@ -317,17 +242,20 @@ def approx_fences(df: DataFrame, value: str, by: Sequence[str] = (), accuracy: i
     return q.select(*by, "q1", "q3", *fence_columns(F.col("q1"), F.col("q3"), factor))
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: Sequence[str], factor: float = FENCE_FACTOR,
+              lines: str | None = None) -> DataFrame:
     """Box-plot statistics of ``value`` per group (group keys required).
 
+    ``lines`` may name a column that says for how many rows each row stands.
+
     Columns: keys, n, mean, q1, median, q3, whisker_low, whisker_high,
     n_outliers.  whisker_low is the smaller of q1 and the least value at or
     above the lower fence; whisker_high the larger of q3 and the greatest value
     at or below the upper fence.
     """
     by = _keys(by)
-    counts = value_counts_table(df, value, by)
-    q = grouped_quantiles(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
+    counts = value_counts_table(df, value, by, lines)
+    q = quantiles_from_counts(counts, (0.25, 0.5, 0.75), ["q1", "median", "q3"], by)
     q = q.select("*", *fence_columns(F.col("q1"), F.col("q3"), factor))
     v, c = F.col(_V), F.col(_C)
     inside = v.between(F.col("lower_bound"), F.col("upper_bound"))
@@ -369,7 +297,7 @@ def box_outliers(df: DataFrame, value: str, by: Sequence[str], factor: float = F
 def iqr_fences_from_counts(counts: DataFrame, by: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
     """Fences per group from a ``value_counts`` table: keys, lower_bound, upper_bound."""
     by = _keys(by)
-    q = grouped_quantiles(counts, QUARTILES, ["q1", "q3"], by)
+    q = quantiles_from_counts(counts, QUARTILES, ["q1", "q3"], by)
     return q.select(*by, *fence_columns(F.col("q1"), F.col("q3"), factor))
 
 
@@ -380,9 +308,8 @@ def _keys(by: Sequence[str]) -> list[str]:
     return by
 
 
-def value_counts_table(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+def value_counts_table(df: DataFrame, value: str, by: Sequence[str], lines: str | None = None) -> DataFrame:
     """``value_counts`` checkpointed to the shared folder, since the grouped
     quantile jobs each read it."""
     shared_dir(df.sparkSession)
-    return value_counts(df, value, by).checkpoint(eager=True)
-
+    return value_counts(df, value, by, lines).checkpoint(eager=True)

@@ -34,9 +34,6 @@ from pyspark.sql import types as T
 from tillroll.schema import FEATURE_COLUMNS
 
 _HASH_SCALE = float(1 << 53)
-# Up to this many partial rows per pass are summed on the driver; more are
-# summed by a Spark aggregate first.
-DIRECT_PARTIAL_ROWS = 200_000
 
 
 @dataclass
@@ -119,7 +116,8 @@ def lloyd_pass(points: DataFrame, features: Sequence[str], models: dict[int, np.
     """One Lloyd step for many models: per (model, cluster) count, sums and SSE.
 
     Also returns, per model, the point farthest from its assigned centre.
-    Each task sends at most one row per model and cluster.
+    Each task sends at most one row per model and cluster, and Spark adds these
+    up, so the driver gets one row per model and cluster however many tasks run.
     """
     dim = len(features)
     schema = _pass_schema(dim)
@@ -156,30 +154,17 @@ def lloyd_pass(points: DataFrame, features: Sequence[str], models: dict[int, np.
         if out:
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
-    partials = points.select(*names).mapInPandas(step, schema)
-    n_tasks = points.rdd.getNumPartitions()
-    max_k = max(len(c) for c in local.values())
-    if n_tasks * len(local) * (max_k + 1) <= DIRECT_PARTIAL_ROWS:
-        # Few partial rows in all: add them up on the driver, saving a stage.
-        rows = partials.collect()
-    else:
-        rows = (partials.groupBy("model", "cluster")
-                .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"),
-                     *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)],
-                     F.max_by(F.array(*[F.col(f"p{i}") for i in range(dim)]), F.col("far_d2")).alias("_far"),
-                     F.max("far_d2").alias("far_d2"))
-                .collect())
-    result: dict[int, dict] = {m: {"clusters": {}, "far": None, "far_d2": -1.0} for m in models}
+    rows = (points.select(*names).mapInPandas(step, schema).groupBy("model", "cluster")
+            .agg(F.sum("n").alias("n"), F.sum("sse").alias("sse"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(dim)],
+                 F.max_by(F.array(*[F.col(f"p{i}") for i in range(dim)]), F.col("far_d2")).alias("far"))
+            .collect())
+    result: dict[int, dict] = {m: {"clusters": {}, "far": None} for m in models}
     for r in rows:
         slot = result[r["model"]]
         if r["cluster"] < 0:
-            far = r["_far"] if "_far" in r.__fields__ else [r[f"p{i}"] for i in range(dim)]
-            if far is not None and r["far_d2"] is not None and r["far_d2"] > slot["far_d2"]:
-                slot["far"], slot["far_d2"] = [float(v) for v in far], float(r["far_d2"])
+            slot["far"] = r["far"]
         else:
-            n, sse, sums = slot["clusters"].get(r["cluster"], (0, 0.0, [0.0] * dim))
-            slot["clusters"][r["cluster"]] = (
-                n + int(r["n"]), sse + float(r["sse"]), [a + float(r[f"s{i}"]) for i, a in enumerate(sums)])
+            slot["clusters"][r["cluster"]] = (r["n"], r["sse"], [r[f"s{i}"] for i in range(dim)])
     return result
 
 

@@ -82,8 +82,3 @@ def iqr_mask(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR
     """
     kept = {c: fence_predicate(df, c, factor) for c in columns}
     return df.withColumns({c: F.when(kept[c], F.col(c)) for c in columns})
-
-
-def fences_for(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> DataFrame:
-    """Fences of each column over its own non-null values, one row per column."""
-    return iqr_bounds(df, columns, factor)

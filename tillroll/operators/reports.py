@@ -55,10 +55,13 @@ def price_volume(df: DataFrame) -> DataFrame:
             .orderBy("unit_price"))
 
 
-def region_type_counts(df: DataFrame, label: str) -> DataFrame:
-    """Number of lines of one transaction type per region, most first: region, count."""
+def region_type_counts(df: DataFrame, label: str, lines: str | None = None) -> DataFrame:
+    """Number of lines of one transaction type per region, most first: region, count.
+
+    ``lines`` may name a column that says for how many lines each row stands.
+    """
     return (_non_null(df.where(F.col("transaction_type") == label), ["region"])
-            .groupBy("region").agg(F.count(F.lit(1)).alias("count"))
+            .groupBy("region").agg(F.sum(lines or F.lit(1)).alias("count"))
             .orderBy(F.desc("count"), "region"))
 
 
@@ -88,9 +91,9 @@ def top_returned_products(df: DataFrame, n: int = 10) -> DataFrame:
             .orderBy("quantity", "description").limit(n))
 
 
-def region_price_distribution(df: DataFrame) -> DataFrame:
+def region_price_distribution(df: DataFrame, lines: str | None = None) -> DataFrame:
     """Box statistics and mean of unit price per region."""
-    return box_stats(df, "unit_price", ["region"])
+    return box_stats(df, "unit_price", ["region"], lines=lines)
 
 
 def region_price_outliers(df: DataFrame) -> DataFrame:

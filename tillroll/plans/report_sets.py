@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports, tiers
+from tillroll.schema import RETURN, SALE
+from tillroll.store import keep
 
 
 def stack(members: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
@@ -32,17 +34,37 @@ def stack(members: Sequence[tuple[str, DataFrame, Sequence[str]]]) -> DataFrame:
     return out
 
 
+# What the sales reports group by; each report reads the totals of one of these.
+_REPORT_KEYS = [["month"], ["unit_price"], ["region", "transaction_type"], ["description", "returned"],
+                ["region", "unit_price"]]
+
+
 def sales_report(prepared: DataFrame) -> DataFrame:
-    """The seven sales reports over the prepared lines."""
-    lines = prepared
+    """The seven sales reports over the prepared lines, from one read of them.
+
+    One aggregate adds up the lines for all reports.  Its result, at most one
+    row per month, price, region or description, is written, and the reports
+    read it in place of the lines.
+    """
+    columns = list(dict.fromkeys(c for keys in _REPORT_KEYS for c in keys))
+    totals = keep(prepared.withColumn("returned", F.col("quantity") < 0).groupingSets(_REPORT_KEYS, *columns).agg(
+        F.grouping_id().alias("summed"), F.sum("total_cost").alias("total_cost"),
+        F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines")))
+
+    def by(*keys: str) -> DataFrame:
+        summed = sum(1 << at for at, column in enumerate(reversed(columns)) if column not in keys)
+        return totals.where(F.col("summed") == summed)
+
+    region_types, descriptions = by("region", "transaction_type"), by("description", "returned")
     return stack([
-        ("monthly_revenue", reports.monthly_revenue(lines), ["month"]),
-        ("price_volume", reports.price_volume(lines), ["unit_price"]),
-        ("region_return_counts", reports.region_return_counts(lines), ["region"]),
-        ("region_sale_counts", reports.region_sale_counts(lines), ["region"]),
-        ("top_products", reports.top_products(lines), ["description"]),
-        ("top_returned_products", reports.top_returned_products(lines), ["description"]),
-        ("region_price_distribution", reports.region_price_distribution(lines), ["region"]),
+        ("monthly_revenue", reports.monthly_revenue(by("month")), ["month"]),
+        ("price_volume", reports.price_volume(by("unit_price")), ["unit_price"]),
+        ("region_return_counts", reports.region_type_counts(region_types, RETURN, "lines"), ["region"]),
+        ("region_sale_counts", reports.region_type_counts(region_types, SALE, "lines"), ["region"]),
+        ("top_products", reports.top_products(descriptions), ["description"]),
+        ("top_returned_products", reports.top_returned_products(descriptions), ["description"]),
+        ("region_price_distribution", reports.region_price_distribution(by("region", "unit_price"), "lines"),
+         ["region"]),
     ])
 
 

@@ -40,11 +40,6 @@ def label_by_value(customers: DataFrame) -> DataFrame:
     return tiers.name_tiers(customers, names)
 
 
-def curve_table(spark, sweep: clustering.Sweep) -> DataFrame:
-    """The sweep's cost curve with each point's distance from the chord and the elbow."""
-    return spark.createDataFrame(clustering.elbow(sweep.curve()), CURVE_SCHEMA)
-
-
 def segment(prepared: DataFrame, ks: Sequence[int] = range(1, 11), n_init: int = 10, seed: int = 0) -> Segmentation:
     """Segment the buying customers of prepared lines into value tiers.
 

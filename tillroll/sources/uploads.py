@@ -19,9 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_first_time
 from tillroll.schema import INVOICE_COLUMNS, NULL_TOKENS
-
-# Largest per-file table broadcast to the tasks that parse lines.
-BROADCAST_FILES = 200_000
+from tillroll.store import keep
 
 _QUANTITY = r"^[+-]?\d+$"
 _PRICE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
@@ -79,25 +77,17 @@ def header_names(feed_text: DataFrame, feed_files: DataFrame) -> DataFrame:
                     normalized_name(F.col("raw_name")).alias("column_name")))
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame, broadcast_rows: int) -> DataFrame:
-    """Attach each line's file header; the header table is broadcast when its
-    counted size allows, else both sides shuffle on file_name (AQE splits a
-    file with very many lines)."""
-    if headers.count() <= broadcast_rows:
-        headers = F.broadcast(headers)
-    return lines.join(headers, "file_name")
-
-
-def parse_lines(feed_text: DataFrame, feed_files: DataFrame,
-                broadcast_rows: int = BROADCAST_FILES) -> DataFrame:
+def parse_lines(feed_text: DataFrame, feed_files: DataFrame) -> DataFrame:
     """Every data line of every complete-header file, split, typed and checked.
 
     Columns: file_name, line_no, text, the eight invoice columns (typed) and
-    reason (null for a good line).  Empty lines are left out.
+    reason (null for a good line).  Empty lines are left out.  The headers are
+    written first, so Spark knows their size when it plans the join with the
+    lines.
     """
-    headers = header_table(feed_text, feed_files)
+    headers = keep(header_table(feed_text, feed_files).where("complete"))
     data = feed_text.where((F.col("line_no") > 1) & (F.col("text") != "")).select("file_name", "line_no", "text")
-    joined = _with_headers(data, headers.where(F.col("complete")), broadcast_rows)
+    joined = data.join(headers, "file_name")
     fields = F.transform(_split_outside_quotes(F.col("text"), F.col("sep")), lambda f: _null_token(_unquote(f)))
     parsed = joined.select("file_name", "line_no", "text", "names", fields.alias("fields"))
 
