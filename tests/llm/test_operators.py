@@ -216,6 +216,34 @@ def test_ngram_base_counts_are_exact(spark, docs, tmp_path):
     assert empty.agg(F.sum("n_known"), F.sum("score")).first() == (0, 0.0)
 
 
+@pytest.mark.parametrize("common_share, pair_share", [(5e-7, 2e-8), (1e-5, 2e-8), (1e-5, 1e-4), (5e-7, 1e-4)])
+def test_ngram_scores_know_every_repeated_pair(spark, tmp_path, monkeypatch, common_share, pair_share):
+    monkeypatch.setattr(ngram_score, "COMMON_SHARE", common_share)
+    monkeypatch.setattr(ngram_score, "PAIR_SHARE", pair_share)
+    # Texts made up for the test: against so many words, two or three of a kind are very rare.
+    texts = ["word " * 400_000, "old quartz lantern", "new quartz lantern", "a quartz b lantern", "red red red red"]
+    counts = Counter(w for t in texts for w in [*words_of(t), "\n"])
+    pairs = Counter(p for t in texts for own in [words_of(t)] for p in zip(["\n", *own], [*own, "\n"]))
+    total, kinds = sum(counts.values()), Counter(counts.values())
+    discount = min(0.9, kinds[1] / (kinds[1] + 2 * kinds[2]))
+    given = {p: 2 * 1.5 ** math.floor(math.log(n / 2, 1.5) + 1e-9) - 1 for p, n in pairs.items() if n > 1}
+    left = {w: 1 - sum(g for p, g in given.items() if p[0] == w) / n for w, n in counts.items()}
+
+    def log_probability(before: str, word: str) -> float:
+        single = (counts[word] - discount if word in counts else discount * len(counts)) / total
+        return math.log10(given.get((before, word), 0) / max(counts[before], 1) + left.get(before, 1) * single)
+
+    texts += ["quartz lantern unseen quartz", "lantern quartz"]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = ngram_score.score_texts(docs, docs.where("doc_id < 5"), f"{tmp_path}/scores").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        own = words_of(texts[r.doc_id])
+        expected = sum(log_probability(*p) for p in zip(["\n", *own], [*own, "\n"]))
+        assert math.isclose(r.score, expected, rel_tol=1e-9), (r.doc_id, r.score, expected)
+
+
 def test_ngram_scores_beat_single_words_on_held_out_texts(spark, data_root):
     held = queries.score_documents(spark, f"{data_root}/sf0.01").where("held_out")
     own, base = held.agg(F.sum("score"), F.sum("base_score")).first()

@@ -1,11 +1,18 @@
 """Log probability of texts under a word-pair model learned from the corpus.
 
-Frequencies of word pairs are kept as levels on a logarithmic scale in a Bloom
-filter, which is broadcast: a pair seen often is entered for every level up to
-its own, and its level is read by probing upwards until a probe fails.  What
-pairs leave over goes to single words by their exact counts.  Words above a
-fixed share of all tokens are few by definition, so their counts are broadcast;
-all others are joined, and none of them can be a hot key.
+Every pair seen twice or more is in the model, its frequency as a level on a
+logarithmic scale.  (A pair seen once has nothing left after the discount.)
+Pairs above a fixed share of all tokens are kept in a Bloom filter, which is
+broadcast: a pair is entered for every level up to its own, and its level is
+read by probing upwards until a probe fails.  What pairs leave over goes to
+single words by their exact counts.  Words above a fixed share of all tokens are
+few by definition, so their counts are broadcast.  All other words and pairs are
+joined, and none of them can be a hot key.
+
+A token's probability is the left-over share of the word before it times its own
+share, raised by a gain if the pair is known.  Within a text every token stands
+once before another, the end before the first, so shares are summed by word and
+gains by pair, each where its counts are.
 
 Tokens are a text's words, A to Z counted as a to z, and one end.  A null text
 counts as empty.  Each row is scored on its own, also where a doc_id repeats.
@@ -20,23 +27,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import checkpointed
 from tillroll.llm.words import TextBatch, join_hashes, mix, slice_bounds
 from tillroll.store import write_table
 
 END = np.uint64(1)
 # Words with at least this share of all tokens are broadcast with their counts: two million at most.
 COMMON_SHARE = 5e-7
-# Pairs are counted among words of at least this share: a hundred thousand words at most.
-PAIR_WORD_SHARE = 1e-5
-# Pairs enter the filter from two occurrences and this share of all tokens on: fifty million at most.
+# Pairs with at least this share of all tokens are in the filter: fifty million at most.
 PAIR_SHARE = 2e-8
 # How much of a pair's count is given to words not seen after its first word.
 DISCOUNT = 1.0
 
+_LOWEST = 2
 _LEVEL_BASE = 1.5
 _PROBES = 6
 _BITS_PER_ENTRY = 10
@@ -94,13 +99,13 @@ def _count_rows(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
 
 
 class LogFrequencyFilter:
-    """A Bloom filter of (pair, level) entries, in segments that are built apart."""
+    """A Bloom filter of (pair, level) entries from level ``first`` on, in segments that are built apart."""
 
-    def __init__(self, segments: Iterable[tuple[int, bytes]], bits: int, lowest: int):
+    def __init__(self, segments: Iterable[tuple[int, bytes]], bits: int, first: int):
         self.table = np.zeros((_SEGMENTS, bits // 8), np.uint8)
         for segment, content in segments:
             self.table[segment] = np.frombuffer(content, np.uint8)
-        self.bits, self.lowest = bits, lowest
+        self.bits, self.first = bits, first
 
     @staticmethod
     def places(pairs: np.ndarray, level: int, bits: int) -> np.ndarray:
@@ -113,18 +118,18 @@ class LogFrequencyFilter:
         """The count that each pair's level stands for; 0 for pairs not in the filter."""
         segments, pairs = _pair_keys(words, following)
         found = np.zeros(len(pairs))
-        alive, level = np.arange(len(pairs)), 0
+        alive, level = np.arange(len(pairs)), self.first
         while len(alive):
             places = self.places(pairs[alive], level, self.bits)
             alive = alive[(self.table[segments[alive], places >> 3] >> (places & 7) & 1).all(axis=0)]
-            found[alive] = self.lowest * _LEVEL_BASE ** level
+            found[alive] = _LOWEST * _LEVEL_BASE ** level
             level += 1
         return found
 
 
 @dataclass
 class Model:
-    """What is broadcast: totals, common words with counts and left-over shares, and the filter."""
+    """What is broadcast: totals, common words with counts and left-over counts, and the filter."""
 
     total: int
     distinct: int
@@ -137,6 +142,9 @@ class Model:
     def unknown_share(self) -> float:
         return self.discount * self.distinct / self.total if self.total else 1.0
 
+def _is_common(total: int) -> Column:
+    return F.col("n") >= COMMON_SHARE * total
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """Exact counts ``n`` of every token, by its hash ``word``."""
@@ -144,18 +152,14 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _count_pairs(docs: DataFrame, among: np.ndarray) -> DataFrame:
-    """Counts of neighbouring tokens that both are in ``among``; an end also stands before each text."""
-    def keys(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        before = np.append(END, found[:-1])
-        both = _find(among, found)[1] & _find(among, before)[1]
-        return np.stack([before[both], found[both]])
-
-    return (docs.select("text").mapInArrow(_count_rows(keys), "word bigint, next bigint, n bigint")
+def _count_pairs(docs: DataFrame) -> DataFrame:
+    """Counts of all neighbouring tokens; an end also stands before each text."""
+    return (docs.select("text").mapInArrow(_count_rows(lambda found, ends: np.stack([np.append(END, found[:-1]), found])),
+                                           "word bigint, next bigint, n bigint")
             .groupBy("word", "next").agg(F.sum("n").alias("n")))
 
 
-def _filter_segments(bits: int):
+def _filter_segments(bits: int, first: int):
     """Build each segment of the filter where its pairs have been gathered."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments: dict[int, np.ndarray] = {}
@@ -164,7 +168,7 @@ def _filter_segments(bits: int):
             (segment, pairs), levels = _pair_keys(word, following), batch.column("level").to_numpy()
             for number in np.unique(segment).tolist():
                 own = segments.setdefault(number, np.zeros(bits, bool))
-                for level in range(int(levels[segment == number].max()) + 1):
+                for level in range(first, int(levels[segment == number].max()) + 1):
                     entered = pairs[(segment == number) & (levels >= level)]
                     own[LogFrequencyFilter.places(entered, level, bits)] = True
         for number, own in segments.items():
@@ -175,41 +179,83 @@ def _filter_segments(bits: int):
     return build
 
 
-def learn(docs: DataFrame, counts: DataFrame) -> Model:
-    """Fit the model to all texts of ``docs``, whose word counts are ``counts``."""
+def learn(docs: DataFrame, folder: str) -> tuple[Model, DataFrame, DataFrame]:
+    """Fit the model to all texts of ``docs``.
+
+    Returns what is to be broadcast, all words with count ``n`` and left-over
+    count ``left_over``, and all pairs seen twice or more with their ``level``.
+    """
+    counts = write_table(count_words(docs), f"{folder}/counts")
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.count_if(F.col("n") == 2)).first()
-    common = counts.where(F.col("n") >= COMMON_SHARE * total).toPandas().astype({"word": "int64", "n": "int64"})
-    words = common["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, sizes = words[order], common["n"].to_numpy()[order]
-
-    lowest = max(2, int(np.ceil(PAIR_SHARE * total)))
-    level = F.floor(F.log(F.col("n") / lowest) / float(np.log(_LEVEL_BASE)) + 1e-9).cast("int")
-    pairs = (_count_pairs(docs, words[sizes >= PAIR_WORD_SHARE * total]).where(F.col("n") >= lowest)
-             .select("word", "next", level.alias("level")))
-    pairs = checkpointed(pairs)
-    entries = pairs.agg(F.coalesce(F.sum(F.col("level") + 1), F.lit(0))).first()[0]
+
+    level = F.floor(F.log(F.col("n") / _LOWEST) / float(np.log(_LEVEL_BASE)) + 1e-9).cast("int")
+    pairs = write_table(_count_pairs(docs).where(F.col("n") >= _LOWEST).select("word", "next", level.alias("level")),
+                        f"{folder}/pairs")
+    given = F.lit(float(_LOWEST)) * F.pow(F.lit(_LEVEL_BASE), F.col("level")) - DISCOUNT
+    words = write_table(
+        counts.join(pairs.groupBy("word").agg(F.sum(given).alias("given")), "word", "left")
+        .select("word", "n", (F.col("n") - F.coalesce("given", F.lit(0.0))).alias("left_over")), f"{folder}/words")
+
+    first = max(0, int(np.ceil(np.log(max(PAIR_SHARE * total, 1) / _LOWEST) / np.log(_LEVEL_BASE))))
+    frequent = pairs.where(F.col("level") >= first)
+    entries = frequent.agg(F.coalesce(F.sum(F.col("level") - first + 1), F.lit(0))).first()[0]
     bits = 1 << max(10, int(np.ceil(np.log2(1 + entries * _BITS_PER_ENTRY / _SEGMENTS))))
     segment = F.shiftrightunsigned(F.col("word").bitwiseXOR(F.col("next")), 58)
-    segments = pairs.repartition(segment).mapInArrow(_filter_segments(bits), "segment int, content binary").collect()
+    segments = (frequent.repartition(segment)
+                .mapInArrow(_filter_segments(bits, first), "segment int, content binary").collect())
 
-    given = (F.lit(float(lowest)) * F.pow(F.lit(_LEVEL_BASE), F.col("level")) - DISCOUNT)
-    mass = pairs.groupBy("word").agg(F.sum(given).alias("given")).toPandas()
-    left_over = np.ones(len(words))
-    place, _ = _find(words, mass["word"].to_numpy(np.int64).view(np.uint64))
-    left_over[place] = 1 - mass["given"].to_numpy(float) / sizes[place]
+    common = words.where(_is_common(total)).toPandas()
+    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
     discount = min(0.9, once / (once + 2 * twice)) if once else 0.5
-    return Model(total, distinct, discount, words, sizes, left_over, LogFrequencyFilter(segments, bits, lowest))
+    return Model(total, distinct, discount, hashes[order], common["n"].to_numpy(np.int64)[order],
+                 common["left_over"].to_numpy(float)[order], LogFrequencyFilter(segments, bits, first)), words, pairs
+
+
+def _open_pairs(shared):
+    """Pairs whose gain the broadcast model cannot tell, with what it knows of their words.
+
+    A word that it knows needs no join; its key is the pair's own, so that no common word gathers rows.
+    """
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: Model = shared.value
+        for batch in batches:
+            word, following = (batch.column(c).to_numpy().view(np.uint64) for c in ("word", "next"))
+            level, pair = batch.column("level").to_numpy(), _pair_keys(word, following)[1]
+            (context, paired), (place, known) = _find(model.words, word), _find(model.words, following)
+            left, count = np.zeros(len(pair)), np.zeros(len(pair))
+            left[paired], count[known] = model.left_over[context[paired]], model.counts[place[known]]
+            needed = ~(paired & known) | (level < model.pairs.first)
+            columns = [pa.array(pair.view(np.int64)), pa.array(_LOWEST * _LEVEL_BASE ** level - DISCOUNT),
+                       pa.array(np.where(paired, pair, word).view(np.int64)), pa.array(left, mask=~paired),
+                       pa.array(np.where(known, pair, following).view(np.int64)), pa.array(count, mask=~known)]
+            yield pa.RecordBatch.from_arrays([c.filter(pa.array(needed)) for c in columns],
+                                             names=["pair", "given", "word", "left_over", "next", "n"])
+
+    return select
+
+
+def _pair_gains(pairs: DataFrame, words: DataFrame, model: Model, shared) -> DataFrame:
+    """The ``gain`` of every ``pair`` that has a rare word or is too rare for the filter."""
+    rare = words.where(~_is_common(model.total))
+    open_pairs = pairs.mapInArrow(_open_pairs(shared), "pair bigint, given double, word bigint, left_over double, "
+                                                       "next bigint, n double")
+    before = rare.select("word", F.col("left_over").alias("rare_left_over"))
+    after = rare.select(F.col("word").alias("next"), F.col("n").alias("rare_n"))
+    single = (F.coalesce("n", "rare_n") - model.discount) / max(model.total, 1)
+    return (open_pairs.join(before, "word", "left").join(after, "next", "left")
+            .select("pair", F.log10(1 + F.col("given") / (F.coalesce("left_over", "rare_left_over") * single))
+                    .alias("gain")))
 
 
 SCORED = ("doc_id bigint, row bigint, n_tokens bigint, n_known bigint, base_score double, score double, "
-          "rare array<bigint>")
+          "rare array<bigint>, open array<bigint>")
 
 
 def _score_common(shared):
-    """Score all that the broadcast model knows, and list the rare words of each text."""
+    """Score all that the broadcast model knows, and list the rare words and open pairs of each text."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: Model = shared.value
         row = TaskContext.get().partitionId() << 40
@@ -217,24 +263,33 @@ def _score_common(shared):
             for a, b in slice_bounds(batch.column("text")):
                 found, ends = tokens(batch.column("text").slice(a, b - a))
                 before = np.append(END, found[:-1])
-                (place, known), (context, paired) = _find(model.words, found), _find(model.words, before)
-                count, left, pair = np.zeros(len(found)), np.ones(len(found)), np.zeros(len(found))
-                count[known], left[paired] = model.counts[place[known]], model.left_over[context[paired]]
-                both = known & paired
-                seen = model.pairs.counts(before[both], found[both])
-                pair[both] = np.maximum(seen - DISCOUNT, 0) / model.counts[context[both]]
-                single = np.where(known, (count - model.discount) / max(model.total, 1), 1.0)
-                base = np.where(known, np.log10((count + 1) / (model.total + model.distinct + 1)), 0.0)
+                place, known = _find(model.words, found)
                 starts = np.append(0, ends[:-1] + 1)
-                rare = np.flatnonzero(~known)
-                edges = np.append(0, np.searchsorted(rare, ends, side="right"))
+                # The word before the first token of a text is an end as well.
+                context, paired = (np.append(x[ends[-1]], x[:-1]) for x in (place, known))
+                count, left = model.counts[place[known]], model.left_over[place[known]]
+                base, own = np.zeros(len(found)), np.zeros(len(found))
+                base[known] = np.log10((count + 1) / (model.total + model.distinct + 1))
+                own[known] = np.log10((count - model.discount) / max(model.total, 1) * left / count)
+
+                seen, both = model.pairs.counts(before, found), known & paired
+                here = np.flatnonzero(both & (seen > 0))
+                single = (model.counts[place[here]] - model.discount) / max(model.total, 1)
+                own[here] += np.log10(1 + (seen[here] - DISCOUNT) / (model.left_over[context[here]] * single))
+
+                def listed(chosen: np.ndarray, values: np.ndarray) -> pa.Array:
+                    at = np.flatnonzero(chosen)
+                    edges = np.append(0, np.searchsorted(at, ends, side="right"))
+                    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(values[at].view(np.int64)))
+
+                # A filter that starts at the lowest level holds every pair there is.
+                open_pairs = np.where(seen > 0, ~both, model.pairs.first > 0)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a), pa.array(row + np.arange(b - a)),
                      pa.array(ends + 1 - starts), pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(base, starts)),
-                     pa.array(np.add.reduceat(np.log10(pair + left * single), starts)),
-                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(found[rare].view(np.int64)))],
-                    names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare"])
+                     pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(own, starts)),
+                     listed(~known, found), listed(open_pairs, _pair_keys(before, found)[1])],
+                    names=["doc_id", "row", "n_tokens", "n_known", "base_score", "score", "rare", "open"])
                 row += b - a
 
     return score
@@ -245,22 +300,25 @@ def score_texts(docs: DataFrame, learn_from: DataFrame, folder: str) -> DataFram
 
     Returns doc_id, n_tokens, n_known (tokens seen in learning), train_tokens,
     base_score (single words with add-one smoothing) and score, both log10.
-    ``folder`` is a new shared folder for word counts and partial scores.
+    ``folder`` is a new shared folder for counts and partial scores.
     """
-    spark = docs.sparkSession
-    counts = write_table(count_words(learn_from), f"{folder}/words")
-    model = learn(learn_from, counts)
-    shared = spark.sparkContext.broadcast(model)
+    model, words, pairs = learn(learn_from, folder)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     partial = write_table(docs.select("doc_id", "text").mapInArrow(_score_common(shared), SCORED), f"{folder}/partial")
 
     total, n = max(model.total, 1), F.col("n")
     unknown = float(np.log10(model.unknown_share()))
-    rare = (partial.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(n < COMMON_SHARE * model.total), "word", "left").groupBy("row").agg(
-        F.count("n").alias("known"),
-        F.sum(F.log10((F.coalesce(n, F.lit(0)) + 1) / (model.total + model.distinct + 1))).alias("base"),
-        F.sum(F.when(n.isNull(), unknown).otherwise(F.log10((n - model.discount) / total))).alias("own")))
+    of_words = (partial.select("row", F.explode("rare").alias("word"))
+                .join(words.where(~_is_common(model.total)), "word", "left")
+                .select("row", n.isNotNull().cast("int").alias("known"),
+                        F.log10((F.coalesce(n, F.lit(0)) + 1) / (model.total + model.distinct + 1)).alias("base"),
+                        F.when(n.isNull(), unknown).otherwise(
+                            F.log10((n - model.discount) / total * F.col("left_over") / n)).alias("own")))
+    of_pairs = (partial.select("row", F.explode("open").alias("pair"))
+                .join(_pair_gains(pairs, words, model, shared), "pair")
+                .select("row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), F.col("gain").alias("own")))
+    more = of_words.unionByName(of_pairs).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("known", "base", "own")))
     add = lambda column, more: (F.col(column) + F.coalesce(more, F.lit(0))).alias(column)
-    return partial.drop("rare").join(rare, "row", "left").select(
+    return partial.drop("rare", "open").join(more, "row", "left").select(
         "doc_id", "n_tokens", add("n_known", "known"), F.lit(model.total).cast("bigint").alias("train_tokens"),
         add("base_score", "base"), add("score", "own"))
