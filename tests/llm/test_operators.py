@@ -276,7 +276,27 @@ def test_speaker_views(spark):
                         f"<|assistant|>\n{end}", [f"Hi{end}", end]),
         (1, "Bo", 0): (f"<|system|>\nBe kind.{end}<|user|>Ann\nHi{end}<|assistant|>\nYo{end}<|user|>unknown\n?{end}"
                        f"<|user|>Ann\n{end}", [f"Yo{end}"]),
-        (1, "Bo", 1): (f"<|assistant|>\nlate{end}", [f"late{end}"])}
+        (1, "Ann", 1): (f"<|system|>\nBe kind.{end}<|assistant|>\n{end}<|user|>Bo\nlate{end}", []),
+        (1, "Bo", 1): (f"<|system|>\nBe kind.{end}<|user|>Ann\n{end}<|assistant|>\nlate{end}", [f"late{end}"])}
+
+
+def test_parts_of_a_long_dialogue_make_up_the_whole(spark):
+    # Dialogues made up for the test, one of them without an id; Cy speaks only once.
+    turns = [(conv, i, "system" if i in (0, 9) else "Cy" if i == 5 else ("Ann", "Bo")[i % 2], f"turn {i}")
+             for conv in (1, None) for i in range(20)]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    whole = {(r.conv_id, r.assistant): r for r in chat_views.speaker_views(table).collect()}
+    parts = {}
+    for r in sorted(chat_views.speaker_views(table, 4).collect(), key=lambda r: r.part):
+        parts.setdefault((r.conv_id, r.assistant), []).append(r)
+    assert parts.keys() == whole.keys() == {(conv, who) for conv in (1, None) for who in ("Ann", "Bo", "Cy")}
+    for key, found in parts.items():
+        said = lambda r: [r.text[s.start:s.end] for s in r.learn]
+        assert [r.part for r in found] == [0, 1, 2, 3, 4]
+        assert "".join(r.text[r.begin:] for r in found) == whole[key].text
+        assert [s for r in found for s in said(r)] == said(whole[key])
+        assert all(r.text.startswith("<|system|>\nturn 0") for r in found)
+        assert all(f"turn {4 * r.part - 1}<" in r.text[:r.begin] for r in found[1:])
 
 
 @pytest.mark.parametrize("html, text", [
