@@ -305,6 +305,8 @@ def test_parts_of_a_long_dialogue_make_up_the_whole(spark):
     ("<table><tr><th>Name<th>Age<tr><td>Al<td>12</table>", "Name  Age\nAl    12"),
     ("<style>.x{display:none}</style><i class=x>no</i><p hidden>no</p><script>'<p>'</script>yes", "yes"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>" * 5000 + "deep", "deep"),
+    ("<table><tr><td>" * 20 + "<table><tr><td>Price</td><td>10</td></tr><tr><td>Tax</td><td>2</td></tr></table>",
+     "Price  10\nTax    2"),
 ])
 def test_page_text(html, text):
     assert page_text(html) == text

@@ -39,6 +39,7 @@ BLOCKS = SPACED | _words("address article aside body details dialog div dd dt fi
                          "legend li main nav search section summary caption tr option")
 # A start tag ends open elements of the first set, but none outside an element of the second.
 _CELL, _ROW = _words("td th"), _words("td th tr caption")
+_INDENTED = _words("li blockquote")
 IMPLIED_ENDS = {name: (_words("p"), _words("td th table caption button")) for name in BLOCKS - {"html", "body", "tr"}}
 IMPLIED_ENDS |= {
     "li": (_words("li p"), _words("ul ol menu td th table")),
@@ -47,7 +48,7 @@ IMPLIED_ENDS |= {
     "tr": (_ROW, _words("table")), "body": (_words("head"), _words("table")),
     **{name: (_ROW | _words("thead tbody tfoot"), _words("table")) for name in ("thead", "tbody", "tfoot")}}
 
-# Boxes within boxes are indented up to this depth; cells wider than this are not padded.
+# List items and quotations are indented up to this depth; cells wider than this are not padded.
 MAX_DEPTH, MAX_WIDTH = 12, 60
 
 
@@ -110,7 +111,12 @@ def _grid(rows: list[list[tuple[Box, int, int]]]) -> list[list[list[str]]]:
 def table_lines(rows: list[list[tuple[Box, int, int]]]) -> list[str]:
     """Rows with aligned cells.  Tables that only serve the layout are written cell after cell."""
     if any(box.nested for row in rows for box, _, _ in row) or all(len(row) < 2 for row in rows):
-        return [line for row in rows for box, _, _ in row for line in box.lines]
+        # Deep tables pass their lines on at every level, so they are added as whole lists.
+        together: list[str] = []
+        for row in rows:
+            for box, _, _ in row:
+                together += box.lines
+        return together
     grid = _grid(rows)
     width: Counter[int] = Counter()
     for row in grid:
@@ -174,10 +180,10 @@ class Page:
             if self.numbers and self.numbers[-1] is not None:
                 self.numbers[-1] += 1
                 mark = f"{self.numbers[-1]}. "
-        if shown and (name in ("li", "blockquote", "table") or name in _CELL) and outside.depth < MAX_DEPTH:
+        if shown and (name == "table" or name in _CELL or name in _INDENTED and outside.depth < MAX_DEPTH):
             if name in _CELL and outside.rows is None:
                 outside.end_block(False)
-            self.box = Box(outside.depth + 1)
+            self.box = Box(outside.depth + (name in _INDENTED))
             if name == "table":
                 self.box.rows, outside.nested = [], True
         elif mark:
