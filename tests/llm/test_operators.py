@@ -76,6 +76,14 @@ def test_languages_of_held_out_documents(spark, data_root):
         assert {tuple(r.r) for r in rows} == {("und", 0.0, False)}
 
 
+def test_dictionaries_reach_beyond_a_shared_header(spark):
+    # Texts made up for the test: a long header that all share, then words of their own.
+    rows = [(i, "licence " * 200 + f"own{i} " * 1000, "xx") for i in range(20)] + [(20, "short", "yy")]
+    found = language_id.learn_dictionaries(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert sum(f"own{i} ".encode() in found["xx"] for i in range(20)) > 10 and found["yy"] == b"short"
+    assert len(found["xx"]) == 20 * language_id.EXCERPT_CHARACTERS + 19
+
+
 def test_fingerprints_and_groups(docs):
     prints = {}
     for doc, text in texts_of(docs).items():

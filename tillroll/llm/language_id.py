@@ -39,7 +39,8 @@ def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                        excerpt: int = EXCERPT_CHARACTERS) -> dict[str, bytes]:
     """A dictionary per language: excerpts of ``documents`` of its texts, picked by a hash of their id.
 
-    ``labelled`` has doc_id, text and lang; rows with a null lang or text are
+    Another hash picks the place of the excerpt in the whole text, so that a
+    header which many texts share does not fill the dictionary.  ``labelled`` has doc_id, text and lang; rows with a null lang or text are
     left out.  The ids are picked from two narrow columns, so that only the
     picked texts are gathered.
     """
@@ -48,8 +49,10 @@ def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     ids = (labelled.where("lang is not null").select("lang", "doc_id")
            .withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= documents)
            .select("doc_id").distinct())
+    places = F.greatest(F.length("text") - excerpt, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64(F.lit("excerpt"), "doc_id"), places) + 1).cast("int")
     rows = (usable.join(F.broadcast(ids), "doc_id", "left_semi")
-            .select("lang", F.lower(F.substring("text", 1, excerpt)).alias("text")).collect())
+            .select("lang", F.lower(F.substring("text", start, excerpt)).alias("text")).collect())
     texts: dict[str, list[str]] = {}
     for row in sorted(rows):
         texts.setdefault(row["lang"], []).append(row["text"])
