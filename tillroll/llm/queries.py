@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    chat_views, decontaminate, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
+    chat_views, collocations, decontaminate, fingerprints, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
     token_counts, token_files)
 from tillroll.llm.encode import read_tokenizer
 from tillroll.session import shared_dir
@@ -106,3 +106,28 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates it belongs to."""
     groups = near_duplicates.near_duplicate_groups(read(spark, tables_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, beside that of an edited copy and of the next document.
+
+    The edited copy ends with the start of the document with the next smaller id.
+    """
+    docs = read(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.withColumn("found", fingerprints.fingerprint(F.col("text")))
+    edited = fingerprints.replace_end(F.col("text"), F.col("next.text"))
+    pairs = (fingerprints.with_next_below(docs, "doc_id", ["text", "found"])
+             .select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"), edited.alias("edited"), "found",
+                     F.col("next.found").alias("next_found"))
+             .withColumn("edited_found", fingerprints.fingerprint(F.col("edited"))))
+    return pairs.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprints.as_text(F.col("found")).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited_found")).alias("edited_fingerprint"),
+        fingerprints.likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
+        fingerprints.likeness(F.col("found"), F.col("next_found")).alias("near_next"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language's documents."""
+    return collocations.collocations(read(spark, tables_dir, "documents"), new_folder(spark, "collocations"))
