@@ -1,7 +1,7 @@
 """Token ids of many texts, each distinct word encoded once.
 
-Tokenizers never join a character to white space that follows it, so a text may
-be cut before every space and its parts encoded alone.  Words repeat so often
+Tokenizers never join a character to white space that follows it, nor a line break
+to a letter, so a text may be cut there and its parts encoded alone.  Words repeat so often
 that looking up their ids is far cheaper than encoding each text anew.  A new word of
 plain letters goes straight to the tokenizer's model, past the steps that would
 leave it as it is; words with anything else take the whole way.
@@ -10,20 +10,21 @@ leave it as it is; words with anything else take the whole way.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 
 from tillroll.llm.token_counts import visible_bytes
 
-# White space before a space belongs to one run with it, which must stay whole.
-_WHITE_RUN = re.compile(r"\s ")
-# The store of encoded words starts afresh beyond these sizes.
-_MAX_WORDS, _MAX_IDS = 500_000, 5_000_000
+# A run of white space must stay whole.
+_WHITE_RUN = re.compile(r"\s\s")
+# The stores of encoded words start afresh beyond these sizes.
+_MAX_WORDS, _MAX_IDS, _MAX_STEMS = 500_000, 5_000_000, 300_000
 # Letters up to here have one form only, so normalising them changes at most their case.
 _LAST_PLAIN = "\u012f"
 _VISIBLE = {b: chr(c) for c, b in visible_bytes().items()}
@@ -52,64 +53,81 @@ def _plain_form(tokenizer) -> Callable[[str], str] | None:
                  and all(seen(w + ".,") == [form(w), ".,"] for w in words)), None)
 
 
-class _Words:
-    """A tokenizer with the ids of the words it has encoded so far."""
+class WordEncoder:
+    """Encodes parts of texts, each plain word once for all its spellings that the model cannot tell apart."""
 
-    def __init__(self, tokenizer_json: str, end_id: int):
+    def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer, self._end_id = Tokenizer.from_str(tokenizer_json), end_id
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._form, self._model = _plain_form(self._tokenizer), self._tokenizer.model
+        self.form, self._model = _plain_form(self._tokenizer), self._tokenizer.model
+        self._stems: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word as little-endian 32-bit numbers."""
+        found, others = [b""] * len(words), []
+        if len(self._stems) > _MAX_STEMS:
+            self._stems.clear()
+        form, stems, marks, tokenize = self.form, self._stems, self._marks, self._model.tokenize
+        for i, word in enumerate(words):
+            stem = word.rstrip(".,")
+            ids = stems.get(stem)
+            if ids is None:
+                if not (form and stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN)):
+                    others.append(i)
+                    continue
+                ids = stems[stem] = array("I", [t.id for t in tokenize(form(stem))]).tobytes()
+            if len(stem) < len(word):
+                end = word[len(stem):]
+                if end not in marks:
+                    marks[end] = array("I", self._tokenizer.encode(end, add_special_tokens=False).ids).tobytes()
+                ids += marks[end]
+            found[i] = ids
+        encoded = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, encoding in zip(others, encoded):
+            found[i] = array("I", encoding.ids).tobytes()
+        return found
+
+
+class _Words:
+    """A tokenizer with the ids of the words it has encoded so far."""
+
+    def __init__(self, tokenizer_json: str, end_id: int):
+        self._encoder, self._end_id = WordEncoder(tokenizer_json), end_id
         self._restart()
 
     def _restart(self) -> None:
         self._place: dict[str | None, int] = {None: 0}
         self._ids = np.array([self._end_id], dtype="<u4")
         self._starts, self._sizes = np.zeros(1, np.int64), np.ones(1, np.int64)
-        self._mark_ids: dict[str, list[int]] = {}
-
-    def _marks(self, marks: str) -> list[int]:
-        if marks not in self._mark_ids:
-            self._mark_ids[marks] = self._tokenizer.encode(marks, add_special_tokens=False).ids
-        return self._mark_ids[marks]
 
     def _learn(self, words: list[str]) -> None:
-        found: list[list[int] | None] = [None] * len(words)
-        others = list(range(len(words)))
-        if form := self._form:
-            tokenize, others = self._model.tokenize, []
-            for i, word in enumerate(words):
-                stem = word.rstrip(".,")
-                if stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN):
-                    ids = [t.id for t in tokenize(form(stem))]
-                    found[i] = ids if len(stem) == len(word) else ids + self._marks(word[len(stem):])
-                else:
-                    others.append(i)
-        encoded = self._tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
-        for i, encoding in zip(others, encoded):
-            found[i] = encoding.ids
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), "<u4", int(sizes.sum()))
+        found = self._encoder.encode(words)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         self._place.update(zip(words, range(len(self._sizes), len(self._sizes) + len(words))))
         self._starts = np.append(self._starts, len(self._ids) + np.cumsum(sizes) - sizes)
         self._sizes = np.append(self._sizes, sizes)
-        self._ids = np.append(self._ids, ids)
+        self._ids = np.append(self._ids, np.frombuffer(b"".join(found), "<u4"))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words: list[str | None] = []
         last = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts.to_pylist()):
             if text:
-                if self._form is _FORMS[1]:
-                    # This tokenizer drops white space, so any cut at a space will do.
-                    words += text.split(" ")
+                if self._encoder.form is _FORMS[1]:
+                    # This tokenizer drops white space, so any cut at a space or line break will do.
+                    words += (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
                 elif _WHITE_RUN.search(text):
                     words.append(text)
                 else:
-                    first, *rest = text.split(" ")
-                    words.append(first)
-                    words += [" " + word for word in rest]
+                    for line in text.split("\n"):
+                        first, *rest = line.split(" ")
+                        words.append(first)
+                        words += [" " + word for word in rest]
+                        words.append("\n")
+                    words.pop()
             last[i] = len(words)
             words.append(None)
         if len(self._place) > _MAX_WORDS or len(self._ids) > _MAX_IDS:
