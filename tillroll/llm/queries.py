@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    chat_views, collocations, decontaminate, fingerprints, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
+    alignment, chat_views, collocations, decontaminate, fingerprints, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
     token_counts, token_files)
 from tillroll.llm.encode import read_tokenizer
 from tillroll.session import shared_dir
@@ -131,3 +131,11 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The strongest phrases of two to four words in each language's documents."""
     return collocations.collocations(read(spark, tables_dir, "documents"), new_folder(spark, "collocations"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers link up in every document, and how usual these links are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        tokenizers = alignment.Tokenizers(tokenizer("byte_bpe_50k.json", folder), file.read())
+    return alignment.weigh_links(read(spark, tables_dir, "documents"), tokenizers, new_folder(spark, "alignment"))
