@@ -1,8 +1,9 @@
 """Phrases whose words stand together far more often than apart, per language.
 
-Words are counted first.  Those that can be part of a phrase get a number, and all
-runs of two to four numbers are counted in quotient filters: every task fills
-sorted ones, which are shuffled by shard and merged.  Nothing is estimated.
+Words are counted first.  Those that can be part of a phrase get a number, and runs
+of numbers are counted in quotient filters: every task fills sorted ones, which are
+shuffled by shard and merged.  Pairs come first; longer runs are counted only where
+all their pairs are frequent.  Nothing is estimated.
 
 The numbered words are broadcast.  They are limited to those above a fixed share of
 all words, of which there can be only so many.  Phrases with a rarer word are
@@ -24,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm import quotient_filter
+from tillroll.llm import key_filter, quotient_filter
 from tillroll.llm.words import TextBatch, join_hashes, mix, slice_bounds
 from tillroll.store import write_table
 
@@ -35,13 +36,13 @@ REPLACES_PERCENT = 80
 # Words that are numbered and broadcast.
 MAX_WORDS = 3_000_000
 # Phrases in one shard at most, and those a task gathers before it packs them.
-_SHARD_SIZE, _GATHER = 4_000_000, 3_000_000
+_SHARD_SIZE, _GATHER = 2_000_000, 3_000_000
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _FILTERS = "shard bigint, bits int, runs binary, remainders binary, counts binary"
-_PHRASES = "lang string, phrase string, n bigint"
+_PHRASES = "lang string, phrase string, n bigint, key bigint"
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -63,9 +64,10 @@ class Numbered:
     @staticmethod
     def of(table: pa.Table) -> Numbered:
         langs = sorted(set(table["lang"].to_pylist()))
-        words, codes = table["word"].combine_chunks(), pc.index_in(table["lang"], pa.array(langs, pa.string())).to_numpy()
-        parts = [TextBatch(words.slice(a, b - a), _SEPARATORS).word_hashes() for a, b in slice_bounds(words)]
-        hashes = join_hashes(np.concatenate([*parts, np.zeros(0, np.uint64)]), mix(codes.astype(np.uint64)))
+        words, numbered = table["word"].combine_chunks(), Numbered(langs, *(np.zeros(0, np.uint64),) * 2, None)
+        hashes = [numbered.hashes_of(TextBatch(words.slice(a, b - a), _SEPARATORS), table["lang"].slice(a, b - a))
+                  for a, b in slice_bounds(words)]
+        hashes, codes = np.concatenate([*hashes, np.zeros(0, np.uint64)]), numbered.codes(table["lang"])
         order = np.argsort(hashes)
         return Numbered(langs, hashes[order], codes[order], words.take(pa.array(order)))
 
@@ -73,21 +75,27 @@ class Numbered:
     def width(self) -> int:
         return max(4, len(self.hashes).bit_length())
 
-    def numbers(self, batch: TextBatch, langs: pa.Array) -> np.ndarray:
-        """The number of every word of some texts; 0 for words that have none."""
-        codes = pc.fill_null(pc.index_in(langs, pa.array(self.langs, pa.string())), len(self.langs)).to_numpy(False)
-        wanted = join_hashes(batch.word_hashes(lower=True), mix(codes.astype(np.uint64))[batch.word_text])
+    def codes(self, langs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        places = pc.fill_null(pc.index_in(langs, pa.array(self.langs, pa.string())), len(self.langs))
+        return np.asarray(places).astype(np.uint64)
+
+    def hashes_of(self, batch: TextBatch, langs: pa.Array) -> np.ndarray:
+        """A hash of every word of some texts with its text's language."""
+        return join_hashes(batch.word_hashes(lower=True), mix(self.codes(langs))[batch.word_text])
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The number of every word; 0 for words that have none."""
         if not len(self.hashes):
-            return np.zeros(len(wanted), np.uint64)
-        place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == wanted, place + 1, 0).astype(np.uint64)
+            return np.zeros(len(hashes), np.uint64)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, place + 1, 0).astype(np.uint64)
 
     def phrases(self, fields: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         words = [self.words.take(pa.array(f.astype(np.int64) - 1, mask=f == 0)) for f in fields]
         langs = pa.array(self.langs, pa.string()).take(pa.array(self.lang_of[fields[0].astype(np.int64) - 1]))
         return pa.RecordBatch.from_arrays(
             [langs, pc.binary_join_element_wise(*words, pa.scalar(" ", words[0].type), null_handling="skip"),
-             pa.array(counts)], names=["lang", "phrase", "n"])
+             pa.array(counts), pa.array(join_hashes(*fields[:2]).view(np.int64))], names=["lang", "phrase", "n", "key"])
 
 
 def _piece_numbers(batch: TextBatch) -> np.ndarray:
@@ -95,19 +103,24 @@ def _piece_numbers(batch: TextBatch) -> np.ndarray:
     return np.cumsum(_BREAKS[batch.bytes])[batch.word_starts]
 
 
-def _runs(numbers: np.ndarray, pieces: np.ndarray) -> np.ndarray:
-    """All runs of two to four numbered words within a piece, as rows of four fields."""
-    found = []
-    for length in range(2, LONGEST + 1):
-        starts = len(numbers) - length + 1
-        if starts > 0:
-            fields = np.stack([numbers[i:i + starts] for i in range(length)])
-            whole = fields.all(axis=0) & (pieces[:starts] == pieces[length - 1:])
-            found.append(np.pad(fields[:, whole], ((0, LONGEST - length), (0, 0))))
-    return np.concatenate(found, axis=1) if found else np.zeros((LONGEST, 0), np.uint64)
-
-
-def _fill_filters(shared, layout: quotient_filter.Layout):
+def _runs(numbers: np.ndarray, pieces: np.ndarray, lengths: range, pairs: key_filter.KeyFilter | None) -> np.ndarray:
+    """All runs of numbered words within a piece, as rows of four fields; given ``pairs``, only runs of those."""
+    linked = (numbers[:-1] > 0) & (numbers[1:] > 0) & (pieces[:-1] == pieces[1:])
+    if pairs:
+        at = np.flatnonzero(linked)
+        linked[at] = pairs.holds(join_hashes(numbers[at], numbers[at + 1]))
+    found = [np.zeros((LONGEST, 0), np.uint64)]
+    for length in lengths:
+        if len(numbers) >= length:
+            starts = len(numbers) - length + 1
+            at = np.flatnonzero(np.all([linked[i:i + starts] for i in range(length - 1)], axis=0))
+            fields = np.zeros((LONGEST, len(at)), np.uint64)
+            fields[:length] = [numbers[at + i] for i in range(length)]
+            found.append(fields)
+    return np.concatenate(found, axis=1)
+
+
+def _fill_filters(shared, layout: quotient_filter.Layout, lengths: range, pairs):
     """Count the phrases of a task in sorted filters, one for each shard."""
     def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         first, second = (np.concatenate(halves) for halves in zip(*parts))
@@ -125,8 +138,9 @@ def _fill_filters(shared, layout: quotient_filter.Layout):
         for batch in batches:
             for a, b in slice_bounds(batch.column("text")):
                 texts = TextBatch(batch.column("text").slice(a, b - a), _SEPARATORS)
-                numbers = numbered.numbers(texts, batch.column("lang").slice(a, b - a))
-                parts.append(quotient_filter.permute(_runs(numbers, _piece_numbers(texts)), layout.width))
+                numbers = numbered.numbers(numbered.hashes_of(texts, batch.column("lang").slice(a, b - a)))
+                runs = _runs(numbers, _piece_numbers(texts), lengths, pairs and pairs.value)
+                parts.append(quotient_filter.permute(runs, layout.width))
                 size += len(parts[-1][0])
                 if size > _GATHER:
                     yield packed(parts)
@@ -158,16 +172,16 @@ def _merge_filters(shared, layout: quotient_filter.Layout, min_count: int):
     return merge
 
 
-def _rare_contexts(shared):
-    """Each word without a number, with up to three numbered words before it and any three after it."""
+def _rare_contexts(shared, rare):
+    """Each word that the filter ``rare`` holds, with up to three numbered words before it and any three after it."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in slice_bounds(batch.column("text")):
                 langs = batch.column("lang").slice(a, b - a)
                 texts = TextBatch(batch.column("text").slice(a, b - a), _SEPARATORS)
-                numbers, pieces = shared.value.numbers(texts, langs), _piece_numbers(texts)
-                content, rows = texts.bytes.tobytes(), []
-                for at in np.flatnonzero(numbers == 0).tolist():
+                hashes, pieces = shared.value.hashes_of(texts, langs), _piece_numbers(texts)
+                numbers, content, rows = shared.value.numbers(hashes), texts.bytes.tobytes(), []
+                for at in np.flatnonzero((numbers == 0) & rare.value.holds(hashes)).tolist():
                     start, end = at, at + 1
                     while start > max(0, at - LONGEST + 1) and numbers[start - 1] and pieces[start - 1] == pieces[at]:
                         start -= 1
@@ -187,9 +201,20 @@ def _rare_contexts(shared):
 _LOWER = str.maketrans(_LETTERS, _LETTERS.lower())
 
 
+def _word_keys(shared):
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = shared.value.hashes_of(TextBatch(batch.column("word"), _SEPARATORS), batch.column("lang"))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], names=["key"])
+
+    return keys
+
+
 def _phrases_of_rare_words(docs: DataFrame, rare: DataFrame, shared, min_count: int) -> DataFrame:
     """Frequent phrases with a word that has no number, each counted at the first such word."""
-    contexts = docs.mapInArrow(_rare_contexts(shared), "lang string, word string, place int, near array<string>")
+    held = docs.sparkSession.sparkContext.broadcast(
+        key_filter.build(rare.select("lang", "word").mapInArrow(_word_keys(shared), "key bigint")))
+    contexts = docs.mapInArrow(_rare_contexts(shared, held), "lang string, word string, place int, near array<string>")
 
     def ending_at(end: Column) -> Column:
         starts = F.filter(F.sequence(F.lit(0), F.col("place")), lambda start: (end - start).between(1, LONGEST - 1))
@@ -201,25 +226,31 @@ def _phrases_of_rare_words(docs: DataFrame, rare: DataFrame, shared, min_count:
             .groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
 
 
-def count_phrases(docs: DataFrame, words: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS) -> DataFrame:
+def count_phrases(docs: DataFrame, words: DataFrame, folder: str, min_count: int = MIN_COUNT,
+                  max_words: int = MAX_WORDS) -> DataFrame:
     """Occurrences ``n`` of every ``phrase`` of two to four words with ``min_count`` or more, per ``lang``.
 
     ``words`` is what ``count_words`` gives for the same texts.
     """
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     lowest = max(min_count, -(-total // max_words))
-    common = words.where(F.col("n") >= lowest).select("lang", "word").toArrow()
-    numbered = Numbered.of(common)
+    numbered = Numbered.of(words.where(F.col("n") >= lowest).select("lang", "word").toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(numbered)
-    shard_bits = min((total * (LONGEST - 1) // _SHARD_SIZE).bit_length(), 2 * numbered.width - 1)
+    shard_bits = min((total // _SHARD_SIZE).bit_length(), 2 * numbered.width - 1)
     layout = quotient_filter.Layout(numbered.width, shard_bits)
-    phrases = (docs.mapInArrow(_fill_filters(shared, layout), _FILTERS)
-               .repartition(1 << shard_bits, "shard").sortWithinPartitions("shard")
-               .mapInArrow(_merge_filters(shared, layout, min_count), _PHRASES))
+
+    def runs(lengths: range, pairs=None) -> DataFrame:
+        return (docs.mapInArrow(_fill_filters(shared, layout, lengths, pairs), _FILTERS)
+                .repartition(1 << shard_bits, "shard").sortWithinPartitions("shard")
+                .mapInArrow(_merge_filters(shared, layout, min_count), _PHRASES))
+
+    pairs = write_table(runs(range(2, 3)), f"{folder}/pairs")
+    frequent = docs.sparkSession.sparkContext.broadcast(key_filter.build(pairs))
+    phrases = pairs.unionByName(runs(range(3, LONGEST + 1), frequent)).drop("key")
     if lowest > min_count:
         rare = words.where(F.col("n").between(min_count, lowest - 1))
         phrases = phrases.unionByName(_phrases_of_rare_words(docs, rare, shared, min_count))
-    return phrases
+    return write_table(phrases, f"{folder}/phrases")
 
 
 def _parts(words: Column) -> Column:
@@ -270,7 +301,7 @@ def collocations(docs: DataFrame, folder: str, top: int = 2000, min_count: int =
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = write_table(count_words(docs), f"{folder}/words")
-    phrases = write_table(count_phrases(docs, words, min_count, max_words), f"{folder}/phrases")
+    phrases = count_phrases(docs, words, folder, min_count, max_words)
     scored = score_phrases(phrases, words.where(F.col("n") >= min_count)).join(
         drop_replaced(phrases).select("lang", "phrase"), ["lang", "phrase"], "left_semi")
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
