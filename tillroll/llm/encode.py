@@ -71,14 +71,19 @@ class WordEncoder:
         if len(self._stems) > _MAX_STEMS:
             self._stems.clear()
         form, stems, marks, tokenize = self.form, self._stems, self._marks, self._model.tokenize
+        lower = form is _FORMS[1]
         for i, word in enumerate(words):
             stem = word.rstrip(".,")
             ids = stems.get(stem)
             if ids is None:
-                if not (form and stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN)):
+                if lower and stem.isascii() and stem.isalpha():
+                    seen = stem.lower()
+                elif form and stem.lstrip(" ").isalpha() and (stem.isascii() or max(stem) <= _LAST_PLAIN):
+                    seen = form(stem)
+                else:
                     others.append(i)
                     continue
-                ids = stems[stem] = array("I", [t.id for t in tokenize(form(stem))]).tobytes()
+                ids = stems[stem] = array("I", [t.id for t in tokenize(seen)]).tobytes()
             if len(stem) < len(word):
                 end = word[len(stem):]
                 if end not in marks:
