@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import same_rows
 from tests.test_restarts import LINES, SCHEMA
-from tillroll import jobs
+from tillroll import jobs, store
 from tillroll.operators import cleaning, rfm
 from tillroll.plans import upload_ingest
 from tillroll.session import shared_dir
@@ -41,6 +43,43 @@ def test_streams_read_folder_tables(spark, same_table_twice, name):
     assert one and same_rows(many, one) is None
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_read_a_rewritten_file(spark, data_root, name):
+    job = getattr(stream_jobs, name)
+    whole = f"{data_root}/sf0.001"
+    lines = pq.read_table(f"{whole}/invoice_lines.parquet")
+    folder = tempfile.mkdtemp(prefix="rewritten-", dir="/tmp")
+    pq.write_table(lines.slice(0, 500), f"{folder}/invoice_lines.parquet")
+    first = job(spark, folder).collect()
+    pq.write_table(lines, f"{folder}/invoice_lines.parquet")
+    again, want = job(spark, folder, files_per_batch=1).collect(), job(spark, whole).collect()
+    assert same_rows([tuple(r) for r in again], [tuple(r) for r in want]) is None
+    assert same_rows([tuple(r) for r in first], [tuple(r) for r in want]) is not None
+
+
+def test_a_changed_input_replaces_the_prepared_lines(spark):
+    folder = tempfile.mkdtemp(prefix="changing-", dir="/tmp")
+    landed(spark, LINES["a"]).write.parquet(f"{folder}/invoice_lines.parquet")
+    before = jobs.prepare_transactions(spark, folder)
+    assert before.count() == 2
+    landed(spark, LINES["b"]).write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
+    after = jobs.prepare_transactions(spark, folder)
+    place = lambda df: {os.path.dirname(file) for file in df.inputFiles()}
+    assert after.count() == 3 and place(after) == place(before)
+    # Nothing is rebuilt while the input stays as it is.
+    files = after.inputFiles()
+    assert jobs.prepare_transactions(spark, folder).inputFiles() == files
+
+
+def test_only_own_scratch_folders_are_removed(spark):
+    folder = store.scratch_folder(spark, "test")
+    spark.range(3).write.parquet(f"{folder}/table")
+    store.discard(spark, folder)
+    assert not os.path.exists(folder)
+    with pytest.raises(ValueError, match="not a scratch folder"):
+        store.discard(spark, tempfile.mkdtemp(prefix="other-", dir="/tmp"))
+
+
 def test_an_impossible_date_fails_a_stream_step(spark):
     line = list(LINES["a"][0])
     line[5] = "31/2/2023 8:26"

@@ -3,12 +3,15 @@
 The folder holds one Parquet table per name (``invoice_lines.parquet``,
 ``feed_text.parquet``, ``feed_files.parquet``, ``segment_centroids.parquet``).
 Jobs that keep a table write it under the session's shared folder
-(``spark.checkpoint.dir``), keyed by a fingerprint of their input, so the
-prepared lines are built once and every report reads them from there.
+(``spark.checkpoint.dir``), one for each folder of tables, so the prepared lines
+are built once and every report reads them from there.  When the input changes,
+the next run replaces them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +27,21 @@ from tillroll.store import materialize, table_path, write_table
 
 
 def fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
-    """Digest of the named tables' files, the key of every table a job keeps."""
+    """Digest of the named tables' files, which tells whether a kept table is up to date."""
     return input_fingerprint(spark, *[table_location(tables_dir, n) for n in names])
 
 
+def _place(spark: SparkSession, tables_dir: str, *name: str) -> str:
+    """Where a job keeps a table for this folder of tables."""
+    return table_path(spark, "tables", location_key(tables_dir.rstrip("/")), *name)
+
+
+def _kept(spark: SparkSession, tables_dir: str, name: str, build: Callable[[], DataFrame],
+          inputs: tuple[str, ...] = ("invoice_lines",)) -> DataFrame:
+    """The table kept as ``name``, built anew when ``inputs`` have changed."""
+    return materialize(spark, _place(spark, tables_dir, name), fingerprint(spark, tables_dir, *inputs), build)
+
+
 def raw_invoice_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eight invoice columns of the landed lines, as stored (dates as text)."""
     return select_typed(invoice_lines(spark, tables_dir), INVOICE_COLUMNS)
@@ -45,9 +59,7 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pre_fence_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The deduplicated lines the fences run on, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    return materialize(spark, table_path(spark, "pre_fence", fp),
-                       lambda: preparation.pre_fence(spread(invoice_lines(spark, tables_dir))))
+    return _kept(spark, tables_dir, "pre_fence", lambda: preparation.pre_fence(spread(invoice_lines(spark, tables_dir))))
 
 
 def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +69,7 @@ def prepared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     fences (each reads its input twice) restart from that table, not from the
     raw lines.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-
-    return materialize(spark, table_path(spark, "prepared", fp), lambda: preparation.within_fences(
+    return _kept(spark, tables_dir, "prepared", lambda: preparation.within_fences(
         _pre_fence_table(spark, tables_dir), preparation_fences(spark, tables_dir)))
 
 
@@ -72,8 +82,7 @@ def preparation_fences(spark: SparkSession, tables_dir: str) -> list[tuple[str,
     Recorded once per input, so the prepared lines and the rejects use the
     very same bounds, and the bounds can be inspected later.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    table = materialize(spark, table_path(spark, "fences", fp), lambda: spark.createDataFrame(
+    table = _kept(spark, tables_dir, "fences", lambda: spark.createDataFrame(
         preparation.chained_fences(_pre_fence_table(spark, tables_dir)), FENCE_SCHEMA))
     found = {r["column_name"]: (r["lower_bound"], r["upper_bound"]) for r in table.collect()}
     return [(c, *found[c]) for c in preparation.FENCED_COLUMNS]
@@ -125,14 +134,10 @@ def stage_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     The prepared lines are already kept as a table and serve as their stage's
     snapshot; the stages before them are written here.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
     snapshots = [
-        ("ingested", materialize(spark, table_path(spark, "snapshots", fp, "ingested"),
-                                 lambda: ingest_transactions(spark, tables_dir))),
-        ("nulls_resolved", materialize(spark, table_path(spark, "snapshots", fp, "nulls_resolved"),
-                                       lambda: resolve_nulls(spark, tables_dir))),
-        ("cleaned", materialize(spark, table_path(spark, "snapshots", fp, "cleaned"),
-                                lambda: clean_transactions(spark, tables_dir))),
+        ("ingested", _kept(spark, tables_dir, "ingested", lambda: ingest_transactions(spark, tables_dir))),
+        ("nulls_resolved", _kept(spark, tables_dir, "nulls_resolved", lambda: resolve_nulls(spark, tables_dir))),
+        ("cleaned", _kept(spark, tables_dir, "cleaned", lambda: clean_transactions(spark, tables_dir))),
         ("prepared", prepared_lines(spark, tables_dir)),
     ]
     counts = None
@@ -301,9 +306,7 @@ def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products most often sold with each product, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    return materialize(spark, table_path(spark, "similar_products", fp),
-                       lambda: products.similar_products(prepared_lines(spark, tables_dir)))
+    return _kept(spark, tables_dir, "similar_products", lambda: products.similar_products(prepared_lines(spark, tables_dir)))
 
 
 def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,9 +325,7 @@ def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per buying customer, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    return materialize(spark, table_path(spark, "rfm", fp),
-                       lambda: rfm.rfm_table(prepared_lines(spark, tables_dir)))
+    return _kept(spark, tables_dir, "rfm", lambda: rfm.rfm_table(prepared_lines(spark, tables_dir)))
 
 
 def rfm_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,9 +360,7 @@ def iqr_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_inliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers with every feature within its fences, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    return materialize(spark, table_path(spark, "inliers", fp),
-                       lambda: rfm.rfm_inliers(rfm_table(spark, tables_dir)))
+    return _kept(spark, tables_dir, "inliers", lambda: rfm.rfm_inliers(rfm_table(spark, tables_dir)))
 
 
 # ----------------------------------------------------------------- stored model
@@ -384,9 +383,9 @@ def name_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_customers_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inlier customers with a tier from the stored three-cluster model, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
-    return materialize(spark, table_path(spark, "labelled_customers", fp),
-                       lambda: tiers.name_tiers(assign_nearest_centroid(spark, tables_dir)))
+    return _kept(spark, tables_dir, "labelled_customers",
+                 lambda: tiers.name_tiers(assign_nearest_centroid(spark, tables_dir)),
+                 ("invoice_lines", "segment_centroids"))
 
 
 def attach_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,9 +413,9 @@ def customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tier_lines_stored_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segmented lines from the stored three-cluster model, kept as a table."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines", "segment_centroids")
-    return materialize(spark, table_path(spark, "segmented_lines", fp), lambda: tiers.attach_segments(
-        prepared_lines(spark, tables_dir), label_customers_stored_model(spark, tables_dir)))
+    return _kept(spark, tables_dir, "segmented_lines", lambda: tiers.attach_segments(
+        prepared_lines(spark, tables_dir), label_customers_stored_model(spark, tables_dir)),
+        ("invoice_lines", "segment_centroids"))
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -472,7 +471,6 @@ def kmeans_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per k and cluster: the centre, the cluster's size and the fit's
     cost (wcss).  Every later clustering job reads this table.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
 
     def build() -> DataFrame:
         sweep = clustering.kmeans_sweep(rfm_inliers(spark, tables_dir), SWEEP_KS, SWEEP_STARTS, SWEEP_SEED)
@@ -483,7 +481,7 @@ def kmeans_models(spark: SparkSession, tables_dir: str) -> DataFrame:
                              sweep.n_points, fit.converged))
         return spark.createDataFrame(rows, MODEL_SCHEMA)
 
-    return materialize(spark, table_path(spark, "kmeans_models", fp), build)
+    return _kept(spark, tables_dir, "kmeans_models", build)
 
 
 MODEL_SCHEMA = ("k int, cluster_id int, recency double, frequency double, monetary double, size bigint, "
@@ -545,12 +543,11 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Also writes the segmented lines and the cost curve with the chosen k.
     """
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
     labelled = write_table(segmentation.label_by_value(cluster_customers(spark, tables_dir)),
-                           table_path(spark, "segments", fp, "customers"))
-    write_table(elbow_k(spark, tables_dir), table_path(spark, "segments", fp, "cost_curve"))
+                           _place(spark, tables_dir, "segments", "customers"))
+    write_table(elbow_k(spark, tables_dir), _place(spark, tables_dir, "segments", "cost_curve"))
     write_table(tiers.attach_segments(prepared_lines(spark, tables_dir), labelled),
-                table_path(spark, "segments", fp, "lines"))
+                _place(spark, tables_dir, "segments", "lines"))
     return labelled
 
 
@@ -619,8 +616,7 @@ def feed_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the prepared lines as a CSV folder and read them back."""
-    fp = fingerprint(spark, tables_dir, "invoice_lines")
-    path = table_path(spark, "csv", fp, "prepared")
+    path = _place(spark, tables_dir, "csv", "prepared")
     csv_files.write_csv(prepared_lines(spark, tables_dir), path)
     return csv_files.read_prepared_csv(spark, path)
 

@@ -34,6 +34,8 @@ from pyspark.sql import types as T
 from tillroll.schema import FEATURE_COLUMNS
 
 _HASH_SCALE = float(1 << 53)
+# Points of one task in each pass.  Few points need one task only, and then no shuffle.
+POINTS_PER_TASK = 100_000
 
 
 @dataclass
@@ -136,7 +138,7 @@ def lloyd_pass(points: DataFrame, features: Sequence[str], models: dict[int, np.
                 continue
             for m, centres in local.items():
                 k = len(centres)
-                d2 = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+                d2 = sum((x[:, i, None] - centres[None, :, i]) ** 2 for i in range(dim))
                 a = d2.argmin(axis=1)
                 best = d2[np.arange(len(x)), a]
                 counts[m] += np.bincount(a, minlength=k)
@@ -220,8 +222,8 @@ def kmeans_sweep(points: DataFrame, ks: Sequence[int] = range(1, 11), n_init: in
     k is capped at the number of distinct points; with no points at all the
     sweep fails.
     """
-    pts = points.select(id_col, *[F.col(f).cast("double").alias(f) for f in features]).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    pts = (points.select(id_col, *[F.col(f).cast("double").alias(f) for f in features])
+           .repartition(-(-points.count() // POINTS_PER_TASK) or 1).persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n_points, n_distinct = pts.agg(
             F.count(F.lit(1)), F.count_distinct(*[F.col(f) for f in features])).first()

@@ -102,7 +102,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 # Raised whenever a job changes what a kept table holds, so that no later
 # session reads tables of an older version.
-TABLES_VERSION = 2
+TABLES_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:

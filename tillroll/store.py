@@ -1,8 +1,8 @@
 """Written tables: where jobs keep prepared data, snapshots and results.
 
-A table is a Parquet folder under the session's shared folder.  A folder is
-only read back once Spark's committer has marked it complete, so a job that
-stops half way rebuilds the table on the next run instead of reading a part.
+A table is a Parquet folder under the session's shared folder.  It is only read
+back once it is marked with what it was made from, so a job that stops half way
+or finds a changed input builds the table again, in the same place.
 """
 
 from __future__ import annotations
@@ -12,34 +12,57 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import path_exists, shared_dir
+from tillroll.session import hadoop_fs, path_exists, shared_dir
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tillroll", *parts])
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path``, replacing earlier output, and read it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+# Folders that this process made for intermediate tables.
+_made: set[str] = set()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new shared folder for intermediate tables, removed when the application ends."""
+    folder = table_path(spark, "work", f"{name}-{uuid.uuid4().hex}")
+    fs, jpath = hadoop_fs(spark, folder)
+    fs.mkdirs(jpath)
+    fs.deleteOnExit(jpath)
+    _made.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder, or a table within one, that nothing reads any more."""
+    if not any(folder == made or folder.startswith(f"{made}/") for made in _made):
+        raise ValueError(f"{folder} is not a scratch folder of this process")
+    fs, jpath = hadoop_fs(spark, folder)
+    fs.delete(jpath, True)
+    _made.discard(folder)
+
+
 def keep(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a folder of its own, for a result that several later jobs read."""
-    return write_table(df, table_path(df.sparkSession, "work", uuid.uuid4().hex))
+    """Write ``df`` to a scratch folder, for a result that several later steps read."""
+    return write_table(df, f"{scratch_folder(df.sparkSession, 'kept')}/table")
 
 
-def materialize(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the table at ``path`` if complete, else build, write and read it.
+def materialize(spark: SparkSession, path: str, version: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table at ``path`` if it is complete and of this ``version``, else build it and replace it.
 
     Reading back a written table also cuts the lineage: later stages restart
     from the files, not from the raw input, when an executor is lost.
     """
-    if is_complete(spark, path):
-        return spark.read.parquet(path)
-    return write_table(build(), path)
+    # Spark leaves out files that start with an underscore, and removes them with the table.
+    mark = f"{path}/_made_from_{version}"
+    if not path_exists(spark, mark):
+        write_table(build(), path)
+        fs, jpath = hadoop_fs(spark, mark)
+        fs.create(jpath).close()
+    return spark.read.parquet(path)
