@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from tillroll.llm import (
     chat_views, components, decontaminate, language_id, near_duplicates, ngram_score, packing, quality_rules, queries,
     token_counts, token_files)
-from tillroll.llm.html_text import page_text
+from tillroll.llm.html_text import page_text, visible_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id bigint, text string, lang string, kept string, component_id int"
@@ -315,11 +315,68 @@ def test_parts_of_a_long_dialogue_make_up_the_whole(spark):
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>" * 5000 + "deep", "deep"),
     ("<table><tr><td>" * 20 + "<table><tr><td>Price</td><td>10</td></tr><tr><td>Tax</td><td>2</td></tr></table>",
      "Price  10\nTax    2"),
+    ("<style>@media print{.c{display:none}}</style><p class=c>Hello</p>", "Hello"),
+    ("<style>@media (max-width:600px){.side{display:none}}</style><div class=side>Hello</div>", "Hello"),
+    ("<style>@media screen and (min-width:600px){.s{display:none}}/* } */</style><p class=s>No</p>Yes", "Yes"),
+    ("<style>.x{display:none}.x{display:block}</style><p class=x>Hello</p>", "Hello"),
+    ("<style>#a{display:none}p{display:block}</style><p id=a>No</p><p style='display:none'>No</p>Yes", "Yes"),
+    ("<div style='visibility:hidden'>No <b style='visibility:visible'>Hello</b></div>", "Hello"),
+    ("<ul style='visibility:hidden'><li>No</ul>Yes", "Yes"),
+    ("<a title='" + "x>" * 50_000 + "'>Hello</a>", "Hello"), ("Yes<!-- no <p>no", "Yes"),
+    ("<table><tr><td>" + "w" * 90 + "<td>1<tr><td>a<td>2</table>", "w" * 90 + "  1\na" + " " * 91 + "2"),
+    ("<ul><li>" * 20 + "x", "- " * 20 + "x"), ("<a <a " * 50_000, "<a <a " * 49_999 + "<a <a"),
 ])
 def test_page_text(html, text):
     assert page_text(html) == text
 
 
+def test_null_pages_and_no_pages(spark):
+    pages = spark.createDataFrame([(1, None), (2, "<p>x</p>"), (2, "<p>x</p>")], "page_id int, html string")
+    seen = pages.select("page_id", visible_text(F.col("html")).alias("text"))
+    assert sorted(map(tuple, seen.collect())) == [(1, None), (2, "x"), (2, "x")]
+    assert seen.limit(0).count() == 0
+
+
+def test_every_kind_of_item_is_found(spark):
+    # Texts and test items made up for the test.
+    items = [(1, "", "the quick brown fox jumps over it"), (2, "which river runs through the old town", ""),
+             (3, "-", "seven green bottles hang there"), (4, "what is the name of the tallest hill here", "mount plenty")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, question string, answer string")
+    rows = [(i, f"some words before {q} {a} and after") for i, q, a in items] + [
+        (None, f"null id {items[3][1]} {items[3][2]}"), (9, "nothing of the kind stands in here"), (9, items[1][1]),
+        (None, "a clean text without an id"), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1), (2, 2), (3, 3), (4, 4), (None, 4), (9, 2)}
+    assert {tuple(r) for r in decontaminate.remove_leaks(docs, benchmark).collect()} == {rows[5], rows[7], rows[8]}
+    assert decontaminate.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_piece_counts_follow_the_word_pattern(spark):
+    source, _ = tokenizer_of("word_bpe_49k.json")
+    pattern, vocabulary = token_counts.read_word_pattern(source), token_counts.read_vocabulary(source)
+    words = ["don't", "we'll", "a1b22", "x_y", "½", "", None, "the " * 20_000]
+    docs = spark.createDataFrame([(w,) for w in words], "text string")
+    found = [r[0] for r in docs.select(token_counts.count_pieces(F.col("text"), vocabulary, pattern)).collect()]
+    assert found[:2] == [2, 2] and found[2] == 5 and found[3] == 3 and found[5:] == [0, 0, 20_000]
+
+
+def test_marks_and_number_signs_are_no_letters(spark):
+    texts = spark.createDataFrame([("½ ² Ⅷ 12",), ("é",)], "text string")
+    found = texts.select(language_id.identify_language(F.col("text"), {"xx": b"some text"}).alias("r")).collect()
+    assert [r.r.lang for r in found] == ["und", "xx"]
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    dice = random.Random(8)
+    texts = [" ".join(str(dice.random()) for _ in range(60)) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]),
+            (3, texts[2]), (3, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = sorted(near_duplicates.keep_one_of_each(docs).collect(), key=lambda r: texts.index(r.text))
+    assert [tuple(r) for r in kept] == [(1, texts[0]), (None, texts[1]), (3, texts[2]), (3, texts[3])]
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none, (source, _) = docs.limit(0), tokenizer_of("byte_bpe_50k.json")
     assert near_duplicates.near_duplicate_groups(none).count() == 0

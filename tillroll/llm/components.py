@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.store import table_path, write_table
+from tillroll.store import discard, keep, scratch_folder, write_table
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
     A table starts a fresh plan.  ``DataFrame.checkpoint`` would carry over what
     the optimizer knows of the old one, which piles up from round to round.
     """
-    return write_table(df, table_path(df.sparkSession, "steps", uuid.uuid4().hex))
+    return keep(df)
 
 
 def _point_to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -45,13 +45,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many neighbours is never gathered in one place.
     """
     first, second = edges.columns
-    edges = checkpointed(edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
-                         .where("a != b").distinct())
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "components")
+    edges = write_table(edges.select(F.greatest(first, second).alias("a"), F.least(first, second).alias("b"))
+                        .where("a != b").distinct(), f"{folder}/0")
     state = None
-    while True:
+    for number in count(1):
         row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if row == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         state = row
-        edges = checkpointed(_point_to_smallest(_point_to_smallest(edges, True), False))
+        edges = write_table(_point_to_smallest(_point_to_smallest(edges, True), False), f"{folder}/{number}")
+        discard(spark, f"{folder}/{number - 1}")

@@ -131,70 +131,93 @@ class ItemIndex:
         cursor[0], cursor[1] = (items[at] if at < len(items) else None), at
 
 
-def _search(index: ItemIndex, min_score: float, min_overlap: float):
-    def passages(words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+class _Search:
+    """Looks up all passages of a slice of texts in an index."""
+
+    def __init__(self, index: ItemIndex, min_score: float, min_overlap: float):
+        self.index, self.min_score, self.min_overlap = index, min_score, min_overlap
+
+    def _passages(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Windows of one text whose terms could reach the threshold together."""
-        pairs = _pairs(words)
+        index, pairs = self.index, _pairs(words)
         place = np.minimum(np.searchsorted(index.terms, pairs), len(index.terms) - 1)
         known = index.terms[place] == pairs
         reach = np.concatenate([[0.0], np.cumsum(np.where(known, index.term_max[place], 0.0))])
         starts = np.arange(0, max(1, len(words) - index.longest), index.longest)
         ends = np.minimum(starts + 2 * index.longest, len(words))
-        for i in np.flatnonzero(reach[ends - 1] - reach[starts] >= min_score - 1e-9):
+        for i in np.flatnonzero(reach[ends - 1] - reach[starts] >= self.min_score - 1e-9):
             window = slice(starts[i], ends[i] - 1)
             yield int(starts[i]), words[starts[i]:ends[i]], np.unique(place[window][known[window]])
 
-    def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _overlaps(self, item: int, words: np.ndarray) -> tuple[float, float]:
+        """The shares of an item's question and answer in a passage; what is empty counts as found."""
+        question, answer = self.index.questions[item], self.index.answers[item]
+        own = shingles(words, min(SHINGLE_WORDS, len(question)))
+        return (float(np.isin(shingles(question), own).mean()) if len(question) else 1.0,
+                float(np.isin(answer, words).mean()) if len(answer) else 1.0)
+
+    def texts(self, texts: pa.Array) -> Iterator[tuple[int, dict[int, tuple]]]:
+        """Each text with items, by its place, and their best score, overlaps and negative first word."""
+        for a, b in slice_bounds(texts):
+            batch = TextBatch(texts.slice(a, b - a), NOT_ALPHANUMERIC)
+            ends, hashes = np.cumsum(batch.n_words), batch.word_hashes(lower=True)
+            for i in np.flatnonzero(batch.n_words):
+                best: dict[int, tuple] = {}
+                for start, words, terms in self._passages(hashes[ends[i] - batch.n_words[i]:ends[i]]):
+                    for item, score in self.index.retrieve(terms.tolist(), self.min_score):
+                        overlaps = self._overlaps(item, words)
+                        if min(overlaps) >= self.min_overlap:
+                            best[item] = max(best.get(item, ()), (float(score), *overlaps, -start))
+                if best:
+                    yield a + int(i), best
+
+    def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for a, b in slice_bounds(batch.column("text")):
-                texts = TextBatch(batch.column("text").slice(a, b - a), NOT_ALPHANUMERIC)
-                ends = np.cumsum(texts.n_words)
-                hashes = texts.word_hashes(lower=True)
-                for i in np.flatnonzero(texts.n_words):
-                    best: dict[int, tuple] = {}
-                    for start, words, terms in passages(hashes[ends[i] - texts.n_words[i]:ends[i]]):
-                        for item, score in index.retrieve(terms.tolist(), min_score):
-                            question = np.isin(shingles(index.questions[item]), shingles(
-                                words, min(SHINGLE_WORDS, len(index.questions[item])))).mean()
-                            answer = np.isin(index.answers[item], words).mean() if len(index.answers[item]) else 1.0
-                            if min(question, answer) >= min_overlap:
-                                best[item] = max(best.get(item, ()), (score, question, answer, -start))
-                    rows += [(batch.column("doc_id")[a + int(i)].as_py(), index.ids[item], *map(float, found[:3]),
-                              -found[3]) for item, found in sorted(best.items())]
+            rows = [(batch.column("doc_id")[i].as_py(), self.index.ids[item], *found[:3], -found[3])
+                    for i, best in self.texts(batch.column("text")) for item, found in sorted(best.items())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                     [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64()])],
                 names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"])
 
-    return leaks
+    def clean(self, texts: pa.Array) -> pa.Array:
+        """Whether each text holds no item."""
+        out = np.ones(len(texts), bool)
+        out[[i for i, _ in self.texts(texts)]] = False
+        return pa.array(out)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
-               min_overlap: float = MIN_OVERLAP, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
-    """One row per document and test item that it holds, with score, overlaps and the passage's first word.
-
-    ``benchmark`` has item_id and text, or item_id, question and answer.  Its
-    items are split into blocks of about ``items_at_once``, and all documents
-    are searched for each block, so no index outgrows an executor.
-    """
-    schema = ("doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double, "
-              "first_word bigint")
+def _searches(benchmark: DataFrame, min_score: float, min_overlap: float, items_at_once: int) -> Iterator[_Search]:
+    """A search for each block of about ``items_at_once`` items."""
     whole = "text" in benchmark.columns
     items = benchmark.select("item_id", *(["text"] if whole else ["question", "answer"])).distinct()
     blocks = -(-items.count() // items_at_once)
-    leaks = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(blocks)) == block).collect()
         parts = [split_item(r["text"] or "") if whole else (r["question"] or "", r["answer"] or "") for r in rows]
         index = ItemIndex([r["item_id"] for r in rows], [q for q, _ in parts], [a for _, a in parts])
         if len(index.terms):
-            found = docs.select("doc_id", "text").mapInArrow(_search(index, min_score, min_overlap), schema)
-            leaks = found if leaks is None else leaks.unionByName(found)
-    return leaks if leaks is not None else docs.sparkSession.createDataFrame([], schema)
+            yield _Search(index, min_score, min_overlap)
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE,
+               min_overlap: float = MIN_OVERLAP, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+    """One row per document and test item that it holds, with score, overlaps and the passage's first word.
+
+    ``benchmark`` has item_id and text, or item_id, question and answer.  All
+    documents are searched for each block of items, so no index outgrows an
+    executor.  Each row is searched on its own, also where a doc_id repeats.
+    """
+    schema = ("doc_id bigint, item_id bigint, score double, question_overlap double, answer_overlap double, "
+              "first_word bigint")
+    leaks = docs.sparkSession.createDataFrame([], schema)
+    for search in _searches(benchmark, min_score, min_overlap, items_at_once):
+        leaks = leaks.unionByName(docs.select("doc_id", "text").mapInArrow(search.leaks, schema))
+    return leaks
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no test item, with all their columns."""
-    leaks = find_leaks(docs.where("doc_id is not null"), benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """The rows that hold no test item, with all their columns, whatever their doc_id."""
+    for search in _searches(benchmark, MIN_SCORE, MIN_OVERLAP, ITEMS_AT_ONCE):
+        docs = docs.where(F.arrow_udf(search.clean, "boolean")("text"))
+    return docs

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 from itertools import zip_longest
 
@@ -21,12 +22,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z) | <[!?][^>]*> |
-    <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*) (?P<rest>(?>(?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+')*+)|[^>]*)>""",
+    <(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*) (?P<rest>(?>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)|[^>]*)>""",
                   re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_STYLE_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_STYLE_COMMENT, _BRACE = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL), re.compile(r"([^{}]*)([{}])")
+_SHOWING = re.compile(r"(?:^|[;\s])(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.IGNORECASE)
+_FEATURE = re.compile(r"(min|max)-width\s*:\s*([\d.]+)\s*(px|r?em)")
+_SELECTOR = re.compile(r"[\w-]*(?:[.#][\w-]+)?")
 
 _words = lambda names: frozenset(names.split())
 VOID = _words("area base br col embed hr img input link meta param source track wbr")
@@ -48,8 +51,41 @@ IMPLIED_ENDS |= {
     "tr": (_ROW, _words("table")), "body": (_words("head"), _words("table")),
     **{name: (_ROW | _words("thead tbody tfoot"), _words("table")) for name in ("thead", "tbody", "tfoot")}}
 
-# List items and quotations are indented up to this depth; cells wider than this are not padded.
-MAX_DEPTH, MAX_WIDTH = 12, 60
+# List items and quotations are indented up to this depth.
+MAX_DEPTH = 100
+# Pixels of the screen that style rules are read for.
+SCREEN_WIDTH = 1280
+
+
+def _on_screen(condition: str) -> bool:
+    """Whether a media query holds on a wide screen; conditions of other kinds count as not met."""
+    for query in condition.lower().split(","):
+        kind = query.strip().removeprefix("only ").removeprefix("not ")
+        met = not kind.startswith(("print", "speech"))
+        for part in re.findall(r"\(([^()]*)\)", query):
+            width = _FEATURE.match(part.strip())
+            pixels = float(width[2]) * (1 if width[3] == "px" else 16) if width else 0
+            met &= bool(width) and (pixels <= SCREEN_WIDTH if width[1] == "min" else pixels >= SCREEN_WIDTH)
+        if met != query.strip().startswith("not "):
+            return True
+    return False
+
+
+def style_rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of a style sheet that hold on a wide screen."""
+    open_blocks: list[tuple[str, bool]] = []
+    for text, brace in _BRACE.findall(_STYLE_COMMENT.sub("", sheet)):
+        holds = not open_blocks or open_blocks[-1][1]
+        if brace == "{":
+            head = text.rsplit(";", 1)[-1].strip()
+            if head.startswith("@"):
+                holds &= (_on_screen(head[6:]) if head.lower().startswith("@media")
+                          else head.lower().startswith(("@supports", "@layer")))
+            open_blocks.append((head, holds))
+        elif open_blocks:
+            head, _ = open_blocks.pop()
+            if holds and not head.startswith("@"):
+                yield head, text
 
 
 class Box:
@@ -108,6 +144,14 @@ def _grid(rows: list[list[tuple[Box, int, int]]]) -> list[list[list[str]]]:
     return grid
 
 
+def _padded_width(lengths: list[int]) -> int:
+    """The widest cell of a column, leaving out the few that would fill the others with mostly space."""
+    lengths = sorted(lengths)
+    while len(lengths) * lengths[-1] > 1000 + 10 * sum(lengths):
+        lengths.pop()
+    return lengths[-1]
+
+
 def table_lines(rows: list[list[tuple[Box, int, int]]]) -> list[str]:
     """Rows with aligned cells.  Tables that only serve the layout are written cell after cell."""
     if any(box.nested for row in rows for box, _, _ in row) or all(len(row) < 2 for row in rows):
@@ -118,54 +162,76 @@ def table_lines(rows: list[list[tuple[Box, int, int]]]) -> list[str]:
                 together += box.lines
         return together
     grid = _grid(rows)
-    width: Counter[int] = Counter()
+    lengths: dict[int, list[int]] = {}
     for row in grid:
         for column, lines in enumerate(row):
-            width[column] = max([width[column], *(len(x) for x in lines if len(x) <= MAX_WIDTH)])
+            lengths.setdefault(column, []).extend([max(map(len, lines), default=0)])
+    width = {column: _padded_width(own) for column, own in lengths.items()}
     return ["  ".join(cell.ljust(width[column]) for column, cell in enumerate(line)).rstrip()
             for row in grid for line in zip_longest(*row, fillvalue="")]
 
 
+def _hides(value: str) -> bool:
+    return value.lower() in ("none", "hidden", "collapse")
+
+
 class Page:
     """The tree under construction: the open elements, and the box that text goes to."""
 
     def __init__(self) -> None:
         self.box = Box()
-        # Open elements: name, whether shown, the box outside, and the mark of a list item.
-        self.open: list[tuple[str, bool, Box, str]] = []
+        # Open elements: name, whether shown, the box outside, the mark of a list item, whether text can be seen.
+        self.open: list[tuple[str, bool, Box, str, bool]] = []
         self.names: Counter[str] = Counter()
         self.numbers: list[int | None] = []
-        self.hidden_by_style: set[str] = set()
+        # By property and selector: how much the last rule weighs, and whether it hides.
+        self.rules: dict[str, dict[str, tuple[tuple, bool]]] = {"display": {}, "visibility": {}}
+        self.n_rules = 0
 
     def shown(self) -> bool:
         return not self.open or self.open[-1][1]
 
     def text(self, text: str) -> None:
-        if self.shown() and text:
+        if text and (not self.open or self.open[-1][1] and self.open[-1][4]):
             self.box.write(unescape(text), bool(self.names["pre"]))
 
     def style(self, sheet: str) -> None:
-        """Remember the plain selectors that a style sheet hides."""
-        for selectors, rule in _STYLE_RULE.findall(sheet):
-            if _INVISIBLE.search(rule):
-                self.hidden_by_style |= {s.strip().lower() for s in selectors.split(",")}
-
-    def _visible(self, name: str, rest: str) -> bool:
+        """Remember what a style sheet hides and shows by plain selectors; weightier and later rules win."""
+        for selectors, rule in style_rules(sheet):
+            for kind, value, important in _SHOWING.findall(rule):
+                rules = self.rules[kind.lower()]
+                for selector in selectors.lower().split(","):
+                    if _SELECTOR.fullmatch(selector := selector.strip()):
+                        weight = (bool(important), "#" in selector, "." in selector, selector[:1].isalpha())
+                        if selector not in rules or weight >= rules[selector][0][:4]:
+                            self.n_rules += 1
+                            rules[selector] = (*weight, self.n_rules), _hides(value)
+
+    def _styled(self, name: str, rest: str) -> tuple[bool, bool | None]:
+        """Whether an element is displayed, and whether its text can be seen; None is as outside."""
         if name in NOT_SHOWN:
-            return False
-        selectors = {name}
+            return False, None
+        selectors, found = {name}, {"display": [], "visibility": []}
         if "=" in rest or "hidden" in rest:
             own = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(rest)}
-            if "hidden" in own or _INVISIBLE.search(own.get("style", "")):
-                return False
+            if "hidden" in own:
+                return False, None
+            for kind, value, important in _SHOWING.findall(own.get("style", "")):
+                found[kind.lower()].append(((bool(important), 2), _hides(value)))
             for mark, kinds in ((".", own.get("class", "").split()), ("#", [own.get("id", "")])):
                 selectors |= {base + mark + kind.lower() for kind in kinds for base in ("", name)}
-        return not self.hidden_by_style or self.hidden_by_style.isdisjoint(selectors)
+        for kind, rules in self.rules.items():
+            if rules:
+                found[kind] += [rules[s] for s in selectors if s in rules]
+        hidden = {kind: max(rules)[1] if rules else None for kind, rules in found.items()}
+        return not hidden["display"], None if hidden["visibility"] is None else not hidden["visibility"]
 
     def start(self, name: str, rest: str) -> None:
         if name in IMPLIED_ENDS:
             self._imply_ends(*IMPLIED_ENDS[name])
-        shown = self.shown() and self._visible(name, rest)
+        displayed, seen = self._styled(name, rest)
+        shown = self.shown() and displayed
+        seen = seen if seen is not None else not self.open or self.open[-1][4]
         if shown and name == "br":
             self.box.end_line(empty=True)
         elif shown and name in BLOCKS:
@@ -176,10 +242,10 @@ class Page:
         if shown and name in ("ul", "ol", "menu"):
             self.numbers.append(0 if name == "ol" else None)
         if shown and name == "li":
-            mark = "- "
+            mark = "- " * seen
             if self.numbers and self.numbers[-1] is not None:
                 self.numbers[-1] += 1
-                mark = f"{self.numbers[-1]}. "
+                mark = f"{self.numbers[-1]}. " * seen
         if shown and (name == "table" or name in _CELL or name in _INDENTED and outside.depth < MAX_DEPTH):
             if name in _CELL and outside.rows is None:
                 outside.end_block(False)
@@ -193,7 +259,7 @@ class Page:
         if name in _CELL and outside.rows is not None:
             spans = dict(re.findall(r"(colspan|rowspan)\s*=\s*[\"']?(\d{1,3})", rest.lower())) if "span" in rest else {}
             mark = f"{max(1, int(spans.get('colspan', 1)))} {max(1, int(spans.get('rowspan', 1)))}"
-        self.open.append((name, shown, outside, mark))
+        self.open.append((name, shown, outside, mark, seen))
         self.names[name] += 1
 
     def _imply_ends(self, ended: frozenset[str], within: frozenset[str]) -> None:
@@ -228,7 +294,7 @@ class Page:
                 self._close()
 
     def _close(self) -> None:
-        name, shown, outside, mark = self.open.pop()
+        name, shown, outside, mark, _ = self.open.pop()
         self.names[name] -= 1
         if not shown:
             return
@@ -251,7 +317,7 @@ class Page:
             outside.end_block(True)
         elif name == "li":
             outside.add([(mark if not i else " " * len(mark) * bool(line)) + line
-                         for i, line in enumerate(box.lines or [""])])
+                         for i, line in enumerate(box.lines or [""] * bool(mark))])
         else:
             outside.add(["  " * (name == "blockquote") * bool(line) + line for line in box.lines])
             outside.end_block(name in SPACED)
@@ -266,10 +332,14 @@ class Page:
 def page_text(html: str) -> str:
     """Lay out one page."""
     page, at = Page(), 0
-    while tag := _TAG.search(html, at):
+    # What starts after the last tag's end is text, and need not be searched for tags.
+    last = html.rfind(">") + 1
+    while tag := _TAG.search(html, at, last):
         page.text(html[at:tag.start()])
         at = tag.end()
         if not tag["name"]:
+            if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                return page.finish()
             continue
         name = tag["name"].lower()
         if tag["end"]:
@@ -282,7 +352,7 @@ def page_text(html: str) -> str:
             if name == "style":
                 page.style(html[at:stop])
             at = stop
-    page.text(html[at:])
+    page.text(html[at:].partition("<!--")[0])
     return page.finish()
 
 

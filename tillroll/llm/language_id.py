@@ -12,7 +12,6 @@ Equal sizes go to the language that sorts first.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +31,6 @@ MIN_MARGIN = 0.002
 _SETTINGS = dict(strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=4, window_log=18, hash_log=17,
                  chain_log=17, write_content_size=False, write_dict_id=False)
 
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
@@ -40,8 +38,8 @@ def learn_dictionaries(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS,
     """A dictionary per language: excerpts of ``documents`` of its texts, picked by a hash of their id.
 
     Another hash picks the place of the excerpt in the whole text, so that a
-    header which many texts share does not fill the dictionary.  ``labelled`` has doc_id, text and lang; rows with a null lang or text are
-    left out.  The ids are picked from two narrow columns, so that only the
+    header which many texts share does not fill the dictionary.  ``labelled`` has
+    doc_id, text and lang; rows with a null lang or text are left out.  The ids are picked from two narrow columns, so that only the
     picked texts are gathered.
     """
     usable = labelled.where("lang is not null and text is not null")
@@ -77,7 +75,7 @@ def _identifier(dictionaries: dict[str, bytes], min_margin: float):
         found, scores, accepted = [], [], []
         for value in texts:
             text = value.as_py()
-            if not languages or text is None or not _LETTER.search(text):
+            if not languages or text is None or not any(map(str.isalpha, text)):
                 found.append(UNKNOWN), scores.append(0.0), accepted.append(False)
                 continue
             size = sizes(text.lower().encode())

@@ -20,6 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -157,23 +158,46 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             .mapInArrow(_shard_links(max_bits), "a bigint, b bigint").distinct())
 
 
+def _components(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with the smallest one that it can reach, ``component``."""
+    distinct = checkpointed(prints.select("fingerprint").distinct())
+    members = connected_components(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return distinct.join(members, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint, and component_id, the smallest doc_id of its group."""
     prints = checkpointed(docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")))
-    distinct = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    members = connected_components(fingerprint_links(distinct.select("fingerprint"), max_bits))
-    placed = (distinct.join(members.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    placed = checkpointed(firsts.join(_components(prints, max_bits), "fingerprint"))
     ids = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return (prints.join(placed.join(ids, "component").select("fingerprint", "component_id"), "fingerprint")
             .select("doc_id", "fingerprint", "component_id"))
 
 
+def _with_places(docs: DataFrame) -> DataFrame:
+    """Add the file and row in which each document is stored; others are stored first."""
+    place = [F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    try:
+        return docs.select("*", *place)
+    except AnalysisException:
+        return checkpointed(docs).select("*", *place)
+
+
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents without near duplicates: of each group the smallest doc_id stays.
 
-    A document with a null doc_id cannot be told from its copies and stays.
+    Rows are told apart by where they are stored, so exactly one row of a group
+    stays, also where a doc_id repeats or is null.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle, max_bits)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    docs, columns = _with_places(docs), docs.columns
+    prints = checkpointed(docs.select("doc_id", "_file", "_row", fingerprint(F.col("text"), shingle).alias("fingerprint")))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row")
+    firsts = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    placed = checkpointed(firsts.join(_components(prints, max_bits), "fingerprint"))
+    kept = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    dropped = (prints.join(placed.select("fingerprint", "component"), "fingerprint").join(kept, "component")
+               .where((F.col("_file") != F.col("kept._file")) | (F.col("_row") != F.col("kept._row"))))
+    # Written first, so that Spark knows their size and can broadcast a small table in place of shuffling all texts.
+    return docs.join(checkpointed(dropped.select("_file", "_row")), ["_file", "_row"], "left_anti").select(*columns)

@@ -10,7 +10,6 @@ environment variable TOKENIZER_DIR names, unless one is given.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,8 @@ from tillroll.llm import (
     alignment, chat_views, collocations, decontaminate, fingerprints, html_text, language_id, near_duplicates, ngram_score, packing, quality_rules,
     token_counts, token_files)
 from tillroll.llm.encode import read_tokenizer
-from tillroll.session import shared_dir
 from tillroll.sources.tables import table_location
+from tillroll.store import scratch_folder
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,7 +28,7 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+    return f"{scratch_folder(spark, name)}/new"
 
 
 def tokenizer(name: str, folder: str | None = None) -> str:
@@ -74,9 +73,10 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_word_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of word pieces of every document."""
-    vocabulary = token_counts.read_vocabulary(tokenizer("word_bpe_49k.json", tokenizer_dir))
-    return read(spark, tables_dir, "documents").select(
-        "doc_id", token_counts.count_pieces(F.col("text"), vocabulary).alias("n_pieces"))
+    rules = tokenizer("word_bpe_49k.json", tokenizer_dir)
+    pieces = token_counts.count_pieces(F.col("text"), token_counts.read_vocabulary(rules),
+                                       token_counts.read_word_pattern(rules))
+    return read(spark, tables_dir, "documents").select("doc_id", pieces.alias("n_pieces"))
 
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,15 +14,14 @@ texts have no pieces.
 from __future__ import annotations
 
 import json
-import re
 from collections import deque
 from collections.abc import Iterable
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 _LAST = 256
 _SYMBOLS = 512
 _MAX_WORDS = 500_000
@@ -50,6 +49,12 @@ def read_vocabulary(tokenizer_json: str, word_end: str = "</w>") -> list[tuple[i
     return pieces
 
 
+def read_word_pattern(tokenizer_json: str) -> str:
+    """The pattern by which a tokenizer file cuts texts into words."""
+    step = json.loads(tokenizer_json)["pre_tokenizer"]
+    return next(s["pattern"]["Regex"] for s in step.get("pretokenizers", [step]) if s["type"] == "Split")
+
+
 class PieceCounter:
     """The automaton.  State 0 is the start, -1 means that a word cannot be spelled."""
 
@@ -100,15 +105,15 @@ class PieceCounter:
         return count if state == 0 else 1
 
 
-def count_pieces(text: Column, vocabulary: Iterable[tuple[int, ...]]) -> Column:
-    """The number of word pieces of each text."""
-    counter = PieceCounter(vocabulary)
+def count_pieces(text: Column, vocabulary: Iterable[tuple[int, ...]], word_pattern: str) -> Column:
+    """The number of word pieces of each text; null and empty texts have none."""
+    counter, pattern = PieceCounter(vocabulary), regex.compile(word_pattern)
     seen: dict[str, int] = {}
 
     def of_word(word: str) -> int:
         if len(seen) >= _MAX_WORDS:
             seen.clear()
-        seen[word] = found = sum(counter.count(part.encode()) for part in _WORD.findall(word))
+        seen[word] = found = sum(counter.count(part.encode()) for part in pattern.findall(word))
         return found
 
     def of(texts: pa.Array) -> pa.Array:
