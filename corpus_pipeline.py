@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import decontaminate, language_id, near_duplicates, packing, quality_rules, queries
+from tillroll.store import discard
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -51,11 +52,16 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run all stages over the documents of a folder of tables; return the packed pieces."""
+    """Run all stages over the documents of a folder of tables; return the packed pieces.
+
+    Each stage's table is removed once the next one is written.
+    """
     folder = queries.new_folder(spark, "corpus")
     table = queries.read(spark, tables_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
         path = f"{folder}/stage-{number}"
         stage(spark, table, tables_dir).write.parquet(path)
         table = spark.read.parquet(path)
+        if number > 1:
+            discard(spark, f"{folder}/stage-{number - 1}")
     return table
