@@ -20,7 +20,8 @@ from tillroll.streaming import jobs as stream_jobs
 from tillroll.streaming import landing
 
 STREAMS = ["stream_dedup_lines", "stream_quarantine_lines", "stream_monthly_revenue", "stream_region_sale_counts",
-           "stream_customer_rfm_state", "stream_daily_revenue_late"]
+           "stream_customer_rfm_state", "stream_daily_revenue_late", "stream_shopping_spells", "stream_return_alerts",
+           "stream_invoice_revisions"]
 
 
 def landed(spark, rows):
@@ -39,7 +40,8 @@ def same_table_twice(spark, data_root):
 @pytest.mark.parametrize("name", STREAMS)
 def test_streams_read_folder_tables(spark, same_table_twice, name):
     job = getattr(stream_jobs, name)
-    one, many = ([tuple(r) for r in job(spark, folder).collect()] for folder in same_table_twice)
+    # One file at a time, so that later steps change the results of earlier ones.
+    one, many = ([tuple(r) for r in job(spark, folder, files_per_batch=1).collect()] for folder in same_table_twice)
     assert one and same_rows(many, one) is None
 
 
@@ -80,6 +82,26 @@ def test_only_own_scratch_folders_are_removed(spark):
         store.discard(spark, tempfile.mkdtemp(prefix="other-", dir="/tmp"))
 
 
+def test_late_lines_change_spells_and_withdraw_alerts(spark):
+    # Invoice lines made up for the test: an unexplained return, then the purchases before and after it.
+    def line(quantity, when, invoice="1", file="a.csv", received="2023-03-01 00:00:00"):
+        return (file, invoice, "X", "MUG", quantity, when, 2.0, "7", "France", received)
+
+    folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    steps = [[line(-1, "20/2/2023 8:00"), line(1, "21/2/2023 8:00"), line(1, "7/3/2023 8:00")],
+             [line(1, "28/2/2023 7:59", "2", "b.csv"), line(1, "22/1/2023 8:00", "2", "b.csv")],
+             [line(5, "21/2/2023 8:00", "1", "c.csv", "2023-04-01 00:00:00")]]
+    seen = []
+    for step in steps:
+        landed(spark, step).coalesce(1).write.mode("append").parquet(f"{folder}/invoice_lines.parquet")
+        spells = stream_jobs.stream_shopping_spells(spark, folder)
+        seen.append((spells.count(), stream_jobs.stream_return_alerts(spark, folder).count(),
+                     [tuple(r) for r in stream_jobs.stream_invoice_revisions(spark, folder).orderBy("month").collect()]))
+    assert [s[:2] for s in seen] == [(2, 1), (3, 0), (3, 0)]
+    assert seen[0][2] == [(2023, 2, 2, 0.0, 0.0), (2023, 3, 1, 2.0, 2.0)]
+    assert seen[2][2] == [(2023, 1, 1, 2.0, 2.0), (2023, 2, 2, 12.0, 2.0), (2023, 3, 0, 0.0, 2.0)]
+
+
 def test_an_impossible_date_fails_a_stream_step(spark):
     line = list(LINES["a"][0])
     line[5] = "31/2/2023 8:26"

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.values import line_total, nan_to_null, transaction_type
-from tillroll.operators import cleaning, clustering, fences, products, purchases, reports, rfm, tiers
+from tillroll.operators import (
+    bundles, cleaning, clustering, fences, pricing, products, purchases, reach, reports, revenue_days, rfm, tiers)
 from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, NULL_TOKENS, PREPARED_COLUMNS, SILVER
 from tillroll.session import input_fingerprint, location_key
@@ -321,6 +322,37 @@ def forecast_product_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.forecast_demand(prepared_lines(spark, tables_dir))
 
 
+def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's list prices over time, kept as a table."""
+    return _kept(spark, tables_dir, "price_periods", lambda: pricing.price_periods(prepared_lines(spark, tables_dir)))
+
+
+def off_list_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale lines at another price than the product's list price at the time."""
+    return pricing.off_list_sales(prepared_lines(spark, tables_dir), price_periods(spark, tables_dir))
+
+
+def regional_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's prices against those of the home region, for the same products."""
+    return pricing.regional_price_index(prepared_lines(spark, tables_dir))
+
+
+def customer_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of the last week, month and quarter for every day, from a kept table of buying days."""
+    return reach.customer_reach(_kept(spark, tables_dir, "buying_days",
+                                      lambda: reach.buying_days(prepared_lines(spark, tables_dir))))
+
+
+def product_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of three or more products that are often bought together."""
+    return bundles.product_bundles(prepared_lines(spark, tables_dir))
+
+
+def unusual_revenue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's daily revenue with its normal range, and the days outside it."""
+    return revenue_days.unusual_revenue_days(prepared_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------ customer features
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
