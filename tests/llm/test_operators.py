@@ -224,9 +224,8 @@ def test_ngram_base_counts_are_exact(spark, docs, tmp_path):
     assert empty.agg(F.sum("n_known"), F.sum("score")).first() == (0, 0.0)
 
 
-@pytest.mark.parametrize("common_share, pair_share", [(5e-7, 2e-8), (1e-5, 2e-8), (1e-5, 1e-4), (5e-7, 1e-4)])
-def test_ngram_scores_know_every_repeated_pair(spark, tmp_path, monkeypatch, common_share, pair_share):
-    monkeypatch.setattr(ngram_score, "COMMON_SHARE", common_share)
+@pytest.mark.parametrize("max_common, pair_share", [(2_000_000, 2e-8), (2, 2e-8), (2, 1e-4), (2_000_000, 1e-4)])
+def test_ngram_scores_know_every_repeated_pair(spark, tmp_path, monkeypatch, max_common, pair_share):
     monkeypatch.setattr(ngram_score, "PAIR_SHARE", pair_share)
     # Texts made up for the test: against so many words, two or three of a kind are very rare.
     texts = ["word " * 400_000, "old quartz lantern", "new quartz lantern", "a quartz b lantern", "red red red red"]
@@ -244,7 +243,7 @@ def test_ngram_scores_know_every_repeated_pair(spark, tmp_path, monkeypatch, com
     texts += ["quartz lantern unseen quartz", "lantern quartz"]
     rows = [(i, t) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    found = ngram_score.score_texts(docs, docs.where("doc_id < 5"), f"{tmp_path}/scores").collect()
+    found = ngram_score.score_texts(docs, docs.where("doc_id < 5"), f"{tmp_path}/scores", max_common).collect()
     assert len(found) == len(texts)
     for r in found:
         own = words_of(texts[r.doc_id])

@@ -41,7 +41,6 @@ _SHARD_SIZE, _GATHER = 2_000_000, 3_000_000
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\v\f\r", np.uint8))
 _SEPARATORS = _BREAKS | np.isin(np.arange(256), np.frombuffer(b" \t", np.uint8))
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_FILTERS = "shard bigint, bits int, runs binary, remainders binary, counts binary"
 _PHRASES = "lang string, phrase string, n bigint, key bigint"
 
 
@@ -122,16 +121,6 @@ def _runs(numbers: np.ndarray, pieces: np.ndarray, lengths: range, pairs: key_fi
 
 def _fill_filters(shared, layout: quotient_filter.Layout, lengths: range, pairs):
     """Count the phrases of a task in sorted filters, one for each shard."""
-    def packed(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        first, second = (np.concatenate(halves) for halves in zip(*parts))
-        first, second, counts = quotient_filter.add_up(first, second, np.ones(len(first), np.int64))
-        shards = layout.shards(first)
-        cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-        rows = [(int(shards[a]), *layout.pack(first[a:b], second[a:b], counts[a:b])) for a, b in zip(cuts, cuts[1:])]
-        kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                                          names=["shard", "bits", "runs", "remainders", "counts"])
-
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbered: Numbered = shared.value
         parts, size = [], 0
@@ -143,31 +132,20 @@ def _fill_filters(shared, layout: quotient_filter.Layout, lengths: range, pairs)
                 parts.append(quotient_filter.permute(runs, layout.width))
                 size += len(parts[-1][0])
                 if size > _GATHER:
-                    yield packed(parts)
+                    yield quotient_filter.packed(parts, layout)
                     parts, size = [], 0
         if size:
-            yield packed(parts)
+            yield quotient_filter.packed(parts, layout)
 
     return fill
 
 
 def _merge_filters(shared, layout: quotient_filter.Layout, min_count: int):
     """Merge the filters of each shard, which come one after the other, and tell the frequent phrases."""
-    def frequent(filters: list[tuple]) -> pa.RecordBatch:
-        first, second, counts = quotient_filter.add_up(*(np.concatenate(c) for c in zip(*(layout.unpack(*f) for f in filters))))
-        often = counts >= min_count
-        return shared.value.phrases(quotient_filter.restore(first[often], second[often], layout.width), counts[often])
-
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                if held and held[0][0] != row[0]:
-                    yield frequent(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield frequent(held)
+        for first, second, counts in quotient_filter.merged(batches, layout):
+            often = counts >= min_count
+            yield shared.value.phrases(quotient_filter.restore(first[often], second[often], layout.width), counts[often])
 
     return merge
 
@@ -240,7 +218,7 @@ def count_phrases(docs: DataFrame, words: DataFrame, folder: str, min_count: int
     layout = quotient_filter.Layout(numbered.width, shard_bits)
 
     def runs(lengths: range, pairs=None) -> DataFrame:
-        return (docs.mapInArrow(_fill_filters(shared, layout, lengths, pairs), _FILTERS)
+        return (docs.mapInArrow(_fill_filters(shared, layout, lengths, pairs), quotient_filter.SCHEMA)
                 .repartition(1 << shard_bits, "shard").sortWithinPartitions("shard")
                 .mapInArrow(_merge_filters(shared, layout, min_count), _PHRASES))
 

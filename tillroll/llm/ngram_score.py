@@ -5,10 +5,13 @@ logarithmic scale.  (A pair seen once has nothing left after the discount.)
 Pairs above a fixed share of all tokens are kept in a Bloom filter, which is
 broadcast: a pair is entered for every level up to its own, and its level is
 read by probing upwards until a probe fails.  What pairs leave over goes to
-single words by their exact counts.  Words above a fixed share of all tokens are
-few by definition, so their counts are broadcast.  All other words and pairs are
+single words by their exact counts.  The most frequent words are broadcast with
+their counts, up to a fixed number of them.  All other words and pairs are
 joined, and none of them can be a hot key.
 
+A pair can only be seen twice if both its words are.  Pairs of broadcast words
+are counted in quotient filters by their words' places in the broadcast table.
+
 A token's probability is the left-over share of the word before it times its own
 share, raised by a gain if the pair is known.  Within a text every token stands
 once before another, the end before the first, so shares are summed by word and
@@ -30,23 +33,26 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm import key_filter, quotient_filter
 from tillroll.llm.words import TextBatch, join_hashes, mix, slice_bounds
 from tillroll.store import write_table
 
 END = np.uint64(1)
-# Words with at least this share of all tokens are broadcast with their counts: two million at most.
-COMMON_SHARE = 5e-7
-# Pairs with at least this share of all tokens are in the filter: fifty million at most.
-PAIR_SHARE = 2e-8
+# The most frequent words that are seen twice or more are broadcast with their counts: this many at most.
+MAX_COMMON = 2_000_000
+# Pairs with at least this share of all tokens are in the filter: a hundred million at most.
+PAIR_SHARE = 1e-8
 # How much of a pair's count is given to words not seen after its first word.
 DISCOUNT = 1.0
 
 _LOWEST = 2
 _LEVEL_BASE = 1.5
-_PROBES = 6
-_BITS_PER_ENTRY = 10
+_PROBES = 9
+_BITS_PER_ENTRY = 14
 _SEGMENTS = 64
-_GATHER = 3_000_000
+_GATHER = 1_000_000
+# Pairs in one shard of the quotient filters at most.
+_SHARD_SIZE = 4_000_000
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,17 +64,31 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, ends
 
 
-def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of values in a sorted table, and whether they are there."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    place = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return place, table[place] == values
+class HashTable:
+    """Finds hashes in a sorted table, starting from where their first bits begin."""
+
+    def __init__(self, table: np.ndarray):
+        self.table, bits = table, max(1, len(table).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(table >> self.shift, np.arange((1 << bits) + 1, dtype=np.uint64)).astype(np.int32)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of values in the table, and whether they are there."""
+        slot = (values >> self.shift).astype(np.int64)
+        place, end, found = self.starts[slot].astype(np.int64), self.starts[slot + 1], np.zeros(len(values), bool)
+        left = np.flatnonzero(place < end)
+        while len(left):
+            same = self.table[place[left]] == values[left]
+            found[left[same]] = True
+            left = left[~same]
+            place[left] += 1
+            left = left[place[left] < end[left]]
+        return place, found
 
 
 def _pair_keys(words: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each pair's segment of the filter, which SQL can compute as well, and its hash."""
-    return ((words ^ following) >> np.uint64(58)).astype(np.int64), join_hashes(words, following)
+    return ((words ^ following << np.uint64(7)) >> np.uint64(58)).astype(np.int64), join_hashes(words, following)
 
 
 def _count_rows(keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]):
@@ -110,21 +130,32 @@ class LogFrequencyFilter:
     @staticmethod
     def places(pairs: np.ndarray, level: int, bits: int) -> np.ndarray:
         """The bits of an entry within the pair's segment, one row per probe."""
+        return np.stack(list(LogFrequencyFilter._probes(pairs, level, bits)))
+
+    @staticmethod
+    def _probes(pairs: np.ndarray, level: int, bits: int) -> Iterator[np.ndarray]:
         h = mix(pairs + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-        step = (h >> np.uint64(32)) | np.uint64(1)
-        return np.stack([(h + np.uint64(i) * step) & np.uint64(bits - 1) for i in range(_PROBES)]).astype(np.int64)
+        step = h << np.uint64(32) | np.uint64(1)
+        # The upper half of a hash, scaled to the number of bits.
+        half = np.uint64(32)
+        return (((h + np.uint64(i) * step >> half) * np.uint64(bits) >> half).astype(np.int64) for i in range(_PROBES))
 
     def counts(self, words: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The count that each pair's level stands for; 0 for pairs not in the filter."""
         segments, pairs = _pair_keys(words, following)
-        found = np.zeros(len(pairs))
+        # Frequent pairs take the most probes, so each pair is looked up once.
+        pairs, at, place = np.unique(pairs, return_index=True, return_inverse=True)
+        segments, found = segments[at], np.zeros(len(pairs))
         alive, level = np.arange(len(pairs)), self.first
         while len(alive):
+            # Most pairs fail the first probe, so the others are only made for those that pass it.
+            places = next(self._probes(pairs[alive], level, self.bits))
+            alive = alive[(self.table[segments[alive], places >> 3] >> (places & 7) & 1) > 0]
             places = self.places(pairs[alive], level, self.bits)
             alive = alive[(self.table[segments[alive], places >> 3] >> (places & 7) & 1).all(axis=0)]
             found[alive] = _LOWEST * _LEVEL_BASE ** level
             level += 1
-        return found
+        return found[place]
 
 
 @dataclass
@@ -134,7 +165,8 @@ class Model:
     total: int
     distinct: int
     discount: float
-    words: np.ndarray
+    lowest: int
+    words: HashTable
     counts: np.ndarray
     left_over: np.ndarray
     pairs: LogFrequencyFilter
@@ -142,8 +174,17 @@ class Model:
     def unknown_share(self) -> float:
         return self.discount * self.distinct / self.total if self.total else 1.0
 
-def _is_common(total: int) -> Column:
-    return F.col("n") >= COMMON_SHARE * total
+
+def _lowest_common(counts: DataFrame, max_common: int) -> int:
+    """A low count, two or more, that no more than ``max_common`` words reach."""
+    step = F.floor(F.log("n") / float(np.log(1.2))).cast("int")
+    reached, lowest = 0, None
+    for row in sorted(counts.where(F.col("n") >= _LOWEST).groupBy(step.alias("step")).count().collect(), reverse=True):
+        reached += row["count"]
+        if reached > max_common:
+            return lowest or int(np.ceil(1.2 ** (row["step"] + 1)))
+        lowest = max(_LOWEST, int(np.ceil(1.2 ** row["step"])))
+    return _LOWEST
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -152,11 +193,72 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def _count_pairs(docs: DataFrame) -> DataFrame:
-    """Counts of all neighbouring tokens; an end also stands before each text."""
-    return (docs.select("text").mapInArrow(_count_rows(lambda found, ends: np.stack([np.append(END, found[:-1]), found])),
-                                           "word bigint, next bigint, n bigint")
-            .groupBy("word", "next").agg(F.sum("n").alias("n")))
+def _fill_pair_filters(shared, layout: quotient_filter.Layout):
+    """Count neighbouring broadcast words of a task in sorted filters, one for each shard."""
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, size = [], 0
+        for batch in batches:
+            for a, b in slice_bounds(batch.column("text")):
+                place, known = shared.value.find(tokens(batch.column("text").slice(a, b - a))[0])
+                # The end of a text also stands before the slice's first one.
+                at, end = np.flatnonzero(known & np.append(True, known[:-1])), shared.value.find(np.array([END]))
+                before = np.append(end[0], place[:-1])[at]
+                if len(at) and not at[0] and not end[1][0]:
+                    at, before = at[1:], before[1:]
+                low = (1 << layout.width) - 1
+                fields = np.stack([f(x) for x in (before, place[at]) for f in (
+                    lambda x: x >> layout.width, lambda x: x & low)]).astype(np.uint64)
+                parts.append(quotient_filter.permute(fields, layout.width))
+                size += len(at)
+                if size > _GATHER:
+                    yield quotient_filter.packed(parts, layout)
+                    parts, size = [], 0
+        if size:
+            yield quotient_filter.packed(parts, layout)
+
+    return fill
+
+
+def _merge_pair_filters(shared, layout: quotient_filter.Layout):
+    """Merge the filters of each shard, and give the pairs that are seen twice or more by their hashes."""
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first, second, counts in quotient_filter.merged(batches, layout):
+            often = counts >= _LOWEST
+            fields = quotient_filter.restore(first[often], second[often], layout.width).astype(np.int64)
+            word, following = (shared.value.table[fields[i] << layout.width | fields[i + 1]] for i in (0, 2))
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(following.view(np.int64)),
+                                              pa.array(counts[often])], names=["word", "next", "n"])
+
+    return merge
+
+
+def _other_pairs(shared, repeated):
+    """Neighbouring tokens of which one is not broadcast, but both may be seen twice or more."""
+    def keys(found: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        common, often = shared.value.find(found)[1], repeated.value.holds(found)
+        before = np.append(END, found[:-1])
+        first_common, first_often = (np.append(test(np.array([END])), x[:-1]) for test, x in (
+            (lambda end: shared.value.find(end)[1], common), (repeated.value.holds, often)))
+        return np.stack([before, found])[:, often & first_often & ~(common & first_common)]
+
+    return _count_rows(keys)
+
+
+def _count_pairs(docs: DataFrame, counts: DataFrame, lowest: int, total: int) -> DataFrame:
+    """All neighbouring tokens that are seen twice or more, with their count; an end also stands before each text."""
+    context = docs.sparkSession.sparkContext
+    common = np.sort(counts.where(F.col("n") >= lowest).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+    shared = context.broadcast(HashTable(common))
+    width = max(4, -(-len(common).bit_length() // 2))
+    layout = quotient_filter.Layout(width, min((total // _SHARD_SIZE).bit_length(), 2 * width - 1))
+    pairs = (docs.select("text").mapInArrow(_fill_pair_filters(shared, layout), quotient_filter.SCHEMA)
+             .repartition(1 << layout.shard_bits, "shard").sortWithinPartitions("shard")
+             .mapInArrow(_merge_pair_filters(shared, layout), "word bigint, next bigint, n bigint"))
+    if lowest > _LOWEST:
+        repeated = context.broadcast(key_filter.build(counts.where(F.col("n") >= _LOWEST).select(F.col("word").alias("key"))))
+        others = docs.select("text").mapInArrow(_other_pairs(shared, repeated), "word bigint, next bigint, n bigint")
+        pairs = pairs.unionByName(others.groupBy("word", "next").agg(F.sum("n").alias("n")).where(F.col("n") >= _LOWEST))
+    return pairs
 
 
 def _filter_segments(bits: int, first: int):
@@ -179,7 +281,7 @@ def _filter_segments(bits: int, first: int):
     return build
 
 
-def learn(docs: DataFrame, folder: str) -> tuple[Model, DataFrame, DataFrame]:
+def learn(docs: DataFrame, folder: str, max_common: int = MAX_COMMON) -> tuple[Model, DataFrame, DataFrame]:
     """Fit the model to all texts of ``docs``.
 
     Returns what is to be broadcast, all words with count ``n`` and left-over
@@ -190,8 +292,10 @@ def learn(docs: DataFrame, folder: str) -> tuple[Model, DataFrame, DataFrame]:
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.count_if(F.col("n") == 2)).first()
 
+    lowest = _lowest_common(counts, max_common)
+
     level = F.floor(F.log(F.col("n") / _LOWEST) / float(np.log(_LEVEL_BASE)) + 1e-9).cast("int")
-    pairs = write_table(_count_pairs(docs).where(F.col("n") >= _LOWEST).select("word", "next", level.alias("level")),
+    pairs = write_table(_count_pairs(docs, counts, lowest, total).select("word", "next", level.alias("level")),
                         f"{folder}/pairs")
     given = F.lit(float(_LOWEST)) * F.pow(F.lit(_LEVEL_BASE), F.col("level")) - DISCOUNT
     words = write_table(
@@ -201,17 +305,17 @@ def learn(docs: DataFrame, folder: str) -> tuple[Model, DataFrame, DataFrame]:
     first = max(0, int(np.ceil(np.log(max(PAIR_SHARE * total, 1) / _LOWEST) / np.log(_LEVEL_BASE))))
     frequent = pairs.where(F.col("level") >= first)
     entries = frequent.agg(F.coalesce(F.sum(F.col("level") - first + 1), F.lit(0))).first()[0]
-    bits = 1 << max(10, int(np.ceil(np.log2(1 + entries * _BITS_PER_ENTRY / _SEGMENTS))))
-    segment = F.shiftrightunsigned(F.col("word").bitwiseXOR(F.col("next")), 58)
+    bits = 8 * (128 + entries * _BITS_PER_ENTRY // (8 * _SEGMENTS))
+    segment = F.shiftrightunsigned(F.col("word").bitwiseXOR(F.shiftleft("next", 7)), 58)
     segments = (frequent.repartition(segment)
                 .mapInArrow(_filter_segments(bits, first), "segment int, content binary").collect())
 
-    common = words.where(_is_common(total)).toPandas()
-    hashes = common["word"].to_numpy(np.int64).view(np.uint64)
+    common = words.where(F.col("n") >= lowest).toArrow()
+    hashes = common["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     discount = min(0.9, once / (once + 2 * twice)) if once else 0.5
-    return Model(total, distinct, discount, hashes[order], common["n"].to_numpy(np.int64)[order],
-                 common["left_over"].to_numpy(float)[order], LogFrequencyFilter(segments, bits, first)), words, pairs
+    return Model(total, distinct, discount, lowest, HashTable(hashes[order]), common["n"].to_numpy()[order],
+                 common["left_over"].to_numpy()[order], LogFrequencyFilter(segments, bits, first)), words, pairs
 
 
 def _open_pairs(shared):
@@ -224,7 +328,7 @@ def _open_pairs(shared):
         for batch in batches:
             word, following = (batch.column(c).to_numpy().view(np.uint64) for c in ("word", "next"))
             level, pair = batch.column("level").to_numpy(), _pair_keys(word, following)[1]
-            (context, paired), (place, known) = _find(model.words, word), _find(model.words, following)
+            (context, paired), (place, known) = model.words.find(word), model.words.find(following)
             left, count = np.zeros(len(pair)), np.zeros(len(pair))
             left[paired], count[known] = model.left_over[context[paired]], model.counts[place[known]]
             needed = ~(paired & known) | (level < model.pairs.first)
@@ -239,7 +343,7 @@ def _open_pairs(shared):
 
 def _pair_gains(pairs: DataFrame, words: DataFrame, model: Model, shared) -> DataFrame:
     """The ``gain`` of every ``pair`` that has a rare word or is too rare for the filter."""
-    rare = words.where(~_is_common(model.total))
+    rare = words.where(F.col("n") < model.lowest)
     open_pairs = pairs.mapInArrow(_open_pairs(shared), "pair bigint, given double, word bigint, left_over double, "
                                                        "next bigint, n double")
     before = rare.select("word", F.col("left_over").alias("rare_left_over"))
@@ -263,7 +367,7 @@ def _score_common(shared):
             for a, b in slice_bounds(batch.column("text")):
                 found, ends = tokens(batch.column("text").slice(a, b - a))
                 before = np.append(END, found[:-1])
-                place, known = _find(model.words, found)
+                place, known = model.words.find(found)
                 starts = np.append(0, ends[:-1] + 1)
                 # The word before the first token of a text is an end as well.
                 context, paired = (np.append(x[ends[-1]], x[:-1]) for x in (place, known))
@@ -295,21 +399,21 @@ def _score_common(shared):
     return score
 
 
-def score_texts(docs: DataFrame, learn_from: DataFrame, folder: str) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: DataFrame, folder: str, max_common: int = MAX_COMMON) -> DataFrame:
     """Score every row of ``docs`` with a model of the texts of ``learn_from``.
 
     Returns doc_id, n_tokens, n_known (tokens seen in learning), train_tokens,
     base_score (single words with add-one smoothing) and score, both log10.
     ``folder`` is a new shared folder for counts and partial scores.
     """
-    model, words, pairs = learn(learn_from, folder)
+    model, words, pairs = learn(learn_from, folder, max_common)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     partial = write_table(docs.select("doc_id", "text").mapInArrow(_score_common(shared), SCORED), f"{folder}/partial")
 
     total, n = max(model.total, 1), F.col("n")
     unknown = float(np.log10(model.unknown_share()))
     of_words = (partial.select("row", F.explode("rare").alias("word"))
-                .join(words.where(~_is_common(model.total)), "word", "left")
+                .join(words.where(F.col("n") < model.lowest), "word", "left")
                 .select("row", n.isNotNull().cast("int").alias("known"),
                         F.log10((F.coalesce(n, F.lit(0)) + 1) / (model.total + model.distinct + 1)).alias("base"),
                         F.when(n.isNull(), unknown).otherwise(

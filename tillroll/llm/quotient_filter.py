@@ -10,9 +10,13 @@ key, and those of one shard are merged by adding up the counts of equal keys.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 
 from tillroll.llm.words import mix
 
@@ -41,7 +45,8 @@ def restore(first: np.ndarray, second: np.ndarray, width: int) -> np.ndarray:
 
 def add_up(first: np.ndarray, second: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort permuted keys and add up the counts of equal ones."""
-    order = np.lexsort([second, first])
+    short = len(first) and max(first.max(), second.max()) >> np.uint64(32) == 0
+    order = np.argsort(first << np.uint64(32) | second) if short else np.lexsort([second, first])
     first, second, counts = first[order], second[order], counts[order]
     new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))[:len(first)])
     return first[new], second[new], np.add.reduceat(counts, new) if len(new) else counts
@@ -89,3 +94,25 @@ class Layout:
         quotients = (ones - np.arange(len(ones))).astype(np.uint64) | np.uint64(shard << bits)
         return (quotients << np.uint64(rest) | _from_bytes(content[:, :size]), _from_bytes(content[:, size:]),
                 np.frombuffer(counts, "<i8"))
+
+
+SCHEMA = "shard bigint, bits int, runs binary, remainders binary, counts binary"
+
+
+def packed(keys: list[tuple[np.ndarray, np.ndarray]], layout: Layout) -> pa.RecordBatch:
+    """Count permuted keys in one sorted filter for each shard, as rows of ``SCHEMA``."""
+    first, second = (np.concatenate(halves) for halves in zip(*keys))
+    first, second, counts = add_up(first, second, np.ones(len(first), np.int64))
+    shards = layout.shards(first)
+    cuts = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+    rows = [(int(shards[a]), *layout.pack(first[a:b], second[a:b], counts[a:b])) for a, b in zip(cuts, cuts[1:])]
+    kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                                      names=["shard", "bits", "runs", "remainders", "counts"])
+
+
+def merged(batches: Iterable[pa.RecordBatch], layout: Layout) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The permuted keys and counts of each shard, whose filters come one after the other."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for _, filters in groupby(rows, key=itemgetter(0)):
+        yield add_up(*(np.concatenate(c) for c in zip(*(layout.unpack(*f) for f in filters))))
