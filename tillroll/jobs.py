@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import parse_invoice_date
 from tillroll.functions.values import line_total, nan_to_null, transaction_type
 from tillroll.operators import (
-    bundles, cleaning, clustering, fences, pricing, products, purchases, reach, reports, revenue_days, rfm, tiers)
+    bundles, cleaning, clustering, fences, pricing, products, purchases, reach, reports, repurchase, revenue_days, rfm,
+    tiers)
 from tillroll.plans import preparation, report_sets, segmentation, upload_ingest
 from tillroll.schema import FEATURE_COLUMNS, INVOICE_COLUMNS, NULL_TOKENS, PREPARED_COLUMNS, SILVER
 from tillroll.session import input_fingerprint, location_key
 from tillroll.sources import csv_files, uploads
 from tillroll.sources.tables import invoice_lines, read_table, select_typed, spread, table_location
-from tillroll.store import materialize, table_path, write_table
+from tillroll.store import keep, materialize, table_path, write_table
 
 
 def fingerprint(spark: SparkSession, tables_dir: str, *names: str) -> str:
@@ -353,6 +354,11 @@ def unusual_revenue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_days.unusual_revenue_days(prepared_lines(spark, tables_dir))
 
 
+def repurchase_chance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 90 days, with a test of the forecast on the last 90."""
+    return repurchase.repurchase_chance(prepared_lines(spark, tables_dir))
+
+
 # ------------------------------------------------------------ customer features
 
 def rfm_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,7 +444,8 @@ def customer_tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarter and feature, and labelled with the nearest stored centre.
     """
     features = rfm.rfm_by_period(prepared_lines(spark, tables_dir))
-    inliers = rfm.inliers_by_period(features)
+    # Kept, because the fences of every feature read them.
+    inliers = rfm.inliers_by_period(keep(features))
     labelled = tiers.name_tiers(tiers.assign_nearest(inliers, _stored(spark, tables_dir, "rfm_k3")))
     return labelled.select("year", "quarter", "customer_id", *FEATURE_COLUMNS, "cluster_id", "cluster")
 
