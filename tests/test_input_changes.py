@@ -82,7 +82,9 @@ def test_only_own_scratch_folders_are_removed(spark):
         store.discard(spark, tempfile.mkdtemp(prefix="other-", dir="/tmp"))
 
 
-def test_late_lines_change_spells_and_withdraw_alerts(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 50])
+def test_late_lines_change_spells_and_withdraw_alerts(spark, monkeypatch, compact_every):
+    monkeypatch.setattr(landing, "COMPACT_EVERY", compact_every)
     # Invoice lines made up for the test: an unexplained return, then the purchases before and after it.
     def line(quantity, when, invoice="1", file="a.csv", received="2023-03-01 00:00:00"):
         return (file, invoice, "X", "MUG", quantity, when, 2.0, "7", "France", received)
