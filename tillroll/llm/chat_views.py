@@ -12,6 +12,9 @@ whole dialogue.  System turns set the scene and have no view of their own.  A tu
 that landed more than once counts once.  Turns without a number come last in
 the first part, turns with the same number in order of speaker and text; a
 missing speaker is called unknown and has no view; a missing text is empty.
+
+Marks such as ``<|end|>`` cannot be forged: where a text or name holds ``<|``, it is
+written ``<||``, which no mark starts with.  Line breaks in names become spaces.
 """
 
 from __future__ import annotations
@@ -24,9 +27,14 @@ SYSTEM = "system"
 END_OF_TURN = "<|end|>\n"
 
 
+def _plain(text: Column) -> Column:
+    return F.replace(text, F.lit("<|"), F.lit("<||"))
+
+
 def _header(speaker: Column, viewer: Column) -> Column:
+    name = F.translate(_plain(speaker), "\r\n", "  ")
     return (F.when(speaker == viewer, "<|assistant|>\n").when(speaker == SYSTEM, "<|system|>\n")
-            .otherwise(F.concat(F.lit("<|user|>"), speaker, F.lit("\n"))))
+            .otherwise(F.concat(F.lit("<|user|>"), name, F.lit("\n"))))
 
 
 def _written(turns: Column, viewer: Column) -> Column:
@@ -66,7 +74,7 @@ def speaker_views(conversations: DataFrame, turns_per_part: int = TURNS_PER_PART
     lists the spans of ``text`` that count for training.
     """
     turn = F.struct(F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
-                    F.coalesce("role", F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+                    F.coalesce("role", F.lit("unknown")).alias("speaker"), _plain(F.coalesce("text", F.lit(""))).alias("text"))
     parts = (conversations.groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))
                                    .alias("part"))
              .agg(F.sort_array(F.collect_set(turn)).alias("turns"), F.collect_set("role").alias("speakers")))
