@@ -7,7 +7,7 @@ gives the score.  A narrow margin means that no language fits well, and the
 prediction is marked as not accepted.
 
 A text that is null or has no letter is ``und`` with score 0, not accepted.
-Equal sizes go to the language that sorts first.
+Equal sizes go to the language that sorts first.  Each row is judged on its own.
 """
 
 from __future__ import annotations

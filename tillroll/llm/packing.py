@@ -11,7 +11,8 @@ made on these counts however many documents there are:
 2. What is left, a much smaller instance, is packed best-fit, longest first.
 
 Spark then numbers the pieces of each length and looks up their places.
-Null and empty texts are a single end token.
+Null and empty texts are a single end token.  Each row is packed on its own, also
+where a doc_id repeats or is null.
 """
 
 from __future__ import annotations

@@ -6,7 +6,8 @@ conjunction of thresholds until it covers only bad documents, prune it on
 documents it has not seen, set aside what it covers, repeat.  The list becomes
 one ordered Spark ``CASE WHEN`` expression over the statistics.
 
-A null text has no words, so all its statistics are zero and it is rejected.
+A null text has no words, so all its statistics are zero and it is rejected.  Each
+row is judged on its own, also where a doc_id repeats or is null.
 """
 
 from __future__ import annotations
