@@ -28,6 +28,22 @@ def test_bundles_match_a_plain_count(spark):
     assert bundles.product_bundles(prepared(spark)).count() == 0
 
 
+def test_pattern_trees_get_only_products_of_possible_bundles(spark, monkeypatch):
+    # Invoices made up for the test: A, B and C are often bought together, D and E only in pairs, the rest once.
+    baskets = [f"ABC{'DE'[i % 2]}" if i < 12 else "DE" for i in range(30)]
+    rows = [line(invoice=f"i{i}", code=code) for i, basket in enumerate(baskets) for code in [*basket, f"x{i}"]]
+    seen, fit = [], bundles.FPGrowth.fit
+
+    def watched(self, held):
+        seen.extend(sorted(r["items"]) for r in held.collect())
+        return fit(self, held)
+
+    monkeypatch.setattr(bundles.FPGrowth, "fit", watched)
+    found = bundles.product_bundles(prepared(spark, *rows)).collect()
+    assert [(r.products, r.n_invoices) for r in found] == [(["A", "B", "C"], 12)]
+    assert seen == [["A", "B", "C"]] * 12
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_normal_revenue_range(spark, data_root, folder):
     by_region = defaultdict(list)
