@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll import jobs
+from tillroll.operators import cleaning
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -30,6 +31,14 @@ def test_report_scan_reads_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<total_cost:double,month:int>" in scan
 
 
+def test_rows_are_dealt_out_before_copies_are_looked_for(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", None)], "a string, b int")
+    for found in (cleaning.dedup_rows(df), cleaning.surplus_copies(df)):
+        plan = _plan(found)
+        # The plan's last lines run first.
+        assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(a#")
+
+
 def test_fence_filter_reaches_the_scan(spark, data_root):
     df = jobs.iqr_filter_job(spark, f"{data_root}/sf0.001")
     plan = _plan(df)
