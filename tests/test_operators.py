@@ -10,6 +10,7 @@ from tillroll.functions.dates import day_first_time, parse_invoice_date
 from tillroll.functions.quantiles import box_stats, exact_quantile_values, exact_quantiles, fence_values
 from tillroll.operators import cleaning, clustering, fences, reports, tiers
 from tillroll.plans import preparation
+from tillroll.sources import csv_files
 from tillroll.sources.tables import normalize_name
 
 
@@ -207,3 +208,11 @@ def test_classification_options(spark):
     assert folded == ["otros", "ventas", "devoluciones"]
     custom = [r.transaction_type for r in preparation.classify(df, codes=["gift"], ignore_case=True).collect()]
     assert custom == ["ventas", "otros", "otros"]
+
+
+def test_a_csv_folder_has_no_long_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LINES_PER_FILE", 10)
+    csv_files.write_csv(spark.range(35).coalesce(1), str(tmp_path / "out"))
+    lengths = [len(f.read_text().splitlines()) for f in (tmp_path / "out").glob("*.csv")]
+    assert sorted(lengths) == [6, 11, 11, 11]
+    assert csv_files.read_csv_text(spark, str(tmp_path / "out")).count() == 35

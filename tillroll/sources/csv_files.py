@@ -32,6 +32,9 @@ CSV_OPTIONS = {
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
 }
 
+# A file whose fields may span lines is read by one task, so files stay small.
+LINES_PER_FILE = 500_000
+
 # On read, an unquoted empty field comes back as the null marker and a quoted
 # empty field as empty text; a marker that cannot occur in a file keeps the
 # two apart.
@@ -42,8 +45,8 @@ _CHARSETS = {"latin1": "ISO-8859-1", "latin-1": "ISO-8859-1"}
 
 
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
-    """Write ``df`` as a CSV folder, replacing earlier output."""
-    df.write.mode("overwrite").options(**{**CSV_OPTIONS, **options}).csv(path)
+    """Write ``df`` as a CSV folder of files with at most ``LINES_PER_FILE`` rows, replacing earlier output."""
+    df.write.mode("overwrite").options(**{**CSV_OPTIONS, "maxRecordsPerFile": str(LINES_PER_FILE), **options}).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
