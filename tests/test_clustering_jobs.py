@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tillroll import jobs
+from tillroll.operators import clustering
 from tillroll.schema import FEATURE_COLUMNS
 
 
@@ -77,3 +78,24 @@ def test_fixed_names_go_to_three_of_ten_clusters(spark, tables, customers, curve
     x, labels, means = labelled(customers, rows)
     sizes = {r.cluster_id: r["size"] for r in jobs.kmeans_models(spark, tables).where("k = 10").collect()}
     assert all((labels == c).sum() == sizes[c] for c in means) and len(rows) < len(customers)
+
+
+def spread_points(spark, n):
+    x = np.random.default_rng(5).normal(size=(n, 3)) * [10, 10, 300]
+    rows = [(f"c{i}", *map(float, p)) for i, p in enumerate(x)]
+    return x, spark.createDataFrame(rows, "customer_id string, recency double, frequency double, monetary double")
+
+
+@pytest.mark.parametrize("own", [100_000, 200])
+def test_few_passes_over_all_points_settle_every_start(spark, monkeypatch, own):
+    passes, one_pass = [], clustering.lloyd_pass
+    monkeypatch.setattr(clustering, "lloyd_pass", lambda *a: passes.append(1) or one_pass(*a))
+    monkeypatch.setattr(clustering, "POINTS_PER_MODEL", own)
+    x, points = spread_points(spark, 2000)
+    sweep = clustering.kmeans_sweep(points, [1, 6], n_init=3)
+    assert len(sweep.fits) == 6 and max(f.iterations for f in sweep.fits) > len(passes)
+    for fit in sweep.fits:
+        d2 = ((x[:, None] - fit.centres[None]) ** 2).sum(axis=2)
+        labels = d2.argmin(axis=1)
+        assert np.allclose([x[labels == c].mean(axis=0) for c in range(fit.k)], fit.centres, atol=1e-6)
+        assert fit.wcss == pytest.approx(d2.min(axis=1).sum()) and fit.sizes == np.bincount(labels).tolist()

@@ -1,11 +1,18 @@
 """k-means over customer features, for many k and many starts at once.
 
-The sweep fits every (k, start) model together.  Each Lloyd iteration is one
-pass over the points: every task assigns its points to the nearest centre of
-every model still moving and sums the points per (model, cluster) in NumPy,
-then a Spark aggregate adds up those partial sums.  Only the partial sums
-(at most one row per model and cluster per task) are shuffled, and only the
-centres (k rows per model) reach the driver.
+The sweep fits every (k, start) model together.  A pass over the points is one
+Lloyd iteration of every model still moving: every task assigns its points to
+the nearest centre and sums the points per (model, cluster) in NumPy, then a
+Spark aggregate adds up those partial sums.  Only the partial sums (at most one
+row per model and cluster per task) are shuffled, and only the centres (k rows
+per model) reach the driver.
+
+Between two passes each model goes on by itself, in a task of its own.  While no
+centre moves farther than a given distance, only points near a border between
+clusters can change sides; the task has these one by one and all others as one
+sum per cluster, so its iterations are those of all points.  Models of many
+points first settle on sums over small cubes, which brings them close to where
+they end.
 
 Seeding is k-means++ (D^2 sampling), also one pass per centre for all starts
 at once: each point draws an exponential key with rate D^2 from a hash of its
@@ -36,6 +43,8 @@ from tillroll.schema import FEATURE_COLUMNS
 _HASH_SCALE = float(1 << 53)
 # Points of one task in each pass.  Few points need one task only, and then no shuffle.
 POINTS_PER_TASK = 100_000
+# About as many points, or sums over cubes, has one model's own task.
+POINTS_PER_MODEL = 100_000
 
 
 @dataclass
@@ -102,6 +111,16 @@ def plus_plus_seeds(points: DataFrame, features: Sequence[str], id_col: str, n_c
     return seqs
 
 
+def _sq_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of every point to every centre."""
+    return sum((x[:, i, None] - centres[None, :, i]) ** 2 for i in range(x.shape[1]))
+
+
+def _sums(labels: np.ndarray, x: np.ndarray, k: int) -> np.ndarray:
+    """Sum of the rows of ``x`` with each label below ``k``."""
+    return np.column_stack([np.bincount(labels, weights=x[:, i], minlength=k) for i in range(x.shape[1])])
+
+
 def _pass_schema(dim: int) -> T.StructType:
     return T.StructType([
         T.StructField("model", T.IntegerType()),
@@ -138,12 +157,12 @@ def lloyd_pass(points: DataFrame, features: Sequence[str], models: dict[int, np.
                 continue
             for m, centres in local.items():
                 k = len(centres)
-                d2 = sum((x[:, i, None] - centres[None, :, i]) ** 2 for i in range(dim))
+                d2 = _sq_distances(x, centres)
                 a = d2.argmin(axis=1)
                 best = d2[np.arange(len(x)), a]
                 counts[m] += np.bincount(a, minlength=k)
                 costs[m] += np.bincount(a, weights=best, minlength=k)
-                totals[m] += np.column_stack([np.bincount(a, weights=x[:, i], minlength=k) for i in range(dim)])
+                totals[m] += _sums(a, x, k)
                 far = int(best.argmax())
                 if m not in farthest or best[far] > farthest[m][0]:
                     farthest[m] = (float(best[far]), x[far].tolist())
@@ -175,6 +194,101 @@ def _moved(old: np.ndarray, new: np.ndarray) -> bool:
     return bool(np.abs(new - old).max(initial=0.0) > 1e-9 * scale)
 
 
+def cube_sums(points: DataFrame, features: Sequence[str], models: Sequence[int]) -> DataFrame:
+    """All points as sums over cubes of equal side, at most ``POINTS_PER_MODEL``, for each model.
+
+    Columns: model, cluster (-1: free to change), n and one sum per feature.
+    """
+    ends = points.agg(*[F.min(f) for f in features], *[F.max(f) for f in features]).first()
+    spans = [high - low for low, high in zip(ends[:len(features)], ends[len(features):])]
+    side = max(spans) / POINTS_PER_MODEL or 1.0
+    while math.prod(span // side + 2 for span in spans) > POINTS_PER_MODEL:
+        side *= 1.1
+    cubes = points.groupBy(*[F.floor(F.col(f) / side) for f in features]).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f"s{i}") for i, f in enumerate(features)])
+    return cubes.select(F.explode(F.array(*[F.lit(m) for m in models])).alias("model"), F.lit(-1).alias("cluster"),
+                        "n", *[f"s{i}" for i in range(len(features))])
+
+
+def border_points(points: DataFrame, features: Sequence[str], models: dict[int, np.ndarray],
+                  reach: dict[int, float]) -> DataFrame:
+    """For each model the points that can change clusters while no centre moves farther than its ``reach``.
+
+    A point stays while its nearest centre is nearer than any other by more than
+    twice that distance.  These points are added up per cluster and task.  Columns
+    as in ``cube_sums``; added up points have their cluster.
+    """
+    dim, names = len(features), list(features)
+    columns = ["model", "cluster", "n", *[f"s{i}" for i in range(dim)]]
+
+    def part(batches):
+        counts = {m: np.zeros(len(c)) for m, c in models.items()}
+        totals = {m: np.zeros((len(c), dim)) for m, c in models.items()}
+        for pdf in batches:
+            x = pdf[names].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            free = []
+            for m, centres in models.items():
+                d2, each = _sq_distances(x, centres), np.arange(len(x))
+                a = d2.argmin(axis=1)
+                nearest = np.sqrt(d2[each, a])
+                d2[each, a] = np.inf
+                stays = np.sqrt(d2.min(axis=1)) - nearest > 2 * reach[m]
+                counts[m] += np.bincount(a[stays], minlength=len(centres))
+                totals[m] += _sums(a[stays], x[stays], len(centres))
+                free.append(np.column_stack([np.full((~stays).sum(), m), x[~stays]]))
+            rows = np.concatenate(free)
+            yield pd.DataFrame({"model": rows[:, 0].astype(int), "cluster": -1, "n": 1,
+                                **{f"s{i}": rows[:, i + 1] for i in range(dim)}})
+        yield pd.DataFrame([[m, c, int(n), *totals[m][c]] for m in models for c, n in enumerate(counts[m]) if n],
+                           columns=columns)
+
+    schema = "model int, cluster int, n bigint, " + ", ".join(f"s{i} double" for i in range(dim))
+    return points.select(*names).mapInPandas(part, schema)
+
+
+def settle(parts: DataFrame, models: dict[int, np.ndarray], reach: dict[int, float],
+           max_steps: dict[int, int]) -> dict[int, tuple[np.ndarray, int, float]]:
+    """Lloyd iterations of each model over its own ``parts``, one task a model.
+
+    They end when no centre moves, before one is farther than ``reach`` from its
+    start, and at an empty cluster.  Returns per model: centres, iterations, and the
+    reach that leaves about ``POINTS_PER_MODEL`` of the points in ``parts`` free.
+    """
+    dim = len(parts.columns) - 3
+
+    def run(key, pdf):
+        m = int(key[0])
+        start = centres = models[m]
+        k = len(start)
+        label, n, sums = pdf["cluster"].to_numpy(), pdf["n"].to_numpy(float), pdf.iloc[:, 3:].to_numpy(float)
+        free = label < 0
+        set_n, set_sums = np.bincount(label[~free], weights=n[~free], minlength=k), _sums(label[~free], sums[~free], k)
+        n, sums = n[free], sums[free]
+        x, steps = sums / n[:, None], 0
+        while steps < max_steps[m]:
+            a = _sq_distances(x, centres).argmin(axis=1)
+            size = set_n + np.bincount(a, weights=n, minlength=k)
+            if not size.all():
+                break
+            new = (set_sums + _sums(a, sums, k)) / size[:, None]
+            if not _moved(centres, new) or np.sqrt(((new - start) ** 2).sum(axis=1)).max() > reach[m]:
+                break
+            centres, steps = new, steps + 1
+        nearest = np.sqrt(np.sort(_sq_distances(x, centres), axis=1)[:, :2])
+        lead = nearest[:, 1] - nearest[:, 0]
+        order = lead.argsort()
+        within = lead[order][np.cumsum(n[order]) <= POINTS_PER_MODEL]
+        return pd.DataFrame([[m, c, steps, within.max(initial=0.0) / 2, *centres[c]] for c in range(k)])
+
+    schema = "model int, cluster int, steps int, reach double, " + ", ".join(f"c{i} double" for i in range(dim))
+    found: dict[int, list] = {m: [None] * len(c) for m, c in models.items()}
+    for r in parts.repartition(len(models), "model").groupBy("model").applyInPandas(run, schema).collect():
+        found[r["model"]][r["cluster"]] = r
+    return {m: (np.array([r[4:] for r in rows]), rows[0]["steps"], rows[0]["reach"]) for m, rows in found.items()}
+
+
 def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.ndarray],
              max_iter: int = 10_000) -> dict[int, tuple[np.ndarray, float, list[int], int, bool]]:
     """Run Lloyd's algorithm for every seeded model until none moves.
@@ -187,6 +301,12 @@ def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.nda
     active = set(centres)
     done: dict[int, tuple[np.ndarray, float, list[int], int, bool]] = {}
     passes = {m: 0 for m in centres}
+    reach = {m: math.inf for m in centres}
+    several = {m: c for m, c in centres.items() if len(c) > 1}
+    if several and points.count() > POINTS_PER_MODEL:
+        near = settle(cube_sums(points, features, list(several)), several, reach, dict.fromkeys(several, max_iter))
+        for m, (found, _, free) in near.items():
+            centres[m], reach[m] = found, free
     while active:
         stats = lloyd_pass(points, features, {m: centres[m] for m in active})
         for m in list(active):
@@ -210,6 +330,12 @@ def fit_many(points: DataFrame, features: Sequence[str], seeds: dict[int, np.nda
                 active.discard(m)
             else:
                 centres[m] = new
+        moving = {m: centres[m] for m in active if len(centres[m]) > 1}
+        if moving:
+            left = {m: max_iter - passes[m] - 1 for m in moving}
+            for m, (found, steps, _) in settle(border_points(points, features, moving, reach), moving, reach, left).items():
+                centres[m] = found
+                passes[m] += steps
     return done
 
 
