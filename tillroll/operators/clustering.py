@@ -78,36 +78,32 @@ def _uniform(id_col: str, *salt: int) -> Column:
     return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(_HASH_SCALE)
 
 
-def _sq_dist(features: Sequence[Column], centre: Sequence[float]) -> Column:
-    d2 = None
-    for f, c in zip(features, centre):
-        term = (f - F.lit(float(c))) * (f - F.lit(float(c)))
-        d2 = term if d2 is None else d2 + term
-    return d2
-
-
 def plus_plus_seeds(points: DataFrame, features: Sequence[str], id_col: str, n_centres: int,
                     n_starts: int, seed: int) -> list[list[list[float]]]:
     """k-means++ centre sequences, one per start, each up to ``n_centres`` long.
 
     The first k centres of a sequence seed that start's k-cluster model.
     """
-    cols = [F.col(f).cast("double") for f in features]
-    seqs: list[list[list[float]]] = [[] for _ in range(n_starts)]
+    names, seqs = list(features), [[] for _ in range(n_starts)]
+    schema = "start int, key double, point array<double>"
     for step in range(n_centres):
-        aggs = []
-        for s in range(n_starts):
-            u = _uniform(id_col, seed, s, step)
-            if step == 0:
-                key = u
-            else:
-                d2 = F.least(*[_sq_dist(cols, c) for c in seqs[s]]) if len(seqs[s]) > 1 else _sq_dist(cols, seqs[s][0])
-                key = F.when(d2 > 0, -F.log1p(-u) / d2)
-            aggs.append(F.min_by(F.array(*cols), key).alias(f"s{s}"))
-        row = points.agg(*aggs).first()
-        for s in range(n_starts):
-            if row[f"s{s}"] is not None:
-                seqs[s].append([float(x) for x in row[f"s{s}"]])
+        def part(batches):
+            best: dict[int, tuple[float, list[float]]] = {}
+            for pdf in batches:
+                x = pdf[names].to_numpy(dtype=float)
+                for s, seq in enumerate(seqs):
+                    key = pdf[f"u{s}"].to_numpy()
+                    if seq:
+                        d2 = _sq_distances(x, np.array(seq)).min(axis=1)
+                        key = np.divide(-np.log1p(-key), d2, out=np.full(len(x), np.inf), where=d2 > 0)
+                    first = int(key.argmin()) if len(x) else 0
+                    if len(x) and key[first] < best.get(s, (math.inf,))[0]:
+                        best[s] = (float(key[first]), x[first].tolist())
+            yield pd.DataFrame([(s, *found) for s, found in best.items()], columns=["start", "key", "point"])
+
+        drawn = points.select(*names, *[_uniform(id_col, seed, s, step).alias(f"u{s}") for s in range(n_starts)])
+        for r in drawn.mapInPandas(part, schema).groupBy("start").agg(F.min_by("point", "key").alias("point")).collect():
+            seqs[r["start"]].append(list(r["point"]))
     return seqs
 
 
