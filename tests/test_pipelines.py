@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import reports, rfm
 from tillroll.plans import preparation
-from tillroll.schema import LINE_COLUMNS, PREPARED_SCHEMA
+from tillroll.schema import INVOICE_COLUMNS, LINE_COLUMNS, PREPARED_SCHEMA, RAW_TYPES
 from tillroll.sources import csv_files, uploads
 
 # A small invoice file with every kind of dirt the preparation handles; all
@@ -74,6 +74,14 @@ def test_rejects_and_prepared_give_back_the_ingested_lines(spark):
         "duplicate": 2, "critical_null": 1, "zero_price": 1, "quantity_outlier": 1, "price_outlier": 1}
 
 
+def test_copies_are_found_whatever_the_sign_of_a_zero_amount(spark):
+    line = ("1", "A", "MUG", -1, "01/12/2010 08:26", 0.0, "1", "France")
+    lines = preparation.ingest(spark.createDataFrame([line, line[:5] + (-0.0,) + line[6:]], ", ".join(
+        f"{c} {RAW_TYPES[c].simpleString()}" for c in INVOICE_COLUMNS)))
+    for found in (preparation.distinct_lines(lines), preparation.repeated_lines(lines)):
+        assert [str(r["total_cost"]) for r in found.collect()] == ["0.0"]
+
+
 def test_ingest_fails_on_a_missing_column(spark):
     raw = _golden_raw(spark).drop("region")
     try:

@@ -6,6 +6,8 @@ import pytest
 
 from tillroll import jobs
 from tillroll.operators import cleaning
+from tillroll.plans import preparation
+from tillroll.schema import PURCHASE_COLUMNS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -39,6 +41,15 @@ def test_rows_are_dealt_out_before_copies_are_looked_for(spark):
         assert plan.rindex("HashAggregate") < plan.rindex("Exchange hashpartitioning(a#")
 
 
+def test_lines_of_a_purchase_stay_together_and_derived_columns_are_not_shuffled(spark, data_root):
+    lines = jobs.ingest_transactions(spark, f"{data_root}/sf0.001")
+    for found in (preparation.distinct_lines(lines), preparation.repeated_lines(lines), preparation.fence_input(lines)):
+        plan = _plan(found)
+        dealt = plan.rindex("Exchange hashpartitioning(invoice_no#")
+        assert plan[dealt:].split("]")[0].count("#") == len(PURCHASE_COLUMNS)
+        assert "total_cost#" in plan[:dealt] and "total_cost#" not in plan[dealt:]
+
+
 def test_fence_filter_reaches_the_scan(spark, data_root):
     df = jobs.iqr_filter_job(spark, f"{data_root}/sf0.001")
     plan = _plan(df)

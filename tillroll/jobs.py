@@ -194,7 +194,7 @@ def drop_zero_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each distinct ingested line."""
-    return cleaning.dedup_rows(ingest_transactions(spark, tables_dir))
+    return preparation.distinct_lines(ingest_transactions(spark, tables_dir))
 
 
 def null_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -586,7 +586,7 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
                            _place(spark, tables_dir, "segments", "customers"))
     write_table(elbow_k(spark, tables_dir), _place(spark, tables_dir, "segments", "cost_curve"))
     write_table(tiers.attach_segments(prepared_lines(spark, tables_dir), labelled),
-                _place(spark, tables_dir, "segments", "lines"))
+                _place(spark, tables_dir, "segments", "lines"), compression="zstd")
     return labelled
 
 

@@ -16,24 +16,27 @@ from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, FILL_TEXT
 COPIES_PER_CHUNK = 1000
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
+def dedup_rows(df: DataFrame, deal_by: Sequence[str] = ()) -> DataFrame:
     """One copy of each distinct row over all columns; nulls equal nulls.
 
     Rows are dealt out by their values first.  Most rows are there only once, so a
     table of them in every reading task would grow with the file and overflow
     to disk, for hardly a row less in the shuffle.
+
+    ``deal_by`` may name columns that neighbouring rows share, but never very many
+    rows.  These then stay together, and what they share is compressed in the shuffle.
     """
-    return df.repartition(*df.columns).dropDuplicates()
+    return df.repartition(*(deal_by or df.columns)).dropDuplicates()
 
 
-def surplus_copies(df: DataFrame) -> DataFrame:
+def surplus_copies(df: DataFrame, deal_by: Sequence[str] = ()) -> DataFrame:
     """The copies ``dedup_rows`` removes: for a row present c times, c - 1 copies.
 
     Copies are counted first, with rows dealt out as in ``dedup_rows``.  Each count is cut into chunks that are dealt out
     before they are expanded, so the copies of one row spread over all tasks.
     """
     cols = df.columns
-    surplus = df.repartition(*cols).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_extra")).where("_extra > 0")
+    surplus = df.repartition(*(deal_by or cols)).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_extra")).where("_extra > 0")
     chunks = surplus.withColumn("_first", F.explode(F.sequence(
         F.lit(0).cast("bigint"), F.col("_extra") - 1, F.lit(COPIES_PER_CHUNK).cast("bigint"))))
     size = F.least(F.col("_extra") - F.col("_first"), F.lit(COPIES_PER_CHUNK)).cast("int")

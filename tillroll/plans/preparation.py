@@ -32,7 +32,9 @@ from tillroll.operators.cleaning import (
 )
 from tillroll.functions.quantiles import fence_values
 from tillroll.operators.fences import bounds_predicate
-from tillroll.schema import CRITICAL_COLUMNS, FILL_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, SPECIAL_STOCK_CODES
+from tillroll.schema import (
+    CRITICAL_COLUMNS, FILL_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, PURCHASE_COLUMNS,
+    SPECIAL_STOCK_CODES)
 from tillroll.sources.tables import invoice_columns
 from tillroll.store import keep
 
@@ -50,13 +52,37 @@ def ingest(raw: DataFrame) -> DataFrame:
         "unit_price": nan_to_null(F.col("unit_price")),
         "invoice_date": parse_invoice_date(F.col("invoice_date")),
     })
-    return df.withColumns({
+    return derive(df)
+
+
+def derive(lines: DataFrame) -> DataFrame:
+    """Add total_cost, month and year to typed invoice columns."""
+    return lines.withColumns({
         "total_cost": line_total(F.col("quantity"), F.col("unit_price")),
         "month": F.month("invoice_date"),
         "year": F.year("invoice_date"),
     }).select(*LINE_COLUMNS)
 
 
+def _derive_anew(lines: DataFrame) -> DataFrame:
+    """``derive`` with minus zero amounts as zero, since copies may differ in that."""
+    return derive(lines).withColumn("total_cost", F.col("total_cost") + F.lit(0.0))
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One copy of each distinct ingested line.
+
+    Derived columns follow from the others, so they are added again afterwards
+    instead of being shuffled and compared.
+    """
+    return _derive_anew(dedup_rows(lines.select(*INVOICE_COLUMNS), PURCHASE_COLUMNS))
+
+
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The copies that ``distinct_lines`` removes."""
+    return _derive_anew(surplus_copies(lines.select(*INVOICE_COLUMNS), PURCHASE_COLUMNS))
+
+
 def resolve_nulls(lines: DataFrame, fill: Sequence[str] = FILL_COLUMNS,
                   critical: Sequence[str] = CRITICAL_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Deduplicate, drop critical nulls, fill ``fill`` columns with 'unknown'.
@@ -64,7 +90,7 @@ def resolve_nulls(lines: DataFrame, fill: Sequence[str] = FILL_COLUMNS,
     Returns the lines and, as a second table, the null counts of the fill
     columns taken after the drop and before the fill.
     """
-    kept = drop_critical_nulls(dedup_rows(lines), critical)
+    kept = drop_critical_nulls(distinct_lines(lines), critical)
     return fill_unknown(kept, fill), null_counts(kept, fill)
 
 
@@ -101,7 +127,7 @@ def fence_input(lines: DataFrame) -> DataFrame:
     rows as deduplicating before and after: one full-row shuffle instead of two.
     """
     filled = fill_unknown(drop_critical_nulls(lines))
-    return dedup_rows(drop_zero_price(filled))
+    return distinct_lines(drop_zero_price(filled))
 
 
 def pre_fence(raw: DataFrame) -> DataFrame:
@@ -150,15 +176,15 @@ def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
     the fence stage starts from it instead of recomputing it; ``bounds``, when
     given, are the fences ``chained_fences`` found on it.
     """
-    distinct = dedup_rows(lines)
-    out = [surplus_copies(lines).withColumn("reason", F.lit("duplicate")),
+    distinct = distinct_lines(lines)
+    out = [repeated_lines(lines).withColumn("reason", F.lit("duplicate")),
            distinct.where(critical_null(distinct)).withColumn("reason", F.lit("critical_null"))]
     filled = fill_unknown(drop_critical_nulls(distinct))
     zero = F.col("unit_price").eqNullSafe(F.lit(0.0))
     out.append(filled.where(zero).withColumn("reason", F.lit("zero_price")))
     nonzero = filled.where(~zero)
-    out.append(surplus_copies(nonzero).withColumn("reason", F.lit("duplicate")))
-    current = fenced_input if fenced_input is not None else dedup_rows(nonzero)
+    out.append(repeated_lines(nonzero).withColumn("reason", F.lit("duplicate")))
+    current = fenced_input if fenced_input is not None else distinct_lines(nonzero)
     if bounds is None:
         bounds = chained_fences(current, FENCED_COLUMNS, factor)
     reasons = {"quantity": "quantity_outlier", "unit_price": "price_outlier"}

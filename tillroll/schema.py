@@ -32,6 +32,9 @@ RAW_TYPES = {
     "received_at": T.TimestampNTZType(),
 }
 
+# What the lines of one purchase share.  They stand together in every feed.
+PURCHASE_COLUMNS = ["invoice_no", "invoice_date", "customer_id"]
+
 # Columns derived on ingest.
 DERIVED_COLUMNS = ["total_cost", "month", "year"]
 LINE_COLUMNS = [*INVOICE_COLUMNS, *DERIVED_COLUMNS]
