@@ -50,6 +50,11 @@ def test_lines_of_a_purchase_stay_together_and_derived_columns_are_not_shuffled(
         assert "total_cost#" in plan[:dealt] and "total_cost#" not in plan[dealt:]
 
 
+def test_only_filled_lines_are_searched_for_copies_again(spark, data_root):
+    plan = _plan(preparation.rejects_of_lines(jobs.ingest_transactions(spark, f"{data_root}/sf0.001"), bounds=[]))
+    assert ", unknown) = unknown)" in plan
+
+
 def test_fence_filter_reaches_the_scan(spark, data_root):
     df = jobs.iqr_filter_job(spark, f"{data_root}/sf0.001")
     plan = _plan(df)

@@ -14,8 +14,9 @@ The stages, in order:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import parse_invoice_date
@@ -33,7 +34,7 @@ from tillroll.operators.cleaning import (
 from tillroll.functions.quantiles import fence_values
 from tillroll.operators.fences import bounds_predicate
 from tillroll.schema import (
-    CRITICAL_COLUMNS, FILL_COLUMNS, INVOICE_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, PURCHASE_COLUMNS,
+    CRITICAL_COLUMNS, FILL_COLUMNS, FILL_TEXT, INVOICE_COLUMNS, LINE_COLUMNS, PREPARED_COLUMNS, PURCHASE_COLUMNS,
     SPECIAL_STOCK_CODES)
 from tillroll.sources.tables import invoice_columns
 from tillroll.store import keep
@@ -183,7 +184,9 @@ def rejects_of_lines(lines: DataFrame, fenced_input: DataFrame | None = None,
     zero = F.col("unit_price").eqNullSafe(F.lit(0.0))
     out.append(filled.where(zero).withColumn("reason", F.lit("zero_price")))
     nonzero = filled.where(~zero)
-    out.append(repeated_lines(nonzero).withColumn("reason", F.lit("duplicate")))
+    # Distinct lines can only have become equal where a value was filled in.
+    filled_in = reduce(Column.__or__, [F.col(c) == FILL_TEXT for c in FILL_COLUMNS])
+    out.append(repeated_lines(nonzero.where(filled_in)).withColumn("reason", F.lit("duplicate")))
     current = fenced_input if fenced_input is not None else distinct_lines(nonzero)
     if bounds is None:
         bounds = chained_fences(current, FENCED_COLUMNS, factor)
